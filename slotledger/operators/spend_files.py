@@ -19,13 +19,21 @@ BRONZE_COLUMNS = [
     "ingestion_timestamp", "ingestion_date", "source_system",
 ]
 
-_V, _RECORDS = "_content_json", "_records"
+_V, _RECORDS, _ELEMENTS = "_content_json", "_records", "_element_texts"
+_RECORD_FIELDS = "struct<date:string,channel:string,spend:string>"
 
 
 def inspect_deliveries(files: DataFrame) -> DataFrame:
-    """Parse each delivery once; adds its records array (NULL when not a JSON array)."""
+    """Classify each delivery; adds its records array (NULL when not a JSON array).
+
+    ``_element_texts`` holds each accepted element as JSON text, read with a string
+    schema so that numbers keep their written form (``466.0`` stays ``466.0``).
+    """
     v = J.parse(F.col("content"))
-    return files.withColumn(_V, v).withColumn(_RECORDS, J.as_array(F.col(_V)))
+    records = J.as_array(F.col(_V))
+    return (files.withColumn(_V, v).withColumn(_RECORDS, records)
+                 .withColumn(_ELEMENTS, F.when(F.col(_RECORDS).isNotNull(),
+                                               F.from_json(F.col("content"), "array<string>"))))
 
 
 def rejected_spend_files(files: DataFrame) -> DataFrame:
@@ -44,15 +52,15 @@ def records_of(inspected: DataFrame, ingested_at: str = "landed_at",
     their digits, JSON null or absent as NULL), the whole element as ``raw_record``.
     The lineage fields win over same-named keys of the element.
     """
-    rec = F.col("_record")
+    fields = F.from_json(F.col("raw_record"), _RECORD_FIELDS)
     return (inspected.filter(F.col(_RECORDS).isNotNull())
             .select("source_file_name", F.col(ingested_at).alias("ingestion_timestamp"),
-                    F.explode(_RECORDS).alias("_record"))
+                    F.explode(_ELEMENTS).alias("raw_record"))
             .select(
-                J.text_at(rec, "$.date").alias("date"),
-                J.text_at(rec, "$.channel").alias("channel"),
-                J.text_at(rec, "$.spend").alias("spend"),
-                F.to_json(rec).alias("raw_record"),
+                fields.getField("date").alias("date"),
+                fields.getField("channel").alias("channel"),
+                fields.getField("spend").alias("spend"),
+                "raw_record",
                 "source_file_name",
                 "ingestion_timestamp",
                 utc_date("ingestion_timestamp").alias("ingestion_date"),
