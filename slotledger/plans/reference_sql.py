@@ -166,10 +166,59 @@ cpb AS (
 ),
 matched AS (
     SELECT * FROM cpb WHERE total_bookings > 0
+),
+idx AS (
+    SELECT fetch_id, account_id, fetched_at, CASE WHEN json_valid(content) THEN content END AS jc
+    FROM spend_indexes
+),
+idx_latest AS (
+    SELECT fetch_id, account_id, fetched_at, jc,
+           list_max(list_filter(
+               list_transform(
+                   list_filter(CASE json_type(jc) WHEN 'OBJECT' THEN json_extract(jc, '$.files[*]')
+                                                  WHEN 'ARRAY' THEN json_extract(jc, '$[*]') END,
+                               lambda x: json_type(x) = 'VARCHAR'),
+                   lambda x: x ->> '$'),
+               lambda n: starts_with(n, 'spend_data_') AND ends_with(n, '.json'))) AS latest_file
+    FROM idx
+),
+latest_files AS (
+    SELECT fetch_id, account_id, fetched_at, latest_file,
+           CASE WHEN jc IS NULL THEN 'unreadable' WHEN latest_file IS NULL THEN 'no_match' ELSE 'ok' END AS status
+    FROM idx_latest
+),
+fetch_delivery AS (
+    SELECT l.fetch_id, l.fetched_at, l.latest_file, f.delivery_id, f.landed_at, f.content
+    FROM latest_files l JOIN spend_files f
+      ON f.source_file_name = l.latest_file AND f.landed_at <= l.fetched_at
+    WHERE l.status = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY l.fetch_id ORDER BY f.landed_at DESC, f.delivery_id DESC) = 1
+),
+daily_winners AS (
+    SELECT * FROM fetch_delivery
+    WHERE json_type(CASE WHEN json_valid(content) THEN content END) = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY CAST(fetched_at AT TIME ZONE 'UTC' AS DATE), latest_file
+                               ORDER BY fetched_at DESC, fetch_id DESC) = 1
+),
+stream_winners AS (
+    SELECT * FROM spend_files
+    WHERE json_type(CASE WHEN json_valid(content) THEN content END) = 'ARRAY'
+    QUALIFY row_number() OVER (PARTITION BY CAST(landed_at AT TIME ZONE 'UTC' AS DATE), source_file_name
+                               ORDER BY landed_at DESC, delivery_id DESC) = 1
 )
 """
 
 
+def _spend_records(source: str, file_column: str, time_column: str) -> str:
+    """Bronze spend rows of every array element of the deliveries in ``source``."""
+    return f"""
+        SELECT e ->> '$.date' AS date, e ->> '$.channel' AS channel, e ->> '$.spend' AS spend,
+               e::VARCHAR AS raw_record, {file_column} AS source_file_name, {time_column} AS ingestion_timestamp,
+               CAST({time_column} AT TIME ZONE 'UTC' AS DATE) AS ingestion_date,
+               'public_s3_marketing_spend' AS source_system
+        FROM (SELECT *, unnest(json_extract(content, '$[*]')) AS e FROM {source})"""
+
+
 def _cents_ratio(cents_sum: str, count: str) -> str:
     """Half-up cents of ``cents_sum / count`` for a 2-decimal sum, as DuckDB integer arithmetic."""
     units = f"CAST({cents_sum} * 100 AS HUGEINT)"
@@ -183,6 +232,10 @@ _PAID_SOCIAL = "('facebook_paid_ads', 'tiktok_paid_ads')"
 _SELECTS = {
     "dead_letter_messages": "SELECT message_id, body, received_at FROM msg_class WHERE dead",
     "land_webhook_messages": "SELECT * FROM new_bronze",
+    "stream_webhook_landing": "SELECT * FROM new_bronze",
+    "latest_spend_file": "SELECT * FROM latest_files",
+    "ingest_daily_spend": _spend_records("daily_winners", "latest_file", "fetched_at"),
+    "stream_spend_files": _spend_records("stream_winners", "source_file_name", "landed_at"),
     "webhook_landing_receipt":
         "SELECT ingestion_date, count(*) AS records_loaded FROM new_bronze GROUP BY ingestion_date",
     "silver_bookings": """

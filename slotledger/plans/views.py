@@ -383,3 +383,27 @@ def duplicate_invitee_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Tables(spark, base_dir).gold
     return Q.gold_reconciliation(g.bookings, g.daily, g.slots, g.load, g.cpb)
+
+
+# ---- streaming ---------------------------------------------------------------------
+
+def stream_webhook_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the delivery table through the streaming job; returns the bronze it wrote."""
+    from slotledger.streaming import webhooks as S
+
+    run = fresh_run_dir(spark, "webhook-stream")
+    q = S.stream_webhooks(spark, base_dir, f"{run}/bronze", f"{run}/dead_letters", f"{run}/_checkpoint",
+                          path_glob="webhook_messages.parquet")
+    q.awaitTermination()
+    return S.read_landed(spark, f"{run}/bronze")
+
+
+def stream_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the spend deliveries through the incremental job; returns the stored bronze."""
+    from slotledger.streaming import spend_files as S
+
+    run = fresh_run_dir(spark, "spend-stream")
+    q = S.stream_spend_files(spark, base_dir, f"{run}/bronze", f"{run}/quarantine", f"{run}/_checkpoint",
+                             path_glob="spend_files.parquet")
+    q.awaitTermination()
+    return S.read_bronze(spark, f"{run}/bronze")
