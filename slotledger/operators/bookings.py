@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions.evaluation import project_once
 from slotledger.functions.timeparse import parse_iso_utc, utc_date, utc_hour, utc_weekday
 from slotledger.sources import schemas
 
@@ -27,17 +28,19 @@ def created_events(bronze: DataFrame) -> DataFrame:
 def flatten_bookings(bronze: DataFrame) -> DataFrame:
     """Lift invitee, meeting, host list and tracking fields out of ``raw_payload``.
 
-    The payload is parsed with a declared schema, so absent fields are NULL. Time
-    fields stay text here and are parsed by ``add_calendar_fields``.
+    The payload is parsed once, with a declared schema, so absent fields are NULL.
+    Time fields stay text here and are parsed by ``add_calendar_fields``.
     """
-    body = F.from_json(F.col("raw_payload"), schemas.WEBHOOK_BODY)
-    p = body.getField("payload")
+    keep = ["event_id", "event_name", "invitee_uri", "scheduled_event_uri", "ingestion_timestamp", "ingestion_date"]
+    parsed = bronze.select(*keep, F.from_json(F.col("raw_payload"), schemas.WEBHOOK_BODY).alias("_body"))
+    p = F.col("_body").getField("payload")
     s = p.getField("scheduled_event")
     t = p.getField("tracking")
-    return bronze.select(
-        "event_id",
+    return project_once(
+        parsed,
+        F.col("event_id"),
         F.col("event_id").alias("booking_id"),
-        "event_name", "invitee_uri", "scheduled_event_uri",
+        F.col("event_name"), F.col("invitee_uri"), F.col("scheduled_event_uri"),
         F.col("scheduled_event_uri").alias("meeting_id"),
         p.getField("email").alias("invitee_email"),
         p.getField("name").alias("invitee_name"),
@@ -51,7 +54,7 @@ def flatten_bookings(bronze: DataFrame) -> DataFrame:
         s.getField("event_memberships").alias("_hosts"),
         t.getField("utm_source").alias("utm_source"),
         t.getField("utm_campaign").alias("utm_campaign"),
-        "ingestion_timestamp", "ingestion_date",
+        F.col("ingestion_timestamp"), F.col("ingestion_date"),
     )
 
 

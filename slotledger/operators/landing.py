@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotledger.functions import jsonshape as J
+from slotledger.functions.evaluation import project_once
 from slotledger.functions.timeparse import utc_date
 
 SOURCE_SYSTEM = "scheduler_webhook"
@@ -39,10 +40,15 @@ def _is_dead(v: Column) -> Column:
     )
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Parse each body once; adds the parsed body and a dead-letter flag."""
-    v = J.parse(F.col("body"))
-    return messages.withColumn(_V, v).withColumn(DEAD_FLAG, F.coalesce(_is_dead(F.col(_V)), F.lit(False)))
+def classify_messages(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Each delivery with its dead-letter flag and its bronze envelope columns.
+
+    The body is parsed once per row; the flag and every envelope column read that
+    one parsed value.
+    """
+    parsed = messages.select(*MESSAGE_COLUMNS, J.parse(F.col("body")).alias(_V))
+    flag = F.coalesce(_is_dead(F.col(_V)), F.lit(False)).alias(DEAD_FLAG)
+    return project_once(parsed, *[F.col(c) for c in MESSAGE_COLUMNS], flag, *envelope_columns(source_system))
 
 
 def raw_payload_text() -> Column:
@@ -78,29 +84,22 @@ def envelope_columns(source_system: str = SOURCE_SYSTEM) -> list[Column]:
     ]
 
 
-def envelopes(classified: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
-    """Bronze envelope rows for classified messages."""
-    return classified.select(*envelope_columns(source_system))
-
-
-def split_dead_letters(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted classified messages, dead letters with their original columns)."""
-    classified = classify_messages(messages)
-    accepted = classified.filter(~F.col(DEAD_FLAG))
+def split_dead_letters(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> tuple[DataFrame, DataFrame]:
+    """(bronze envelopes of landable deliveries, dead letters with their original columns)."""
+    classified = classify_messages(messages, source_system)
+    accepted = classified.filter(~F.col(DEAD_FLAG)).select(*ENVELOPE_COLUMNS)
     dead = classified.filter(F.col(DEAD_FLAG)).select(*MESSAGE_COLUMNS)
     return accepted, dead
 
 
 def land_messages(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Bronze envelopes for every delivery that is not a dead letter."""
-    accepted, _ = split_dead_letters(messages)
-    return envelopes(accepted, source_system)
+    return split_dead_letters(messages, source_system)[0]
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Deliveries that can never be landed, unchanged."""
-    _, dead = split_dead_letters(messages)
-    return dead
+    return split_dead_letters(messages)[1]
 
 
 def landing_receipt(bronze: DataFrame) -> DataFrame:

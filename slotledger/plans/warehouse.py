@@ -86,7 +86,7 @@ def land_webhook_messages(messages: DataFrame, bronze_path: str, dead_path: str,
 
     Each body is parsed once; the classified rows are kept for the two writes.
     """
-    rows = L.classify_messages(messages).select(*L.MESSAGE_COLUMNS, L.DEAD_FLAG, *L.envelope_columns())
+    rows = L.classify_messages(messages)
     rows.persist()
     try:
         accepted = rows.filter(~F.col(L.DEAD_FLAG)).select(*L.ENVELOPE_COLUMNS)

@@ -22,6 +22,19 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small file with few row groups scans as one or two tasks; JSON parsing then
+    runs on one or two cores. Such an input is redistributed round-robin. A large
+    input already scans as many partitions and is returned untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The five raw tables of one environment, read lazily."""
@@ -31,15 +44,15 @@ class Inputs:
 
     @property
     def webhook_messages(self) -> DataFrame:
-        return read_input(self.spark, self.base_dir, "webhook_messages")
+        return spread(read_input(self.spark, self.base_dir, "webhook_messages"))
 
     @property
     def landed_webhooks(self) -> DataFrame:
-        return read_input(self.spark, self.base_dir, "landed_webhooks")
+        return spread(read_input(self.spark, self.base_dir, "landed_webhooks"))
 
     @property
     def spend_files(self) -> DataFrame:
-        return read_input(self.spark, self.base_dir, "spend_files")
+        return spread(read_input(self.spark, self.base_dir, "spend_files"))
 
     @property
     def spend_indexes(self) -> DataFrame:

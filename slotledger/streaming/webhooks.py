@@ -30,9 +30,7 @@ def _overwrite_batch(df: DataFrame, path: str, by: list[str], fmt: str) -> None:
 def land_micro_batch(batch: DataFrame, batch_id: int, bronze_path: str, dead_path: str,
                      fmt: str = "parquet") -> None:
     """Land one micro-batch: envelopes by (ingestion_date, batch), dead letters by batch."""
-    rows = (L.classify_messages(batch)
-             .select(*L.MESSAGE_COLUMNS, L.DEAD_FLAG, *L.envelope_columns())
-             .withColumn(BATCH_COLUMN, F.lit(batch_id)))
+    rows = L.classify_messages(batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
     rows.persist()
     try:
         accepted = rows.filter(~F.col(L.DEAD_FLAG)).select(*L.ENVELOPE_COLUMNS, BATCH_COLUMN)
