@@ -35,6 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a small frame over all cores (an explicit count, which adaptive
+    execution keeps), so that per-row work after it, such as writing one partition
+    folder per row, runs in parallel."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The five raw tables of one environment, read lazily."""

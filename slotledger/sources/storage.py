@@ -25,6 +25,8 @@ def write_bronze_spend(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Only the partitions present in ``df`` are replaced, so a rerun of the same file on
     the same day replaces its rows, while the same file on a later day adds a copy.
+    The records of one delivery come from one input row, so they already sit in
+    one task and each partition is written as one file without a shuffle.
     """
     (df.write.format(fmt).mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
