@@ -110,7 +110,7 @@ def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFram
 
     Returns ``(winners, problems)``: winning fetches with the delivery's content, and
     one error row per fetch that loads nothing (``unreadable``, ``no_match``,
-    ``missing_file``).
+    ``missing_file``, or ``rejected_file`` when the delivery is not a JSON array).
     """
     ok = latest.filter(F.col("status") == "ok")
     f = files.select(F.col("source_file_name").alias("_file"), "delivery_id", "landed_at", "content")
@@ -121,10 +121,14 @@ def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFram
                 .select("fetch_id", "b.*"))
     missing = best.filter(F.col("delivery_id").isNull()).select(
         "fetch_id", "account_id", "fetched_at", "latest_file", F.lit("missing_file").alias("error"))
-    problems = latest.filter(F.col("status") != "ok").select(
-        "fetch_id", "account_id", "fetched_at", "latest_file", F.col("status").alias("error")).unionByName(missing)
     loaded = inspect_deliveries(best.filter(F.col("delivery_id").isNotNull())
                                     .withColumnRenamed("latest_file", "source_file_name"))
+    rejected = loaded.filter(F.col(_RECORDS).isNull()).select(
+        "fetch_id", "account_id", "fetched_at", F.col("source_file_name").alias("latest_file"),
+        F.lit("rejected_file").alias("error"))
+    problems = (latest.filter(F.col("status") != "ok")
+                      .select("fetch_id", "account_id", "fetched_at", "latest_file", F.col("status").alias("error"))
+                      .unionByName(missing).unionByName(rejected))
     arrays = loaded.filter(F.col(_RECORDS).isNotNull()).withColumn("_day", utc_date("fetched_at"))
     winners = (arrays.groupBy("_day", "source_file_name")
                      .agg(F.max(F.struct("fetched_at", "fetch_id", "delivery_id", "content")).alias("w"))
