@@ -61,3 +61,16 @@ def gold_reconciliation(silver: DataFrame, daily: DataFrame, slots: DataFrame,
     return long.agg(*[
         F.coalesce(F.sum(F.when(F.col("k") == n, F.col("n"))), F.lit(0)).cast("bigint").alias(n) for n in names
     ])
+
+
+def unmapped_event_types(bookings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Event types of created bookings that the channel map lacks, with booking counts.
+
+    ``bookings`` are flattened created bookings before channel attribution. A booking
+    without an event type counts under a NULL type. Anti join against the map, then
+    distinct event ids per type.
+    """
+    missing = bookings.join(mapping.select("event_type_uri"), "event_type_uri", "left_anti")
+    return (missing.groupBy("event_type_uri")
+                   .agg(F.count_distinct("event_id").alias("unattributed_bookings"))
+                   .orderBy(F.desc("unattributed_bookings"), "event_type_uri"))

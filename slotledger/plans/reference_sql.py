@@ -390,6 +390,23 @@ _SELECTS = {
     "duplicate_invitee_bookings": """
         SELECT invitee_uri, count(*) AS booking_rows FROM silver
         WHERE invitee_uri IS NOT NULL GROUP BY invitee_uri HAVING count(*) > 1""",
+    "unmapped_event_types": """
+        SELECT event_type_uri, count(DISTINCT event_id) AS unattributed_bookings
+        FROM flat f
+        WHERE NOT EXISTS (SELECT 1 FROM event_type_channels m WHERE m.event_type_uri = f.event_type_uri)
+        GROUP BY event_type_uri""",
+    "spend_fetch_errors": """
+        SELECT fetch_id, account_id, fetched_at, latest_file, status AS error
+        FROM latest_files WHERE status <> 'ok'
+        UNION ALL
+        SELECT fetch_id, account_id, fetched_at, latest_file, 'missing_file'
+        FROM latest_files l
+        WHERE status = 'ok' AND NOT EXISTS (
+            SELECT 1 FROM spend_files f WHERE f.source_file_name = l.latest_file AND f.landed_at <= l.fetched_at)
+        UNION ALL
+        SELECT d.fetch_id, l.account_id, d.fetched_at, d.latest_file, 'rejected_file'
+        FROM fetch_delivery d JOIN latest_files l ON l.fetch_id = d.fetch_id
+        WHERE json_type(CASE WHEN json_valid(d.content) THEN d.content END) IS DISTINCT FROM 'ARRAY'""",
     "gold_reconciliation": """
         SELECT (SELECT count(*) FROM silver) AS silver_rows,
                (SELECT COALESCE(sum(total_bookings), 0) FROM daily) AS daily_total,

@@ -380,6 +380,21 @@ def duplicate_invitee_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.duplicate_invitee_bookings(Tables(spark, base_dir).silver)
 
 
+def unmapped_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event types seen on created bookings that the channel map does not list."""
+    from slotledger.operators import bookings as B
+
+    t = Tables(spark, base_dir)
+    created = B.flatten_bookings(B.created_events(t.bronze))
+    return Q.unmapped_event_types(created, t.inputs.event_type_channels)
+
+
+def spend_fetch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index fetches that load nothing in the daily spend load, with the reason."""
+    inputs = Inputs(spark, base_dir)
+    return SF.pick_daily_deliveries(SF.latest_spend_file(inputs.spend_indexes), inputs.spend_files)[1]
+
+
 def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Tables(spark, base_dir).gold
     return Q.gold_reconciliation(g.bookings, g.daily, g.slots, g.load, g.cpb)
