@@ -22,17 +22,26 @@ def read_input(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, time_column: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
     A small file with few row groups scans as one or two tasks; JSON parsing then
-    runs on one or two cores. Such an input is redistributed round-robin. A large
-    input already scans as many partitions and is returned untouched.
+    runs on one or two cores. Such an input is split into one range of
+    ``time_column`` per core (round-robin without one), so each task still holds a
+    few consecutive days and writes few date partitions. A large input already
+    scans as many partitions and is returned untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if scanned >= cores:
+        return df
+    if time_column is None:
         return df.repartition(cores)
-    return df
+    return df.repartitionByRange(cores, time_column)
 
 
 def spread_across_cores(df: DataFrame) -> DataFrame:
@@ -51,15 +60,15 @@ class Inputs:
 
     @property
     def webhook_messages(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "webhook_messages"))
+        return spread(read_input(self.spark, self.base_dir, "webhook_messages"), "received_at")
 
     @property
     def landed_webhooks(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "landed_webhooks"))
+        return spread(read_input(self.spark, self.base_dir, "landed_webhooks"), "ingestion_timestamp")
 
     @property
     def spend_files(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "spend_files"))
+        return spread(read_input(self.spark, self.base_dir, "spend_files"), "landed_at")
 
     @property
     def spend_indexes(self) -> DataFrame:
