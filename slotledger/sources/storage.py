@@ -72,6 +72,20 @@ def read_spend_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BRONZE_SPEND).option("multiLine", True).json(path)
 
 
+def write_receipt(spark: SparkSession, path: str, fmt: str = "parquet", partition: str | None = None) -> DataFrame:
+    """Records stored per output file of a written table (optionally one partition folder).
+
+    Reads only file metadata columns, so the receipt costs one pass over row counts.
+    """
+    from pyspark.sql import functions as F
+
+    source = path if partition is None else f"{path.rstrip('/')}/{partition}"
+    return (spark.read.format(fmt).load(source)
+                 .groupBy(F.col("_metadata.file_path").alias("output_file"))
+                 .agg(F.count(F.lit(1)).alias("records_loaded"))
+                 .orderBy("output_file"))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Save a result as CSV with a header line and every field quoted; NULL is empty."""
     (df.write.mode("overwrite")

@@ -108,3 +108,10 @@ def test_csv_export_quotes_every_field(spark, refreshed):
     assert all(ln.startswith('"') and ln.endswith('"') for ln in data)
     back = storage.read_csv_text(spark, out, report.columns).collect()
     assert sorted(r.channel for r in back) == sorted(r.channel for r in report.collect())
+
+
+def test_write_receipt_counts_records_per_file(spark, refreshed):
+    wh = refreshed[0]
+    receipt = storage.write_receipt(spark, wh.bronze_webhooks).collect()
+    assert sum(r.records_loaded for r in receipt) == spark.read.parquet(wh.bronze_webhooks).count()
+    assert all("ingestion_date=" in r.output_file for r in receipt)
