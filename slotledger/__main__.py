@@ -16,7 +16,7 @@ def _refresh(spark, args) -> None:
     from slotledger.plans import warehouse as W
     from slotledger.sources.inputs import Inputs
 
-    inputs = Inputs(spark, args.inputs)
+    inputs = Inputs(spark, args.inputs, by_time=True)
     wh = W.Warehouse(args.warehouse, args.format)
     W.land_webhook_messages(inputs.webhook_messages, wh.bronze_webhooks, wh.dead_letters, wh.fmt)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend, wh.fmt)

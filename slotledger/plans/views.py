@@ -62,7 +62,8 @@ class Tables:
 
 def _landed(spark: SparkSession, base_dir: str) -> W.Warehouse:
     wh = W.Warehouse(fresh_run_dir(spark, "landing"))
-    W.land_webhook_messages(Inputs(spark, base_dir).webhook_messages, wh.bronze_webhooks, wh.dead_letters)
+    W.land_webhook_messages(Inputs(spark, base_dir, by_time=True).webhook_messages, wh.bronze_webhooks,
+                            wh.dead_letters)
     return wh
 
 
@@ -90,7 +91,7 @@ def latest_spend_file(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_spend_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted spend delivery stored as bronze records; returns the stored rows."""
     wh = W.Warehouse(fresh_run_dir(spark, "spend"))
-    W.ingest_spend_files(Inputs(spark, base_dir).spend_files, wh.bronze_spend, wh.rejected_spend)
+    W.ingest_spend_files(Inputs(spark, base_dir, by_time=True).spend_files, wh.bronze_spend, wh.rejected_spend)
     return W.read_bronze_spend(spark, wh.bronze_spend)
 
 
@@ -162,7 +163,7 @@ def cpb_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stored tables, catalog and exports --------------------------------------------------
 
 def _refreshed(spark: SparkSession, base_dir: str) -> tuple[W.Warehouse, DataFrame]:
-    inputs = Inputs(spark, base_dir)
+    inputs = Inputs(spark, base_dir, by_time=True)
     wh = W.Warehouse(fresh_run_dir(spark, "warehouse"))
     W.land_webhook_messages(inputs.webhook_messages, wh.bronze_webhooks, wh.dead_letters)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend)

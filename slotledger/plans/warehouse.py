@@ -20,6 +20,7 @@ from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.sources import schemas, storage
 from slotledger.sources.catalog import TableLocation, register_tables
+from slotledger.sources.inputs import spread
 
 SILVER_BOOKINGS = "silver_booking_events_clean"
 SILVER_SPEND = "silver_marketing_spend_clean"
@@ -99,7 +100,7 @@ def land_webhook_messages(messages: DataFrame, bronze_path: str, dead_path: str,
 
 def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """All bronze envelope tables under ``paths`` as one DataFrame (declared schema)."""
-    frames = [storage.read_table(spark, p, fmt, schemas.BRONZE_WEBHOOKS).select(*L.ENVELOPE_COLUMNS)
+    frames = [spread(storage.read_table(spark, p, fmt, schemas.BRONZE_WEBHOOKS).select(*L.ENVELOPE_COLUMNS))
               for p in paths]
     out = frames[0]
     for f in frames[1:]:

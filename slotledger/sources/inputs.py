@@ -53,22 +53,31 @@ def spread_across_cores(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The five raw tables of one environment, read lazily."""
+    """The five raw tables of one environment, read lazily.
+
+    ``by_time`` makes small inputs split into time ranges rather than round-robin;
+    jobs that write date-partitioned tables use it (fewer files per partition),
+    reports skip the extra sampling pass it needs.
+    """
 
     spark: SparkSession
     base_dir: str
+    by_time: bool = False
+
+    def _time(self, column: str) -> str | None:
+        return column if self.by_time else None
 
     @property
     def webhook_messages(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "webhook_messages"), "received_at")
+        return spread(read_input(self.spark, self.base_dir, "webhook_messages"), self._time("received_at"))
 
     @property
     def landed_webhooks(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "landed_webhooks"), "ingestion_timestamp")
+        return spread(read_input(self.spark, self.base_dir, "landed_webhooks"), self._time("ingestion_timestamp"))
 
     @property
     def spend_files(self) -> DataFrame:
-        return spread(read_input(self.spark, self.base_dir, "spend_files"), "landed_at")
+        return spread(read_input(self.spark, self.base_dir, "spend_files"), self._time("landed_at"))
 
     @property
     def spend_indexes(self) -> DataFrame:
