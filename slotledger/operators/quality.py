@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotledger.functions.money import cents
 from slotledger.operators.bookings import CREATED_EVENT
 
 
@@ -74,3 +75,40 @@ def unmapped_event_types(bookings: DataFrame, mapping: DataFrame) -> DataFrame:
     return (missing.groupBy("event_type_uri")
                    .agg(F.count_distinct("event_id").alias("unattributed_bookings"))
                    .orderBy(F.desc("unattributed_bookings"), "event_type_uri"))
+
+
+def spend_restatements(normalized: DataFrame) -> DataFrame:
+    """Spend files delivered under one name on more than one ingestion day.
+
+    One row per (file, ingestion day) version of such a file: its record count, its
+    total of readable amounts (half-up cents) and whether it is the current version
+    (the latest day, which silver spend keeps). Two small aggregates are joined;
+    no window holds a file's versions.
+    """
+    versions = normalized.groupBy("source_file_name", "ingestion_date").agg(
+        F.count(F.lit(1)).alias("records"),
+        cents(F.sum("spend_amount")).alias("total_spend"),
+    )
+    restated = (versions.groupBy("source_file_name")
+                        .agg(F.count(F.lit(1)).alias("_versions"), F.max("ingestion_date").alias("_current"))
+                        .filter(F.col("_versions") > 1))
+    return (versions.join(restated, "source_file_name")
+                    .select("source_file_name", "ingestion_date", "records", "total_spend",
+                            (F.col("ingestion_date") == F.col("_current")).alias("is_current"))
+                    .orderBy("source_file_name", "ingestion_date"))
+
+
+def booking_landing_delay(silver: DataFrame, late_after_hours: int = 1) -> DataFrame:
+    """How late bookings land: per (booking_date, channel), bookings, late bookings and the longest delay.
+
+    A booking is late when its first landing came more than ``late_after_hours`` after
+    its creation. The longest delay (hours, 2 decimals) shows how far back a refresh
+    window must reach to absorb late webhooks. Bookings without a creation time are
+    counted but never late.
+    """
+    delay_s = F.unix_micros("ingestion_timestamp") - F.unix_micros("booking_created_at")
+    return (silver.groupBy("booking_date", "channel")
+                  .agg(F.count(F.lit(1)).alias("bookings"),
+                       F.count_if(delay_s > late_after_hours * 3_600_000_000).cast("bigint").alias("late_bookings"),
+                       F.round(F.max(delay_s) / F.lit(3_600_000_000.0), 2).alias("max_delay_hours"))
+                  .orderBy("booking_date", "channel"))

@@ -407,6 +407,23 @@ _SELECTS = {
         SELECT d.fetch_id, l.account_id, d.fetched_at, d.latest_file, 'rejected_file'
         FROM fetch_delivery d JOIN latest_files l ON l.fetch_id = d.fetch_id
         WHERE json_type(CASE WHEN json_valid(d.content) THEN d.content END) IS DISTINCT FROM 'ARRAY'""",
+    "spend_restatements": """
+        SELECT v.source_file_name, v.ingestion_date, v.records, v.total_spend,
+               v.ingestion_date = r.current_day AS is_current
+        FROM (SELECT source_file_name, ingestion_date, count(*) AS records,
+                     CAST(round(sum(amount), 2) AS DOUBLE) AS total_spend
+              FROM norm_spend GROUP BY source_file_name, ingestion_date) v
+        JOIN (SELECT source_file_name, max(ingestion_date) AS current_day
+              FROM (SELECT DISTINCT source_file_name, ingestion_date FROM norm_spend)
+              GROUP BY source_file_name HAVING count(*) > 1) r
+          ON v.source_file_name = r.source_file_name""",
+    "booking_landing_delay": """
+        SELECT booking_date, channel, count(*) AS bookings,
+               count(*) FILTER (WHERE epoch_us(ingestion_timestamp) - epoch_us(booking_created_at) > 3600000000)
+                   AS late_bookings,
+               round(max(epoch_us(ingestion_timestamp) - epoch_us(booking_created_at)) / 3600000000.0, 2)
+                   AS max_delay_hours
+        FROM silver GROUP BY booking_date, channel""",
     "gold_reconciliation": """
         SELECT (SELECT count(*) FROM silver) AS silver_rows,
                (SELECT COALESCE(sum(total_bookings), 0) FROM daily) AS daily_total,

@@ -396,6 +396,16 @@ def spend_fetch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return SF.pick_daily_deliveries(SF.latest_spend_file(inputs.spend_indexes), inputs.spend_files)[1]
 
 
+def spend_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend files re-delivered under the same name on later days, one row per version."""
+    return Q.spend_restatements(M.normalized_spend(Tables(spark, base_dir).bronze_spend))
+
+
+def booking_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per booking day and channel: how many bookings landed over an hour late, and the longest delay."""
+    return Q.booking_landing_delay(Tables(spark, base_dir).silver)
+
+
 def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     g = Tables(spark, base_dir).gold
     return Q.gold_reconciliation(g.bookings, g.daily, g.slots, g.load, g.cpb)
