@@ -85,6 +85,7 @@ def webhook_landing_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_spend_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per index fetch, the latest listed spend file, or why none can be picked."""
     return SF.latest_spend_file(Inputs(spark, base_dir).spend_indexes)
 
 
@@ -96,10 +97,12 @@ def ingest_spend_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend deliveries quarantined because their content is not a JSON array."""
     return SF.rejected_spend_files(Inputs(spark, base_dir).spend_files)
 
 
 def spend_ingestion_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted spend delivery: records loaded, file name and ingestion date."""
     return SF.spend_ingestion_receipt(Inputs(spark, base_dir).spend_files)
 
 
@@ -122,6 +125,7 @@ def silver_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_bookings_by_invitee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver bookings with one row per invitee, so re-sent webhooks count once."""
     t = Tables(spark, base_dir)
     return M.silver_bookings_by_invitee(t.bronze, t.inputs.event_type_channels)
 
@@ -137,26 +141,32 @@ def silver_spend(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- gold -----------------------------------------------------------------------------
 
 def daily_calls_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings, distinct leads and events, first and last creation per booking day and channel."""
     return Tables(spark, base_dir).gold.daily
 
 
 def booking_time_slot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings and distinct leads per meeting day, weekday, hour and channel (UTC)."""
     return Tables(spark, base_dir).gold.slots
 
 
 def employee_meeting_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meetings, distinct leads and first/last start per primary host id and channel."""
     return Tables(spark, base_dir).gold.load
 
 
 def employee_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Host load per person (name and email), merging one person's several host ids."""
     return Tables(spark, base_dir).gold.performance
 
 
 def daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unrounded ad spend per spend day and channel, summed over every file."""
     return G.daily_spend(Tables(spark, base_dir).silver_spend)
 
 
 def cpb_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost per booking per day and channel; days with only bookings or only spend stay."""
     return Tables(spark, base_dir).gold.cpb
 
 
@@ -187,6 +197,7 @@ def refresh_gold(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def register_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the stored tables and register them in the report database."""
     wh, _ = _refreshed(spark, base_dir)
     return W.register_warehouse(spark, wh)
 
@@ -234,116 +245,143 @@ def export_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- reports --------------------------------------------------------------------------
 
 def booking_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of silver bookings."""
     return D.booking_count(Tables(spark, base_dir).silver)
 
 
 def bookings_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver bookings per channel, busiest first (checks the channel map)."""
     return D.bookings_by_channel(Tables(spark, base_dir).silver)
 
 
 def spend_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rounded total spend per channel over all days, with or without bookings."""
     return D.spend_by_channel(Tables(spark, base_dir).silver_spend)
 
 
 def total_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grand total of daily bookings; NULL when there are none."""
     return D.total_bookings(Tables(spark, base_dir).gold.daily)
 
 
 def channel_booking_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily-table bookings per channel, busiest first."""
     return D.channel_booking_totals(Tables(spark, base_dir).gold.daily)
 
 
 def channel_cpb(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost per booking per channel over days with bookings, as a ratio of sums."""
     return D.channel_cpb(Tables(spark, base_dir).gold.cpb)
 
 
 def daily_booking_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per booking day and channel, in date order."""
     return D.daily_booking_trend(Tables(spark, base_dir).gold.daily)
 
 
 def bookings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per meeting start hour (UTC)."""
     return D.bookings_by_hour(Tables(spark, base_dir).gold.slots)
 
 
 def bookings_by_weekday(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per meeting weekday, Sunday first."""
     return D.bookings_by_weekday(Tables(spark, base_dir).gold.slots)
 
 
 def employee_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meetings and summed leads per host name and email, busiest first."""
     return D.employee_totals(Tables(spark, base_dir).gold.load)
 
 
 def available_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's channel choices: channels of the cost-per-booking table."""
     return D.available_channels(Tables(spark, base_dir).gold.cpb)
 
 
 def report_date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earliest and latest report day: the dashboard's default range."""
     return D.report_date_bounds(Tables(spark, base_dir).gold.cpb)
 
 
 def matched_cpb_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost-per-booking rows that have bookings."""
     return D.matched_rows(Tables(spark, base_dir).gold.cpb)
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard headline: bookings, leads, matched spend and average cost per booking."""
     return D.headline_kpis(Tables(spark, base_dir).gold.cpb)
 
 
 def top_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The channel with most matched bookings, or N/A."""
     return D.top_channel(Tables(spark, base_dir).gold.cpb)
 
 
 def channel_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per channel bookings, leads, spend and cost per booking, cheapest first."""
     return D.channel_leaderboard(Tables(spark, base_dir).gold.cpb)
 
 
 def meeting_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per meeting day and channel, in date order."""
     return D.meeting_trend(Tables(spark, base_dir).gold.slots)
 
 
 def hourly_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per meeting hour and channel, in hour order."""
     return D.hourly_by_channel(Tables(spark, base_dir).gold.slots)
 
 
 def weekday_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per weekday and hour, long form."""
     return D.weekday_hour_heatmap(Tables(spark, base_dir).gold.slots)
 
 
 def employee_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meeting load per named host, busiest first."""
     return D.employee_summary(Tables(spark, base_dir).gold.load)
 
 
 def employee_load_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, largest and smallest meeting load over named hosts."""
     return D.employee_load_kpis(D.employee_summary(Tables(spark, base_dir).gold.load))
 
 
 # ---- dashboard views with a selection ----------------------------------------------------
 
 def dashboard_kpis_filtered(spark: SparkSession, base_dir: str, selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """Headline KPIs and top channel for a dashboard selection."""
     return D.dashboard_kpis(Tables(spark, base_dir).gold.cpb, selection)
 
 
 def channel_leaderboard_filtered(spark: SparkSession, base_dir: str,
                                  selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """Channel leaderboard for a dashboard selection."""
     cpb = D.select_rows(Tables(spark, base_dir).gold.cpb, "report_date", selection)
     return D.channel_leaderboard(cpb)
 
 
 def booking_trend_filtered(spark: SparkSession, base_dir: str, selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """Daily bookings per channel for a dashboard selection."""
     daily = D.select_rows(Tables(spark, base_dir).gold.daily, "booking_date", selection)
     return D.daily_booking_trend(daily)
 
 
 def meeting_trend_filtered(spark: SparkSession, base_dir: str, selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """Bookings per meeting day and channel for a selection (range on meeting day)."""
     return D.meeting_trend(D.select_rows(Tables(spark, base_dir).gold.slots, "meeting_date", selection))
 
 
 def hourly_by_channel_filtered(spark: SparkSession, base_dir: str,
                                selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """Bookings per meeting hour and channel for a selection (range on meeting day)."""
     return D.hourly_by_channel(D.select_rows(Tables(spark, base_dir).gold.slots, "meeting_date", selection))
 
 
 def cpb_detail_filtered(spark: SparkSession, base_dir: str, selection: D.Selection = DEFAULT_VIEW) -> DataFrame:
+    """The cost-per-booking rows of a dashboard selection, unchanged."""
     return (D.select_rows(Tables(spark, base_dir).gold.cpb, "report_date", selection)
              .orderBy("report_date", "channel"))
 
@@ -355,6 +393,7 @@ def employee_summary_filtered(spark: SparkSession, base_dir: str,
 
 
 def heatmap_default_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The heatmap as the dashboard first shows it: all channels, report-day bounds."""
     gold = Tables(spark, base_dir).gold
     return D.weekday_hour_heatmap(D.default_view_slots(gold.slots, gold.cpb))
 
@@ -362,22 +401,27 @@ def heatmap_default_view(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- data quality --------------------------------------------------------------------
 
 def null_channel_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver bookings without a channel (0 for a correct build)."""
     return Q.null_channel_count(Tables(spark, base_dir).silver)
 
 
 def duplicate_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking event ids landed more than once in bronze."""
     return Q.duplicate_bookings(Tables(spark, base_dir).bronze)
 
 
 def missing_spend_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend records whose amount is missing or unreadable."""
     return Q.missing_spend_count(M.normalized_spend(Tables(spark, base_dir).bronze_spend))
 
 
 def spend_without_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days and channels with spend but no attributed booking."""
     return Q.spend_without_bookings(Tables(spark, base_dir).gold.cpb)
 
 
 def duplicate_invitee_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invitees with more than one silver booking."""
     return Q.duplicate_invitee_bookings(Tables(spark, base_dir).silver)
 
 
@@ -407,6 +451,7 @@ def booking_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booking totals of silver and each gold table side by side."""
     g = Tables(spark, base_dir).gold
     return Q.gold_reconciliation(g.bookings, g.daily, g.slots, g.load, g.cpb)
 
