@@ -2,7 +2,7 @@
 
     python -m slotledger refresh  --inputs DIR --warehouse DIR
     python -m slotledger report   NAME --inputs DIR [--limit N]
-    python -m slotledger stream-webhooks --source DIR --bronze DIR --dead-letters DIR --checkpoint DIR [--continuous]
+    python -m slotledger stream-webhooks --source DIR --landing DIR --checkpoint DIR [--continuous]
     python -m slotledger stream-spend    --source DIR --bronze DIR --quarantine DIR --checkpoint DIR
 """
 
@@ -18,7 +18,7 @@ def _refresh(spark, args) -> None:
 
     inputs = Inputs(spark, args.inputs, by_time=True)
     wh = W.Warehouse(args.warehouse, args.format)
-    W.land_webhook_messages(inputs.webhook_messages, wh.bronze_webhooks, wh.dead_letters, wh.fmt)
+    W.land_webhook_messages(inputs.webhook_messages, wh.landing, wh.fmt)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend, wh.fmt)
     bronze = [f"{args.inputs.rstrip('/')}/landed_webhooks.parquet", wh.bronze_webhooks]
     W.full_refresh(spark, bronze, wh.bronze_spend, inputs.event_type_channels, wh).show(truncate=False)
@@ -38,8 +38,7 @@ def _report(spark, args) -> None:
 def _stream_webhooks(spark, args) -> None:
     from slotledger.streaming.webhooks import stream_webhooks
 
-    q = stream_webhooks(spark, args.source, args.bronze, args.dead_letters, args.checkpoint,
-                        available_now=not args.continuous)
+    q = stream_webhooks(spark, args.source, args.landing, args.checkpoint, available_now=not args.continuous)
     q.awaitTermination()
 
 
@@ -68,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     p.set_defaults(run=_report)
 
     p = sub.add_parser("stream-webhooks", help="land delivery files as they arrive")
-    for opt in ("--source", "--bronze", "--dead-letters", "--checkpoint"):
+    for opt in ("--source", "--landing", "--checkpoint"):
         p.add_argument(opt, required=True)
     p.add_argument("--continuous", action="store_true")
     p.set_defaults(run=_stream_webhooks)

@@ -102,6 +102,27 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return split_dead_letters(messages)[1]
 
 
+DISPOSITION = "disposition"
+LANDED, DEAD = "landed", "dead"
+
+
+def landing_rows(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Every delivery as one row for a single write that feeds both sinks.
+
+    Landed deliveries carry their envelope columns, dead letters their original
+    message columns (the other side's columns are NULL); ``disposition`` says which
+    (``landed`` or ``dead``) and ``ingestion_date`` is set for both. Writing this
+    frame partitioned by ``disposition`` puts bronze and dead letters in two sibling
+    folders in one pass, without caching or re-parsing the input.
+    """
+    c = classify_messages(messages, source_system)
+    dead = F.col(DEAD_FLAG)
+    landed_only = [F.when(~dead, F.col(x)).alias(x) for x in ENVELOPE_COLUMNS if x != "ingestion_date"]
+    dead_only = [F.when(dead, F.col(x)).alias(x) for x in MESSAGE_COLUMNS]
+    return c.select(*landed_only, *dead_only, "ingestion_date",
+                    F.when(dead, F.lit(DEAD)).otherwise(F.lit(LANDED)).alias(DISPOSITION))
+
+
 def landing_receipt(bronze: DataFrame) -> DataFrame:
     """Envelope rows landed per ingestion date."""
     return (bronze.groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("records_loaded"))

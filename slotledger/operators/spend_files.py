@@ -37,12 +37,16 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
                                                F.from_json(F.col("content"), "array<string>"))))
 
 
+def rejected_of(inspected: DataFrame) -> DataFrame:
+    """Inspected deliveries that are not a JSON array: reason ``not_json`` or ``not_array``."""
+    reason = F.when(F.col(_V).isNull(), F.lit("not_json")).otherwise(F.lit("not_array"))
+    return (inspected.filter(F.col(_RECORDS).isNull())
+                     .select("delivery_id", "source_file_name", "landed_at", reason.alias("reason")))
+
+
 def rejected_spend_files(files: DataFrame) -> DataFrame:
     """Deliveries that are not a JSON array: reason ``not_json`` or ``not_array``."""
-    d = inspect_deliveries(files)
-    reason = F.when(F.col(_V).isNull(), F.lit("not_json")).otherwise(F.lit("not_array"))
-    return (d.filter(F.col(_RECORDS).isNull())
-             .select("delivery_id", "source_file_name", "landed_at", reason.alias("reason")))
+    return rejected_of(inspect_deliveries(files))
 
 
 def records_of(inspected: DataFrame, ingested_at: str = "landed_at",

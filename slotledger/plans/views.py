@@ -62,8 +62,7 @@ class Tables:
 
 def _landed(spark: SparkSession, base_dir: str) -> W.Warehouse:
     wh = W.Warehouse(fresh_run_dir(spark, "landing"))
-    W.land_webhook_messages(Inputs(spark, base_dir, by_time=True).webhook_messages, wh.bronze_webhooks,
-                            wh.dead_letters)
+    W.land_webhook_messages(Inputs(spark, base_dir, by_time=True).webhook_messages, wh.landing)
     return wh
 
 
@@ -76,7 +75,7 @@ def land_webhook_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def dead_letter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deliveries set aside as dead letters by the landing job, read from their sink."""
     wh = _landed(spark, base_dir)
-    return spark.read.parquet(wh.dead_letters).select(*L.MESSAGE_COLUMNS)
+    return W.read_dead_letters(spark, wh.dead_letters)
 
 
 def webhook_landing_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +174,7 @@ def cpb_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 def _refreshed(spark: SparkSession, base_dir: str) -> tuple[W.Warehouse, DataFrame]:
     inputs = Inputs(spark, base_dir, by_time=True)
     wh = W.Warehouse(fresh_run_dir(spark, "warehouse"))
-    W.land_webhook_messages(inputs.webhook_messages, wh.bronze_webhooks, wh.dead_letters)
+    W.land_webhook_messages(inputs.webhook_messages, wh.landing)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend)
     legacy = f"{base_dir.rstrip('/')}/landed_webhooks.parquet"
     counts = W.full_refresh(spark, [legacy, wh.bronze_webhooks], wh.bronze_spend, inputs.event_type_channels, wh)
@@ -463,10 +462,9 @@ def stream_webhook_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     from slotledger.streaming import webhooks as S
 
     run = fresh_run_dir(spark, "webhook-stream")
-    q = S.stream_webhooks(spark, base_dir, f"{run}/bronze", f"{run}/dead_letters", f"{run}/_checkpoint",
-                          path_glob="webhook_messages.parquet")
+    q = S.stream_webhooks(spark, base_dir, f"{run}/landing", f"{run}/_checkpoint", path_glob="webhook_messages.parquet")
     q.awaitTermination()
-    return S.read_landed(spark, f"{run}/bronze")
+    return S.read_landed(spark, f"{run}/landing")
 
 
 def stream_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
@@ -53,13 +54,17 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    @property
+    def landing(self) -> str:
+        return self.path("bronze/landing")
+
     @property
     def bronze_webhooks(self) -> str:
-        return self.path("bronze/webhooks")
+        return f"{self.landing}/{L.DISPOSITION}={L.LANDED}"
 
     @property
     def dead_letters(self) -> str:
-        return self.path("bronze/dead_letters")
+        return f"{self.landing}/{L.DISPOSITION}={L.DEAD}"
 
     @property
     def bronze_spend(self) -> str:
@@ -82,25 +87,25 @@ class Warehouse:
 
 # ---- landing -----------------------------------------------------------------------
 
-def land_webhook_messages(messages: DataFrame, bronze_path: str, dead_path: str, fmt: str = "parquet") -> None:
-    """Land deliveries: envelopes appended to bronze by ingestion_date, dead letters to their own sink.
+def land_webhook_messages(messages: DataFrame, landing_root: str, fmt: str = "parquet") -> None:
+    """Land deliveries in one pass: bronze envelopes and dead letters, both by ingestion_date.
 
-    Each body is parsed once; the classified rows are kept for the two writes.
+    Bronze lands under ``landing_root/disposition=landed`` and dead letters, with their
+    bodies intact, under ``landing_root/disposition=dead``. Each body is parsed once
+    and nothing is cached, so the job scales with the input like a plain scan.
     """
-    rows = L.classify_messages(messages)
-    rows.persist()
-    try:
-        accepted = rows.filter(~F.col(L.DEAD_FLAG)).select(*L.ENVELOPE_COLUMNS)
-        storage.write_bronze_webhooks(accepted, bronze_path, fmt)
-        dead = rows.filter(F.col(L.DEAD_FLAG)).select(*L.MESSAGE_COLUMNS)
-        dead.write.format(fmt).mode("append").save(dead_path)
-    finally:
-        rows.unpersist()
+    storage.write_landing(L.landing_rows(messages), landing_root, fmt)
+
+
+def read_dead_letters(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Dead letters stored by the landing job, with their original columns."""
+    schema = StructType([*schemas.WEBHOOK_MESSAGES.fields, StructField("ingestion_date", DateType(), True)])
+    return storage.read_or_empty(spark, path, schema, fmt).select(*L.MESSAGE_COLUMNS)
 
 
 def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """All bronze envelope tables under ``paths`` as one DataFrame (declared schema)."""
-    frames = [spread(storage.read_table(spark, p, fmt, schemas.BRONZE_WEBHOOKS).select(*L.ENVELOPE_COLUMNS))
+    frames = [spread(storage.read_or_empty(spark, p, schemas.BRONZE_WEBHOOKS, fmt).select(*L.ENVELOPE_COLUMNS))
               for p in paths]
     out = frames[0]
     for f in frames[1:]:
@@ -109,11 +114,15 @@ def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "
 
 
 def ingest_spend_files(files: DataFrame, bronze_path: str, rejected_path: str, fmt: str = "parquet") -> None:
-    """Every accepted delivery's records to bronze spend; other deliveries to quarantine."""
+    """Every accepted delivery's records to bronze spend; other deliveries to quarantine.
+
+    A delivery is one row (a whole file), so the parsed deliveries are kept for the
+    second write instead of being parsed again.
+    """
     inspected = SF.inspect_deliveries(files).persist()
     try:
         storage.write_bronze_spend(SF.records_of(inspected), bronze_path, fmt)
-        SF.rejected_spend_files(files).write.format(fmt).mode("append").save(rejected_path)
+        SF.rejected_of(inspected).write.format(fmt).mode("append").save(rejected_path)
     finally:
         inspected.unpersist()
 

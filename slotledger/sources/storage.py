@@ -20,6 +20,33 @@ def write_bronze_webhooks(df: DataFrame, path: str, fmt: str = "parquet") -> Non
     df.write.format(fmt).mode("append").partitionBy("ingestion_date").save(path)
 
 
+def write_landing(rows: DataFrame, root: str, fmt: str = "parquet", batch_column: str | None = None) -> None:
+    """Write landing rows under ``root/disposition=landed|dead/ingestion_date=.../``.
+
+    Without ``batch_column`` rows are appended. With it (a streaming micro-batch id)
+    the batch's partitions are overwritten dynamically, so a replayed batch rewrites
+    exactly what its first attempt wrote.
+    """
+    by = ["disposition", "ingestion_date"]
+    if batch_column is None:
+        rows.write.format(fmt).mode("append").partitionBy(*by).save(root)
+    else:
+        (rows.write.format(fmt).mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(*by, batch_column)
+             .save(root))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table; a folder that was never written reads as no rows."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.format(fmt).schema(schema).load(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def write_bronze_spend(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Store spend records per (ingestion_date, source_file_name).
 

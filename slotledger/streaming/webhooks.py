@@ -1,10 +1,11 @@
 """Continuous landing of webhook deliveries into bronze, with a dead-letter sink.
 
-The job keeps no state across rows: each micro-batch is classified, its envelopes
-go to bronze and its dead letters to their own sink. Both sinks are written with a
-dynamic partition overwrite keyed by the micro-batch id, so a batch that is replayed
-after a failure replaces exactly what its first attempt wrote: restarts from the
-checkpoint neither lose nor repeat a delivery. Late rows land like any other.
+The job keeps no state across rows. Each micro-batch is classified and written once
+under ``landing_root``: envelopes to ``disposition=landed`` and dead letters to
+``disposition=dead``, each by ingestion date and micro-batch id, with a dynamic
+partition overwrite. A batch replayed after a failure replaces exactly what its first
+attempt wrote, so restarts from the checkpoint neither lose nor repeat a delivery.
+Late rows land like any other.
 """
 
 from __future__ import annotations
@@ -12,36 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from slotledger.operators import landing as L
-from slotledger.sources import schemas
+from slotledger.sources import schemas, storage
 
 BATCH_COLUMN = "landing_batch"
 
 
-def _overwrite_batch(df: DataFrame, path: str, by: list[str], fmt: str) -> None:
-    (df.write.format(fmt).mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*by)
-       .save(path))
+def land_micro_batch(batch: DataFrame, batch_id: int, landing_root: str, fmt: str = "parquet") -> None:
+    """Land one micro-batch in a single idempotent write."""
+    rows = L.landing_rows(batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
+    storage.write_landing(rows, landing_root, fmt, batch_column=BATCH_COLUMN)
 
 
-def land_micro_batch(batch: DataFrame, batch_id: int, bronze_path: str, dead_path: str,
-                     fmt: str = "parquet") -> None:
-    """Land one micro-batch: envelopes by (ingestion_date, batch), dead letters by batch."""
-    rows = L.classify_messages(batch).withColumn(BATCH_COLUMN, F.lit(batch_id))
-    rows.persist()
-    try:
-        accepted = rows.filter(~F.col(L.DEAD_FLAG)).select(*L.ENVELOPE_COLUMNS, BATCH_COLUMN)
-        _overwrite_batch(accepted, bronze_path, ["ingestion_date", BATCH_COLUMN], fmt)
-        dead = rows.filter(F.col(L.DEAD_FLAG)).select(*L.MESSAGE_COLUMNS, BATCH_COLUMN)
-        _overwrite_batch(dead, dead_path, [BATCH_COLUMN], fmt)
-    finally:
-        rows.unpersist()
-
-
-def stream_webhooks(spark: SparkSession, source_dir: str, bronze_path: str, dead_path: str, checkpoint: str,
+def stream_webhooks(spark: SparkSession, source_dir: str, landing_root: str, checkpoint: str,
                     *, path_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
                     available_now: bool = True, fmt: str = "parquet") -> StreamingQuery:
     """Start landing delivery files that appear under ``source_dir``.
@@ -55,22 +41,25 @@ def stream_webhooks(spark: SparkSession, source_dir: str, bronze_path: str, dead
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source_dir).writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: land_micro_batch(df, bid, bronze_path, dead_path, fmt)))
+              .foreachBatch(lambda df, bid: land_micro_batch(df, bid, landing_root, fmt)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH_COLUMN, IntegerType(), True)])
+def _with_partitions(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("ingestion_date", DateType(), True),
+                       StructField(BATCH_COLUMN, IntegerType(), True)])
 
 
-def read_landed(spark: SparkSession, bronze_path: str, fmt: str = "parquet") -> DataFrame:
+def read_landed(spark: SparkSession, landing_root: str, fmt: str = "parquet") -> DataFrame:
     """Bronze envelopes written by the stream."""
-    return spark.read.format(fmt).schema(_with_batch(schemas.BRONZE_WEBHOOKS)).load(bronze_path).select(
-        *L.ENVELOPE_COLUMNS)
+    path = f"{landing_root}/{L.DISPOSITION}={L.LANDED}"
+    fields = [f for f in schemas.BRONZE_WEBHOOKS.fields if f.name != "ingestion_date"]
+    return storage.read_or_empty(spark, path, _with_partitions(StructType(fields)), fmt).select(*L.ENVELOPE_COLUMNS)
 
 
-def read_dead_letters(spark: SparkSession, dead_path: str, fmt: str = "parquet") -> DataFrame:
+def read_dead_letters(spark: SparkSession, landing_root: str, fmt: str = "parquet") -> DataFrame:
     """Dead letters written by the stream, with their original columns."""
-    return spark.read.format(fmt).schema(_with_batch(schemas.WEBHOOK_MESSAGES)).load(dead_path).select(
+    path = f"{landing_root}/{L.DISPOSITION}={L.DEAD}"
+    return storage.read_or_empty(spark, path, _with_partitions(schemas.WEBHOOK_MESSAGES), fmt).select(
         *L.MESSAGE_COLUMNS)

@@ -40,28 +40,28 @@ def test_webhook_stream_equals_batch_after_restart(spark, data_root, run_dir):
     parts = _split_by_time(src, "received_at", 4, staged)
     landing = os.path.join(run_dir, "landing")
     os.makedirs(landing)
-    bronze, dead, ckpt = (os.path.join(run_dir, n) for n in ("bronze", "dead", "ckpt"))
+    out, ckpt = os.path.join(run_dir, "out"), os.path.join(run_dir, "ckpt")
 
     for p in parts[:2]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    SW.stream_webhooks(spark, landing, bronze, dead, ckpt, max_files_per_trigger=1).awaitTermination()
+    SW.stream_webhooks(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
     for p in parts[2:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    SW.stream_webhooks(spark, landing, bronze, dead, ckpt, max_files_per_trigger=1).awaitTermination()
+    SW.stream_webhooks(spark, landing, out, ckpt, max_files_per_trigger=1).awaitTermination()
 
     msgs = read_input(spark, f"{data_root}/odd", "webhook_messages")
     accepted, dead_batch = L.split_dead_letters(msgs)
-    assert as_multiset(spark_rows(SW.read_landed(spark, bronze))) == as_multiset(spark_rows(accepted))
-    assert as_multiset(spark_rows(SW.read_dead_letters(spark, dead))) == as_multiset(spark_rows(dead_batch))
+    assert as_multiset(spark_rows(SW.read_landed(spark, out))) == as_multiset(spark_rows(accepted))
+    assert as_multiset(spark_rows(SW.read_dead_letters(spark, out))) == as_multiset(spark_rows(dead_batch))
 
 
 def test_replayed_micro_batch_is_idempotent(spark, data_root, run_dir):
     msgs = read_input(spark, f"{data_root}/odd", "webhook_messages")
-    bronze, dead = os.path.join(run_dir, "bronze"), os.path.join(run_dir, "dead")
-    SW.land_micro_batch(msgs, 7, bronze, dead)
-    SW.land_micro_batch(msgs, 7, bronze, dead)
-    assert SW.read_landed(spark, bronze).count() == L.land_messages(msgs).count()
-    assert SW.read_dead_letters(spark, dead).count() == L.dead_letters(msgs).count()
+    out = os.path.join(run_dir, "out")
+    SW.land_micro_batch(msgs, 7, out)
+    SW.land_micro_batch(msgs, 7, out)
+    assert SW.read_landed(spark, out).count() == L.land_messages(msgs).count()
+    assert SW.read_dead_letters(spark, out).count() == L.dead_letters(msgs).count()
 
 
 def test_spend_stream_loads_each_delivery_once(spark, data_root, run_dir):

@@ -20,7 +20,7 @@ def refreshed(spark, data_root):
     base = f"{data_root}/odd"
     inputs = Inputs(spark, base)
     wh = W.Warehouse(tempfile.mkdtemp(prefix="slotledger-wh-"))
-    W.land_webhook_messages(inputs.webhook_messages, wh.bronze_webhooks, wh.dead_letters)
+    W.land_webhook_messages(inputs.webhook_messages, wh.landing)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend)
     paths = [f"{base}/landed_webhooks.parquet", wh.bronze_webhooks]
     counts = {r.table_name: r.row_count for r in
@@ -115,3 +115,13 @@ def test_write_receipt_counts_records_per_file(spark, refreshed):
     receipt = storage.write_receipt(spark, wh.bronze_webhooks).collect()
     assert sum(r.records_loaded for r in receipt) == spark.read.parquet(wh.bronze_webhooks).count()
     assert all("ingestion_date=" in r.output_file for r in receipt)
+
+
+def test_landing_splits_into_two_sinks(spark, refreshed):
+    from slotledger.operators import landing as L
+
+    wh, _, inputs, _ = refreshed
+    accepted, dead = L.split_dead_letters(inputs.webhook_messages)
+    assert as_multiset(spark_rows(W.read_bronze_webhooks(spark, [wh.bronze_webhooks]))) == as_multiset(
+        spark_rows(accepted))
+    assert as_multiset(spark_rows(W.read_dead_letters(spark, wh.dead_letters))) == as_multiset(spark_rows(dead))
