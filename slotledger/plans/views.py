@@ -428,9 +428,11 @@ def unmapped_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event types seen on created bookings that the channel map does not list."""
     from slotledger.operators import bookings as B
 
+    from slotledger.operators.joins import broadcast_if_small
+
     t = Tables(spark, base_dir)
     created = B.flatten_bookings(B.created_events(t.bronze))
-    return Q.unmapped_event_types(created, t.inputs.event_type_channels)
+    return Q.unmapped_event_types(created, broadcast_if_small(t.inputs.event_type_channels))
 
 
 def spend_fetch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
