@@ -432,4 +432,17 @@ _SELECTS = {
                (SELECT COALESCE(sum(total_bookings), 0) FROM cpb) AS cpb_total""",
 }
 
+_GOLD_COUNTS = """
+        SELECT 'gold_daily_calls_by_source' AS table_name, count(*) AS row_count FROM daily
+        UNION ALL SELECT 'gold_booking_time_slot', count(*) FROM slots
+        UNION ALL SELECT 'gold_employee_meeting_load', count(*) FROM host_load
+        UNION ALL SELECT 'gold_cpb_by_channel', count(*) FROM cpb"""
+_ALL_COUNTS = """
+        SELECT 'silver_booking_events_clean' AS table_name, count(*) AS row_count FROM silver
+        UNION ALL SELECT 'silver_marketing_spend_clean', count(*) FROM silver_spend
+        UNION ALL""" + _GOLD_COUNTS.replace(" AS table_name", "").replace(" AS row_count", "")
+_SELECTS["refresh_gold"] = _GOLD_COUNTS
+_SELECTS["full_refresh"] = _ALL_COUNTS
+_SELECTS["register_report_tables"] = _ALL_COUNTS
+
 REFERENCE_SQL: dict[str, str] = {name: MEDALLION_CTES + sel for name, sel in _SELECTS.items()}

@@ -39,23 +39,24 @@ def register_tables(spark: SparkSession, database: str, tables: Mapping[str, Tab
                     fmt: str = "parquet") -> DataFrame:
     """Create ``database`` if missing and register each table over its stored location.
 
-    Registering again with the same locations changes nothing; a moved location is
-    re-pointed. Partitions of partitioned tables are discovered from the folders.
-    Returns the catalog's listing of the database.
+    Registering again with the same locations changes nothing. A table registered over
+    another location is dropped from the catalog and registered again (the tables are
+    external, so no data is deleted); this also forgets partitions of the old location.
+    Partitions of partitioned tables are discovered from the folders. Returns the
+    catalog's listing of the database.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, loc in tables.items():
         qualified = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}"):
-            if not _same_path(_location_of(spark, qualified), loc.path):
-                spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{loc.path}'")
-        else:
-            parts = f" PARTITIONED BY ({', '.join(loc.partition_by)})" if loc.partition_by else ""
-            spark.sql(f"CREATE TABLE {qualified} ({_ddl_columns(loc.schema)}) USING {fmt}{parts} "
-                      f"LOCATION '{loc.path}'")
+            if _same_path(_location_of(spark, qualified), loc.path):
+                continue
+            spark.sql(f"DROP TABLE {qualified}")
+        parts = f" PARTITIONED BY ({', '.join(loc.partition_by)})" if loc.partition_by else ""
+        spark.sql(f"CREATE TABLE {qualified} ({_ddl_columns(loc.schema)}) USING {fmt}{parts} "
+                  f"LOCATION '{loc.path}'")
         if loc.partition_by:
             spark.catalog.recoverPartitions(f"{database}.{name}")
-        spark.catalog.refreshTable(f"{database}.{name}")
     return spark.sql(f"SHOW TABLES IN `{database}`")
 
 

@@ -125,3 +125,19 @@ def test_landing_splits_into_two_sinks(spark, refreshed):
     assert as_multiset(spark_rows(W.read_bronze_webhooks(spark, [wh.bronze_webhooks]))) == as_multiset(
         spark_rows(accepted))
     assert as_multiset(spark_rows(W.read_dead_letters(spark, wh.dead_letters))) == as_multiset(spark_rows(dead))
+
+
+def test_register_over_a_new_location_follows_it(spark, refreshed, data_root):
+    wh, _, _, counts = refreshed
+    assert {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_moving").collect()} == counts
+
+    base = f"{data_root}/sf0.001"
+    inputs = Inputs(spark, base)
+    other = W.Warehouse(tempfile.mkdtemp(prefix="slotledger-wh2-"))
+    W.land_webhook_messages(inputs.webhook_messages, other.landing)
+    W.ingest_spend_files(inputs.spend_files, other.bronze_spend, other.rejected_spend)
+    other_counts = {r.table_name: r.row_count for r in W.full_refresh(
+        spark, [f"{base}/landed_webhooks.parquet", other.bronze_webhooks], other.bronze_spend,
+        inputs.event_type_channels, other).collect()}
+    moved = {r.table_name: r.row_count for r in W.register_warehouse(spark, other, "slotledger_moving").collect()}
+    assert moved == other_counts != counts
