@@ -223,6 +223,7 @@ def sql_reports_over_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report and quality SQL statement run over the registered tables."""
     wh, _ = _refreshed(spark, base_dir)
     W.register_warehouse(spark, wh)
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(W.REPORT_DATABASE)
     try:
         return _union_all([
@@ -230,7 +231,7 @@ def sql_reports_over_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
             for name, sql in REPORT_SQL.items()
         ])
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def export_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ def test_register_twice_and_query_reports(spark, refreshed):
     first = {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_test").collect()}
     second = {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_test").collect()}
     assert first == second == counts
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase("slotledger_test")
     try:
         for sql in REPORT_SQL.values():
@@ -88,7 +89,7 @@ def test_register_twice_and_query_reports(spark, refreshed):
             assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()], name
         assert G.daily_calls_by_source(silver).count() == daily.count()
     finally:
-        spark.catalog.setCurrentDatabase("default")
+        spark.catalog.setCurrentDatabase(previous)
 
 
 def test_csv_export_quotes_every_field(spark, refreshed):
