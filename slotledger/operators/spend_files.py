@@ -6,7 +6,7 @@ one bronze record, whatever its keys. Other content is quarantined with a reason
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions import jsonshape as J
@@ -105,38 +105,60 @@ def latest_spend_file(indexes: DataFrame) -> DataFrame:
                           F.when(v.isNotNull(), latest).alias("latest_file"), status.alias("status"))
 
 
+def latest_delivery_asof(fetches: DataFrame, files: DataFrame) -> DataFrame:
+    """For each fetch, the delivery of its file with the greatest ``landed_at`` not after ``fetched_at``.
+
+    An as-of lookup without pairing every fetch with every delivery: deliveries and
+    fetches of a file name go on one timeline ordered by time (a delivery before a
+    fetch at the same instant, then by delivery id), and a running ``last`` carries the
+    latest delivery id forward to each fetch. Only ids travel through the window, so a
+    file name with many deliveries costs one sort of its ids, not a product.
+    Returns ``fetch_id`` and ``delivery_id`` (NULL when nothing had landed).
+    """
+    names = fetches.select(F.col("latest_file").alias("_file")).distinct()
+    delivered = (files.select(F.col("source_file_name").alias("_file"), F.col("landed_at").alias("_t"),
+                              "delivery_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("fetch_id"))
+                      .join(names, "_file", "left_semi"))
+    fetched = fetches.select(F.col("latest_file").alias("_file"), F.col("fetched_at").alias("_t"),
+                             F.lit(None).cast("bigint").alias("delivery_id"), F.lit(1).alias("_kind"), "fetch_id")
+    timeline = Window.partitionBy("_file").orderBy("_t", "_kind", "delivery_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (delivered.unionByName(fetched)
+                     .withColumn("_last", F.last("delivery_id", ignorenulls=True).over(timeline))
+                     .filter(F.col("_kind") == 1)
+                     .select("fetch_id", F.col("_last").alias("delivery_id")))
+
+
 def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Resolve each ``ok`` fetch to the delivery it loads.
 
     A fetch loads the delivery of its latest file with the greatest ``landed_at`` not
-    after ``fetched_at``. Of the fetches of one file on one UTC day, only the last one
-    whose delivery is a JSON array is kept: it replaces the earlier ones.
+    after ``fetched_at`` (``latest_delivery_asof``). Of the fetches of one file on one
+    UTC day, only the last one whose delivery is a JSON array is kept: it replaces the
+    earlier ones. Every join is on a unique id (fetch or delivery), and each delivery's
+    content is parsed once.
 
     Returns ``(winners, problems)``: winning fetches with the delivery's content, and
     one error row per fetch that loads nothing (``unreadable``, ``no_match``,
     ``missing_file``, or ``rejected_file`` when the delivery is not a JSON array).
     """
     ok = latest.filter(F.col("status") == "ok")
-    f = files.select(F.col("source_file_name").alias("_file"), "delivery_id", "landed_at", "content")
-    cand = ok.join(f, (ok.latest_file == f._file) & (f.landed_at <= ok.fetched_at), "left")
-    best = (cand.groupBy("fetch_id")
-                .agg(F.max(F.struct("landed_at", "delivery_id", "content", "fetched_at", "latest_file",
-                                    "account_id")).alias("b"))
-                .select("fetch_id", "b.*"))
-    missing = best.filter(F.col("delivery_id").isNull()).select(
-        "fetch_id", "account_id", "fetched_at", "latest_file", F.lit("missing_file").alias("error"))
-    loaded = inspect_deliveries(best.filter(F.col("delivery_id").isNotNull())
-                                    .withColumnRenamed("latest_file", "source_file_name"))
-    rejected = loaded.filter(F.col(_RECORDS).isNull()).select(
-        "fetch_id", "account_id", "fetched_at", F.col("source_file_name").alias("latest_file"),
-        F.lit("rejected_file").alias("error"))
+    resolved = ok.join(latest_delivery_asof(ok, files), "fetch_id")
+    error_columns = ["fetch_id", "account_id", "fetched_at", "latest_file"]
+    missing = resolved.filter(F.col("delivery_id").isNull()).select(
+        *error_columns, F.lit("missing_file").alias("error"))
+    used = files.join(resolved.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    shape = inspect_deliveries(used).select("delivery_id", F.col(_RECORDS).isNotNull().alias("_is_array"))
+    loaded = resolved.join(shape, "delivery_id")
+    rejected = loaded.filter(~F.col("_is_array")).select(*error_columns, F.lit("rejected_file").alias("error"))
     problems = (latest.filter(F.col("status") != "ok")
-                      .select("fetch_id", "account_id", "fetched_at", "latest_file", F.col("status").alias("error"))
+                      .select(*error_columns, F.col("status").alias("error"))
                       .unionByName(missing).unionByName(rejected))
-    arrays = loaded.filter(F.col(_RECORDS).isNotNull()).withColumn("_day", utc_date("fetched_at"))
-    winners = (arrays.groupBy("_day", "source_file_name")
-                     .agg(F.max(F.struct("fetched_at", "fetch_id", "delivery_id", "content")).alias("w"))
-                     .select("source_file_name", "w.*"))
+    keys = (loaded.filter(F.col("_is_array"))
+                  .groupBy(utc_date("fetched_at").alias("_day"), F.col("latest_file").alias("source_file_name"))
+                  .agg(F.max(F.struct("fetched_at", "fetch_id", "delivery_id")).alias("w"))
+                  .select("source_file_name", "w.*"))
+    winners = keys.join(files.select("delivery_id", "content"), "delivery_id")
     return winners, problems
 
 

@@ -125,3 +125,23 @@ def test_daily_ingestion_replaces_same_day_refetch(spark):
     # Day 25: fetch 12 finds the unparseable file, so fetch 11's records stand. Day 26 adds a copy.
     assert by_day == [("2026-05-25", "2"), ("2026-05-26", "3")]
     assert {(r.fetch_id, r.error) for r in problems.collect()} == {(12, "rejected_file"), (14, "missing_file")}
+
+
+def test_asof_delivery_matches_brute_force(spark):
+    import random
+
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+    rng = random.Random(7)
+    base = b.ts("2026-05-01 00:00")
+    minute = __import__("datetime").timedelta(minutes=1)
+    names = ["spend_data_a.json", "spend_data_b.json", "spend_data_latest.json"]
+    deliveries = [(i, rng.choice(names), "[]", base + rng.randint(0, 60) * minute) for i in range(1, 120)]
+    fetches = [(1000 + i, rng.choice(names), base + rng.randint(0, 60) * minute) for i in range(80)]
+    fetch_df = spark.createDataFrame(fetches, StructType([
+        StructField("fetch_id", LongType()), StructField("latest_file", StringType()),
+        StructField("fetched_at", TimestampType())]))
+    got = {r.fetch_id: r.delivery_id for r in SF.latest_delivery_asof(fetch_df, b.spend_files(spark, deliveries)).collect()}
+    for fid, name, at in fetches:
+        cands = [(landed, did) for did, n, _, landed in deliveries if n == name and landed <= at]
+        assert got[fid] == (max(cands)[1] if cands else None), fid
