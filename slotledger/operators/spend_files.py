@@ -109,24 +109,29 @@ def latest_delivery_asof(fetches: DataFrame, files: DataFrame) -> DataFrame:
     """For each fetch, the delivery of its file with the greatest ``landed_at`` not after ``fetched_at``.
 
     An as-of lookup without pairing every fetch with every delivery: deliveries and
-    fetches of a file name go on one timeline ordered by time (a delivery before a
-    fetch at the same instant, then by delivery id), and a running ``last`` carries the
-    latest delivery id forward to each fetch. Only ids travel through the window, so a
-    file name with many deliveries costs one sort of its ids, not a product.
+    fetch times of a file name go on one timeline ordered by time (a delivery before a
+    fetch at the same instant), and a running ``last`` carries the latest delivery id
+    forward to each fetch time. Only ids and times travel through the window, so a file
+    name with many deliveries costs one sort of its distinct time points, not a product.
     Returns ``fetch_id`` and ``delivery_id`` (NULL when nothing had landed).
     """
     names = fetches.select(F.col("latest_file").alias("_file")).distinct()
-    delivered = (files.select(F.col("source_file_name").alias("_file"), F.col("landed_at").alias("_t"),
-                              "delivery_id", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("fetch_id"))
-                      .join(names, "_file", "left_semi"))
-    fetched = fetches.select(F.col("latest_file").alias("_file"), F.col("fetched_at").alias("_t"),
-                             F.lit(None).cast("bigint").alias("delivery_id"), F.lit(1).alias("_kind"), "fetch_id")
-    timeline = Window.partitionBy("_file").orderBy("_t", "_kind", "delivery_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (delivered.unionByName(fetched)
-                     .withColumn("_last", F.last("delivery_id", ignorenulls=True).over(timeline))
-                     .filter(F.col("_kind") == 1)
-                     .select("fetch_id", F.col("_last").alias("delivery_id")))
+    # Copies at one instant collapse before the sort: the greatest delivery id per
+    # (file, landed_at), and one timeline point per (file, fetched_at).
+    delivered = (files.select(F.col("source_file_name").alias("_file"), F.col("landed_at").alias("_t"), "delivery_id")
+                      .join(names, "_file", "left_semi")
+                      .groupBy("_file", "_t").agg(F.max("delivery_id").alias("delivery_id"))
+                      .withColumn("_kind", F.lit(0)))
+    asked = fetches.select(F.col("latest_file").alias("_file"), F.col("fetched_at").alias("_t")).distinct()
+    points = asked.select("_file", "_t", F.lit(None).cast("bigint").alias("delivery_id"), F.lit(1).alias("_kind"))
+    timeline = Window.partitionBy("_file").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding,
+                                                                               Window.currentRow)
+    answers = (delivered.unionByName(points)
+                        .withColumn("_last", F.last("delivery_id", ignorenulls=True).over(timeline))
+                        .filter(F.col("_kind") == 1)
+                        .select("_file", "_t", F.col("_last").alias("delivery_id")))
+    keyed = fetches.select("fetch_id", F.col("latest_file").alias("_file"), F.col("fetched_at").alias("_t"))
+    return keyed.join(answers, ["_file", "_t"], "left").select("fetch_id", "delivery_id")
 
 
 def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
