@@ -68,18 +68,26 @@ def primary_host(bookings: DataFrame) -> DataFrame:
             .drop("_hosts"))
 
 
+UNATTRIBUTED = "unknown"
+
+
 def attribute_channel(bookings: DataFrame, mapping: DataFrame, keep_unmatched: bool = False) -> DataFrame:
     """Channel from an exact match of ``event_type_uri`` in the channel map.
 
-    Unmatched rows (NULL event type included) are dropped, or kept with a NULL
-    channel when ``keep_unmatched``. The map must have one row per URI.
+    Unmatched rows (NULL event type included) are dropped, or kept under the channel
+    ``unknown`` when ``keep_unmatched`` (to inspect them before ``drop_unattributed``).
+    The map must have one row per URI.
     """
     m = mapping.select("event_type_uri", "channel")
-    return bookings.join(m, "event_type_uri", "left" if keep_unmatched else "inner")
+    if not keep_unmatched:
+        return bookings.join(m, "event_type_uri", "inner")
+    return (bookings.join(m, "event_type_uri", "left")
+                    .withColumn("channel", F.coalesce(F.col("channel"), F.lit(UNATTRIBUTED))))
 
 
 def drop_unattributed(bookings: DataFrame) -> DataFrame:
-    return bookings.filter(F.col("channel").isNotNull())
+    """Remove bookings without a channel or kept as ``unknown``."""
+    return bookings.filter(F.col("channel").isNotNull() & (F.col("channel") != UNATTRIBUTED))
 
 
 def add_calendar_fields(bookings: DataFrame) -> DataFrame:

@@ -75,3 +75,15 @@ def test_one_person_under_two_host_ids(spark):
     assert G.employee_meeting_load(silver).count() == 2
     perf = G.employee_performance(silver).collect()
     assert len(perf) == 1 and perf[0].total_meetings == 2 and perf[0].unique_leads == 1
+
+
+def test_unmatched_bookings_can_be_kept_as_unknown(spark):
+    from slotledger.operators import bookings as B
+
+    rows = [("m1", _booking(channel=None), T), ("m2", _booking("i2", event_type="https://sched.test/other"), T),
+            ("m3", _booking("i3"), T)]
+    bronze = M.bronze_webhooks(b.no_landed(spark), b.messages(spark, rows))
+    flat = B.primary_host(B.flatten_bookings(B.created_events(bronze)))
+    kept = B.attribute_channel(flat, b.mapping(spark), keep_unmatched=True)
+    assert sorted(r.channel for r in kept.collect()) == ["facebook_paid_ads", "unknown", "unknown"]
+    assert [r.channel for r in B.drop_unattributed(kept).collect()] == ["facebook_paid_ads"]
