@@ -115,11 +115,9 @@ def latest_delivery_asof(fetches: DataFrame, files: DataFrame) -> DataFrame:
     name with many deliveries costs one sort of its distinct time points, not a product.
     Returns ``fetch_id`` and ``delivery_id`` (NULL when nothing had landed).
     """
-    names = fetches.select(F.col("latest_file").alias("_file")).distinct()
     # Copies at one instant collapse before the sort: the greatest delivery id per
     # (file, landed_at), and one timeline point per (file, fetched_at).
     delivered = (files.select(F.col("source_file_name").alias("_file"), F.col("landed_at").alias("_t"), "delivery_id")
-                      .join(names, "_file", "left_semi")
                       .groupBy("_file", "_t").agg(F.max("delivery_id").alias("delivery_id"))
                       .withColumn("_kind", F.lit(0)))
     asked = fetches.select(F.col("latest_file").alias("_file"), F.col("fetched_at").alias("_t")).distinct()
@@ -152,8 +150,7 @@ def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFram
     error_columns = ["fetch_id", "account_id", "fetched_at", "latest_file"]
     missing = resolved.filter(F.col("delivery_id").isNull()).select(
         *error_columns, F.lit("missing_file").alias("error"))
-    used = files.join(resolved.select("delivery_id").distinct(), "delivery_id", "left_semi")
-    shape = inspect_deliveries(used).select("delivery_id", F.col(_RECORDS).isNotNull().alias("_is_array"))
+    shape = inspect_deliveries(files).select("delivery_id", F.col(_RECORDS).isNotNull().alias("_is_array"))
     loaded = resolved.join(shape, "delivery_id")
     rejected = loaded.filter(~F.col("_is_array")).select(*error_columns, F.lit("rejected_file").alias("error"))
     problems = (latest.filter(F.col("status") != "ok")
