@@ -107,8 +107,12 @@ def test_csv_export_quotes_every_field(spark, refreshed):
     data = [ln for ln in lines if ln != header]
     assert len(data) == report.count()
     assert all(ln.startswith('"') and ln.endswith('"') for ln in data)
-    back = storage.read_csv_text(spark, out, report.columns).collect()
-    assert sorted(r.channel for r in back) == sorted(r.channel for r in report.collect())
+    back = {r.channel: r for r in storage.read_csv_text(spark, out, report.columns).collect()}
+    for row in report.collect():
+        text = back[row.channel]
+        assert int(text.total_bookings) == row.total_bookings
+        assert float(text.total_spend) == row.total_spend
+        assert (None if text.cpb in (None, "") else float(text.cpb)) == row.cpb
 
 
 def test_write_receipt_counts_records_per_file(spark, refreshed):
