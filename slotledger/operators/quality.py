@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,7 @@ def gold_reconciliation(silver: DataFrame, daily: DataFrame, slots: DataFrame,
         load.agg(F.sum("total_meetings").cast("bigint").alias("n")).withColumn("k", F.lit("employee_total")),
         cpb.agg(F.sum("total_bookings").cast("bigint").alias("n")).withColumn("k", F.lit("cpb_total")),
     ]
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    long = reduce(DataFrame.unionByName, parts)
     names = ["silver_rows", "daily_total", "slot_total", "employee_total", "cpb_total"]
     return long.agg(*[
         F.coalesce(F.sum(F.when(F.col("k") == n, F.col("n"))), F.lit(0)).cast("bigint").alias(n) for n in names

@@ -9,7 +9,7 @@ session's shared folder (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,10 +202,7 @@ def register_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def preview_tables(spark: SparkSession, base_dir: str) -> DataFrame:

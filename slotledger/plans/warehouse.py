@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,10 +108,7 @@ def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "
     """All bronze envelope tables under ``paths`` as one DataFrame (declared schema)."""
     frames = [spread(storage.read_or_empty(spark, p, schemas.BRONZE_WEBHOOKS, fmt).select(*L.ENVELOPE_COLUMNS))
               for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
 
 
 def ingest_spend_files(files: DataFrame, bronze_path: str, rejected_path: str, fmt: str = "parquet") -> None:
@@ -148,10 +146,7 @@ def read_bronze_spend(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 def _stored_counts(spark: SparkSession, wh: Warehouse, tables: Sequence[str]) -> DataFrame:
     parts = [wh.read(spark, t).agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(t).alias("table_name"), "row_count") for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def build_silver_bookings(bronze: DataFrame, mapping: DataFrame, wh: Warehouse) -> None:
@@ -193,7 +188,4 @@ def register_warehouse(spark: SparkSession, wh: Warehouse, database: str = REPOR
     register_tables(spark, database, wh.locations(), wh.fmt)
     parts = [spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), "row_count") for t in ALL_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
