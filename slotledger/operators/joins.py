@@ -1,4 +1,11 @@
-"""Join helpers."""
+"""Join helpers.
+
+Joins against a stored dimension table (the channel map) carry no hint: Spark's
+planner broadcasts it only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks with runtime
+sizes) and otherwise joins by shuffle, splitting skewed keys. ``broadcast_if_small``
+is for a dimension built by a query, whose size Spark cannot know before it runs.
+"""
 
 from __future__ import annotations
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from slotledger.operators import bookings as B
 from slotledger.operators import gold as G
 from slotledger.operators import spend as SP
-from slotledger.operators.joins import broadcast_if_small
 from slotledger.operators.landing import ENVELOPE_COLUMNS, land_messages
 from slotledger.operators.spend_files import ingest_spend_records
 
@@ -30,7 +29,7 @@ def bronze_webhooks(landed: DataFrame, messages: DataFrame | None = None) -> Dat
 def attributed_bookings(bronze: DataFrame, mapping: DataFrame) -> DataFrame:
     """Created bookings, flattened, primary host credited, channel attributed, UTC fields added."""
     rows = B.primary_host(B.flatten_bookings(B.created_events(bronze)))
-    rows = B.attribute_channel(rows, broadcast_if_small(mapping))
+    rows = B.attribute_channel(rows, mapping)
     return B.add_calendar_fields(rows)
 
 

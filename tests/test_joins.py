@@ -1,0 +1,15 @@
+"""The size check in front of an explicit broadcast."""
+
+from __future__ import annotations
+
+from slotledger.operators.joins import broadcast_if_small
+
+
+def test_small_dimension_is_broadcast_and_large_is_not(spark):
+    small = spark.range(10)
+    large = spark.range(50)
+    joined_small = spark.range(100).join(broadcast_if_small(small, max_rows=20), "id")
+    joined_large = spark.range(100).join(broadcast_if_small(large, max_rows=20), "id")
+    assert "ResolvedHint (strategy=broadcast)" in joined_small._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in joined_large._jdf.queryExecution().analyzed().toString()
+    assert joined_small.count() == 10 and joined_large.count() == 50
