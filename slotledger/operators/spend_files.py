@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions import jsonshape as J
+from slotledger.functions.evaluation import project_once
 from slotledger.functions.timeparse import utc_date
 from slotledger.sources.inputs import spread_across_cores
 
@@ -27,14 +28,16 @@ _RECORD_FIELDS = "struct<date:string,channel:string,spend:string>"
 def inspect_deliveries(files: DataFrame) -> DataFrame:
     """Classify each delivery; adds its records array (NULL when not a JSON array).
 
+    The content is parsed once per delivery, also under later filters on the result.
+
     ``_element_texts`` holds each accepted element as JSON text, read with a string
     schema so that numbers keep their written form (``466.0`` stays ``466.0``).
     """
-    v = J.parse(F.col("content"))
+    parsed = files.withColumn(_V, J.parse(F.col("content")))
     records = J.as_array(F.col(_V))
-    return (files.withColumn(_V, v).withColumn(_RECORDS, records)
-                 .withColumn(_ELEMENTS, F.when(F.col(_RECORDS).isNotNull(),
-                                               F.from_json(F.col("content"), "array<string>"))))
+    elements = F.when(records.isNotNull(), F.from_json(F.col("content"), "array<string>"))
+    return project_once(parsed, *[F.col(c) for c in files.columns], F.col(_V), records.alias(_RECORDS),
+                        elements.alias(_ELEMENTS))
 
 
 def rejected_of(inspected: DataFrame) -> DataFrame:
@@ -93,7 +96,8 @@ def latest_spend_file(indexes: DataFrame) -> DataFrame:
     strings are ignored. Names compare in binary order. status is ``ok``,
     ``no_match`` (nothing to pick) or ``unreadable`` (content is not JSON).
     """
-    v = J.parse(F.col("content"))
+    parsed = indexes.select("fetch_id", "account_id", "fetched_at", J.parse(F.col("content")).alias(_V))
+    v = F.col(_V)
     listed = F.when(J.is_object(v), F.try_variant_get(v, "$.files", "array<variant>")).otherwise(J.as_array(v))
     names = F.transform(F.filter(listed, J.is_json_string), lambda x: J.text_at(x, "$"))
     candidates = F.filter(names, lambda n: n.startswith(FILE_PREFIX) & n.endswith(FILE_SUFFIX))
@@ -101,8 +105,8 @@ def latest_spend_file(indexes: DataFrame) -> DataFrame:
     status = (F.when(v.isNull(), F.lit("unreadable"))
                .when(latest.isNull(), F.lit("no_match"))
                .otherwise(F.lit("ok")))
-    return indexes.select("fetch_id", "account_id", "fetched_at",
-                          F.when(v.isNotNull(), latest).alias("latest_file"), status.alias("status"))
+    return project_once(parsed, F.col("fetch_id"), F.col("account_id"), F.col("fetched_at"),
+                        F.when(v.isNotNull(), latest).alias("latest_file"), status.alias("status"))
 
 
 def latest_delivery_asof(fetches: DataFrame, files: DataFrame) -> DataFrame:
