@@ -23,6 +23,7 @@ from slotledger.plans import medallion as M
 from slotledger.plans import warehouse as W
 from slotledger.plans.report_sql import REPORT_SQL
 from slotledger.sources import storage
+from slotledger.sources.catalog import query_tables
 from slotledger.sources.inputs import Inputs
 from slotledger.sources.workspace import fresh_run_dir
 
@@ -220,15 +221,11 @@ def sql_reports_over_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every report and quality SQL statement run over the registered tables."""
     wh, _ = _refreshed(spark, base_dir)
     W.register_warehouse(spark, wh)
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(W.REPORT_DATABASE)
-    try:
-        return _union_all([
-            spark.sql(sql).select(F.lit(name).alias("report_name"), F.to_json(F.struct("*")).alias("row"))
-            for name, sql in REPORT_SQL.items()
-        ])
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    return _union_all([
+        query_tables(spark, sql, W.REPORT_DATABASE, W.ALL_TABLES)
+        .select(F.lit(name).alias("report_name"), F.to_json(F.struct("*")).alias("row"))
+        for name, sql in REPORT_SQL.items()
+    ])
 
 
 def export_report_csv(spark: SparkSession, base_dir: str) -> DataFrame:

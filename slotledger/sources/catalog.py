@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -60,8 +61,19 @@ def register_tables(spark: SparkSession, database: str, tables: Mapping[str, Tab
     return spark.sql(f"SHOW TABLES IN `{database}`")
 
 
-def query_tables(spark: SparkSession, sql: str, database: str | None = None) -> DataFrame:
-    """Run SQL over registered tables, optionally with ``database`` as the current one."""
-    if database is not None:
-        spark.catalog.setCurrentDatabase(database)
+def qualify(sql: str, database: str, tables: Sequence[str]) -> str:
+    """``sql`` with each bare table name in ``tables`` prefixed by ``database``."""
+    names = "|".join(re.escape(t) for t in sorted(tables, key=len, reverse=True))
+    return re.sub(rf"(?<![\w.`])({names})\b", rf"`{database}`.\1", sql)
+
+
+def query_tables(spark: SparkSession, sql: str, database: str | None = None,
+                 tables: Sequence[str] = ()) -> DataFrame:
+    """Run SQL over registered tables.
+
+    With ``database`` and ``tables``, the bare table names in the SQL are qualified with
+    the database, so the session's current database is left alone.
+    """
+    if database is not None and tables:
+        sql = qualify(sql, database, tables)
     return spark.sql(sql)

@@ -57,39 +57,38 @@ def test_register_twice_and_query_reports(spark, refreshed):
     first = {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_test").collect()}
     second = {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_test").collect()}
     assert first == second == counts
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase("slotledger_test")
-    try:
-        for sql in REPORT_SQL.values():
-            spark.sql(sql).collect()
-        assert spark.sql(REPORT_SQL["null_channel_count"]).first()[0] == 0
-        assert spark.sql(REPORT_SQL["duplicate_bookings"]).count() == 0
-        from slotledger.operators import gold as G
-        from slotledger.operators import quality as Q
-
-        silver, spend = wh.read(spark, W.SILVER_BOOKINGS), wh.read(spark, W.SILVER_SPEND)
-        daily, slots = wh.read(spark, W.GOLD_DAILY), wh.read(spark, W.GOLD_SLOTS)
-        load, cpb = wh.read(spark, W.GOLD_LOAD), wh.read(spark, W.GOLD_CPB)
-        same_as = {
-            "booking_count": D.booking_count(silver),
-            "bookings_by_channel": D.bookings_by_channel(silver),
-            "spend_by_channel": D.spend_by_channel(spend),
-            "total_bookings": D.total_bookings(daily),
-            "channel_booking_totals": D.channel_booking_totals(daily),
-            "channel_cpb": D.channel_cpb(cpb),
-            "daily_booking_trend": D.daily_booking_trend(daily),
-            "bookings_by_hour": D.bookings_by_hour(slots),
-            "bookings_by_weekday": D.bookings_by_weekday(slots),
-            "employee_totals": D.employee_totals(load),
-            "spend_without_bookings": Q.spend_without_bookings(cpb),
-            "null_channel_count": Q.null_channel_count(silver),
-        }
-        for name, want in same_as.items():
-            got = spark.sql(REPORT_SQL[name])
-            assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()], name
-        assert G.daily_calls_by_source(silver).count() == daily.count()
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    from slotledger.operators import gold as G
+    from slotledger.operators import quality as Q
+    from slotledger.sources.catalog import query_tables
+
+    def run(name):
+        return query_tables(spark, REPORT_SQL[name], "slotledger_test", W.ALL_TABLES)
+
+    for name in REPORT_SQL:
+        run(name).collect()
+    assert run("null_channel_count").first()[0] == 0
+    assert run("duplicate_bookings").count() == 0
+    silver, spend = wh.read(spark, W.SILVER_BOOKINGS), wh.read(spark, W.SILVER_SPEND)
+    daily, slots = wh.read(spark, W.GOLD_DAILY), wh.read(spark, W.GOLD_SLOTS)
+    load, cpb = wh.read(spark, W.GOLD_LOAD), wh.read(spark, W.GOLD_CPB)
+    same_as = {
+        "booking_count": D.booking_count(silver),
+        "bookings_by_channel": D.bookings_by_channel(silver),
+        "spend_by_channel": D.spend_by_channel(spend),
+        "total_bookings": D.total_bookings(daily),
+        "channel_booking_totals": D.channel_booking_totals(daily),
+        "channel_cpb": D.channel_cpb(cpb),
+        "daily_booking_trend": D.daily_booking_trend(daily),
+        "bookings_by_hour": D.bookings_by_hour(slots),
+        "bookings_by_weekday": D.bookings_by_weekday(slots),
+        "employee_totals": D.employee_totals(load),
+        "spend_without_bookings": Q.spend_without_bookings(cpb),
+        "null_channel_count": Q.null_channel_count(silver),
+    }
+    for name, want in same_as.items():
+        assert [tuple(r) for r in run(name).collect()] == [tuple(r) for r in want.collect()], name
+    assert G.daily_calls_by_source(silver).count() == daily.count()
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_csv_export_quotes_every_field(spark, refreshed):
