@@ -145,3 +145,19 @@ def test_register_over_a_new_location_follows_it(spark, refreshed, data_root):
         inputs.event_type_channels, other).collect()}
     moved = {r.table_name: r.row_count for r in W.register_warehouse(spark, other, "slotledger_moving").collect()}
     assert moved == other_counts != counts
+
+
+def test_preview_shows_a_few_rows_of_each_table(spark, data_root):
+    import json
+
+    from slotledger.plans import views
+
+    rows = views.preview_tables(spark, f"{data_root}/sf0.001").collect()
+    per_table = {}
+    for r in rows:
+        per_table.setdefault(r.table_name, []).append(json.loads(r.row))
+    assert set(per_table) == set(W.ALL_TABLES)
+    for table, previews in per_table.items():
+        assert 1 <= len(previews) <= 10
+        columns = set(spark.table(f"{W.REPORT_DATABASE}.{table}").columns)
+        assert all(set(p) <= columns for p in previews), table
