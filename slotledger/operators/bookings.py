@@ -38,9 +38,7 @@ def flatten_bookings(bronze: DataFrame) -> DataFrame:
     t = p.getField("tracking")
     return project_once(
         parsed,
-        F.col("event_id"),
         F.col("event_id").alias("booking_id"),
-        F.col("event_name"), F.col("invitee_uri"), F.col("scheduled_event_uri"),
         F.col("scheduled_event_uri").alias("meeting_id"),
         p.getField("email").alias("invitee_email"),
         p.getField("name").alias("invitee_name"),
@@ -54,7 +52,7 @@ def flatten_bookings(bronze: DataFrame) -> DataFrame:
         s.getField("event_memberships").alias("_hosts"),
         t.getField("utm_source").alias("utm_source"),
         t.getField("utm_campaign").alias("utm_campaign"),
-        F.col("ingestion_timestamp"), F.col("ingestion_date"),
+        keep=keep,
     )
 
 

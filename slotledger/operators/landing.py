@@ -48,7 +48,7 @@ def classify_messages(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -
     """
     parsed = messages.select(*MESSAGE_COLUMNS, J.parse(F.col("body")).alias(_V))
     flag = F.coalesce(_is_dead(F.col(_V)), F.lit(False)).alias(DEAD_FLAG)
-    return project_once(parsed, *[F.col(c) for c in MESSAGE_COLUMNS], flag, *envelope_columns(source_system))
+    return project_once(parsed, flag, *envelope_columns(source_system), keep=MESSAGE_COLUMNS)
 
 
 def raw_payload_text() -> Column:

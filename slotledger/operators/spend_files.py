@@ -36,8 +36,7 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
     parsed = files.withColumn(_V, J.parse(F.col("content")))
     records = J.as_array(F.col(_V))
     elements = F.when(records.isNotNull(), F.from_json(F.col("content"), "array<string>"))
-    return project_once(parsed, *[F.col(c) for c in files.columns], F.col(_V), records.alias(_RECORDS),
-                        elements.alias(_ELEMENTS))
+    return project_once(parsed, F.col(_V), records.alias(_RECORDS), elements.alias(_ELEMENTS), keep=files.columns)
 
 
 def rejected_of(inspected: DataFrame) -> DataFrame:
@@ -105,8 +104,8 @@ def latest_spend_file(indexes: DataFrame) -> DataFrame:
     status = (F.when(v.isNull(), F.lit("unreadable"))
                .when(latest.isNull(), F.lit("no_match"))
                .otherwise(F.lit("ok")))
-    return project_once(parsed, F.col("fetch_id"), F.col("account_id"), F.col("fetched_at"),
-                        F.when(v.isNotNull(), latest).alias("latest_file"), status.alias("status"))
+    return project_once(parsed, F.when(v.isNotNull(), latest).alias("latest_file"), status.alias("status"),
+                        keep=["fetch_id", "account_id", "fetched_at"])
 
 
 def latest_delivery_asof(fetches: DataFrame, files: DataFrame) -> DataFrame:
