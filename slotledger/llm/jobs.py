@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotledger.llm import mixing, packing, quality, tokencount, tokenfiles
+from slotledger.llm import mixing, neighbours, packing, quality, shingle_join, tokencount, tokenfiles
 from slotledger.sources.workspace import fresh_run_dir
 
 
@@ -22,6 +22,16 @@ def _vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of 0.9 or more."""
+    return neighbours.near_duplicates(_table(spark, base_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are at least 85 percent alike."""
+    return shingle_join.similar_documents(_table(spark, base_dir, "documents"))
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often a 5:2:1 mix of the sources takes each document."""
     return mixing.mix_sources(_table(spark, base_dir, "documents")).select(

@@ -79,10 +79,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         if hi - lo >= width:
             out.append(np.unique(rolled[lo:hi - width + 1]))
         elif hi > lo:
-            short = np.uint64(hi - lo)
-            for w in words[lo:hi]:
-                short = mix64(np.array([short * _STEP + w]))[0]
-            out.append(np.array([short]))
+            short = np.array([hi - lo], dtype=np.uint64)
+            for at in range(lo, hi):
+                short = mix64(short * _STEP + words[at:at + 1])
+            out.append(short)
         else:
             out.append(np.zeros(0, dtype=np.uint64))
     return out
