@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.batches import sorted_groups
 from slotledger.llm.components import connected_components
-from slotledger.llm.staging import staged
+from slotledger.llm.staging import broadcast_below, staged
 from slotledger.llm.words import mix64, shingle_sets
 
 #: Rows of the table of common shingles (8 bytes each); rarer ones all rank first.
-COMMON_SHINGLES = 200_000
+COMMON_SHINGLES = 400_000
 #: From so many sets on, a shared first token ties them to one of them instead of in pairs.
-MANY = 24
+MANY = 64
 #: Sets compared at once; a larger family is dealt into pairs of blocks of this size.
 BLOCK = 256
 
@@ -46,7 +46,7 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         for batch in batches:
             sets = shingle_sets(batch.column(0), width)
             tokens, n = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0), np.zeros(0))
-            kept.update(dict(zip(tokens[n > 3].astype(np.int64).tolist(), n[n > 3].tolist(), strict=True)))
+            kept.update(dict(zip(tokens[n > 1].astype(np.int64).tolist(), n[n > 1].tolist(), strict=True)))
         yield pa.RecordBatch.from_arrays([pa.array(list(kept), pa.int64()), pa.array(list(kept.values()), pa.int64())],
                                          ["token", "n"])
 
@@ -172,18 +172,12 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
     families = connected_components(candidate_links(sets, percent))
     placed = staged(blocks_of(families, BLOCK), "families")
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            raw = [s.tobytes() for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], ["node", "shingles"])
-
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    wanted = texts.join(families.select("node"), "node", "left_semi").mapInArrow(sets_of, "node bigint, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, "component", "block_a", "block_b"):
             nodes, own = group.column("node").to_numpy(), group.column("own").to_numpy()
-            tokens = [np.frombuffer(x, dtype=np.uint64) for x in group.column("shingles").to_pylist()]
+            tokens = shingle_sets(group.column("text").combine_chunks(), width)
             first, second = np.flatnonzero(own == group["block_a"][0].as_py()), np.flatnonzero(own == group["block_b"][0].as_py())
             if not len(first) or not len(second):
                 continue
@@ -192,7 +186,8 @@ def similar_documents(docs: DataFrame, width: int = 4, percent: int = 85) -> Dat
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"])
 
-    blocks = (placed.join(wanted, "node").repartition("component", "block_a", "block_b")
+    # Texts are smaller than their shingles, and only those in families move.
+    blocks = (texts.join(broadcast_below(placed, 40), "node").repartition("component", "block_a", "block_b")
               .sortWithinPartitions("component", "block_a", "block_b"))
     groups = connected_components(blocks.mapInArrow(compare, "a bigint, b bigint"))
     of_set = equal.join(groups, "node", "left").select(

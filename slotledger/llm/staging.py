@@ -8,6 +8,7 @@ its size, and broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotledger.sources.workspace import fresh_run_dir
 
@@ -17,3 +18,11 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     path = fresh_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_below(table: DataFrame, row_bytes: int, limit: int = 48 << 20) -> DataFrame:
+    """Ask for a broadcast of a staged table if its rows take at most ``limit`` bytes.
+
+    Beyond that the join shuffles both sides. Worth it where the other side carries texts.
+    """
+    return F.broadcast(table) if table.count() * row_bytes <= limit else table

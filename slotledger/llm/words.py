@@ -6,14 +6,20 @@ hashed as one byte buffer, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Space and the five control characters from tab to carriage return.
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: The same definition as a pattern for Spark's regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+#: Text hashed at once.
+PART_BYTES = 1 << 21
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -69,20 +75,32 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text with fewer words than the width has its whole word sequence as one shingle;
     a text without words has none.
     """
-    words, bounds = word_hashes(texts)
-    rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
-    for i in range(width):
-        rolled = rolled * _STEP + words[i:len(words) - width + 1 + i]
-    rolled = mix64(rolled)
     out = []
-    for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        if hi - lo >= width:
-            out.append(np.unique(rolled[lo:hi - width + 1]))
-        elif hi > lo:
-            short = np.array([hi - lo], dtype=np.uint64)
-            for at in range(lo, hi):
-                short = mix64(short * _STEP + words[at:at + 1])
-            out.append(short)
-        else:
-            out.append(np.zeros(0, dtype=np.uint64))
+    for part in _parts(texts):
+        words, bounds = word_hashes(part)
+        rolled = np.zeros(max(0, len(words) - width + 1), dtype=np.uint64)
+        for i in range(width):
+            rolled = rolled * _STEP + words[i:len(words) - width + 1 + i]
+        rolled = mix64(rolled)
+        for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            if hi - lo >= width:
+                out.append(np.unique(rolled[lo:hi - width + 1]))
+            elif hi > lo:
+                short = np.array([hi - lo], dtype=np.uint64)
+                for at in range(lo, hi):
+                    short = mix64(short * _STEP + words[at:at + 1])
+                out.append(short)
+            else:
+                out.append(np.zeros(0, dtype=np.uint64))
     return out
+
+
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of texts of about PART_BYTES, since hashing takes some 50 bytes per byte of text."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield texts.slice(at, to - at)
+        at = to
