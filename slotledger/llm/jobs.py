@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotledger.llm import mixing, neighbours, packing, quality, shingle_join, tokencount, tokenfiles
+from slotledger.llm import main_text, mixing, neighbours, packing, quality, shingle_join, tokencount, tokenfiles, web_archive
 from slotledger.sources.workspace import fresh_run_dir
 
 
@@ -27,6 +28,20 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return neighbours.near_duplicates(_table(spark, base_dir, "embeddings"))
 
 
+def main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text.main_texts(_table(spark, base_dir, "pages"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to WARC files; returns their merged index.
+
+    The table has no capture times, so pages count as captured one second apart by id.
+    """
+    captured_at = F.timestamp_seconds(F.coalesce("page_id", F.lit(0)))
+    return web_archive.archive_pages(_table(spark, base_dir, "pages"), fresh_run_dir(spark, "archives"), captured_at)
+
+
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85 percent alike."""
     return shingle_join.similar_documents(_table(spark, base_dir, "documents"))
