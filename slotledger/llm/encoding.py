@@ -18,7 +18,6 @@ from collections.abc import Iterator
 #: Words that one worker remembers before it starts anew.
 REMEMBERED = 500_000
 
-
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without added special tokens."""
 
@@ -39,7 +38,7 @@ class WordEncoder:
             unusual = [r"[\x1c-\x1f]", *special]
         elif keeps_space:
             # White space on both sides of a space (or at the end) would form one longer token.
-            unusual = [r"\s (?:\s|\Z)", *special]
+            unusual = [r"\s (?:\s|\Z)", "\0", *special]
         else:
             unusual = [r"", *special]
         self.whole = re.compile("|".join(unusual))
@@ -69,8 +68,7 @@ class WordEncoder:
         if self.drops_space:
             return text.lower().split() if self.plain is not None and text.isascii() else [
                 w.lower() if w.isascii() else w for w in text.split()]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]]
+        return text.replace(" ", "\0 ").split("\0")
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as bytes; a null text has none."""
@@ -78,7 +76,7 @@ class WordEncoder:
         for begin in range(0, len(texts), 256):
             part = [t or "" for t in texts[begin:begin + 256]]
             split = [None if self.whole.search(t) else self._words(t) for t in part]
-            new = list({w for words in split if words for w in words if w not in known})
+            new = list(set().union(*[set(words).difference(known) for words in split if words]))
             if new and len(known) + len(new) > REMEMBERED:
                 known.clear()
                 new = list({w for words in split if words for w in words})

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotledger.llm.staging import staged
+
 #: Usual notices, as (licence, notice).
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -51,8 +53,10 @@ def notice_weights(spark: SparkSession) -> DataFrame:
 
 def own_licences(files: DataFrame, threshold: float) -> DataFrame:
     """(path, licence, score) of files with a line that is like a notice; the best line counts."""
-    lines = files.where(F.col("text").rlike(CUE)).select(
-        "path", F.explode(F.array_distinct(F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(CUE)))).alias("line"))
+    # The few lines in question are stored, so the texts are read once.
+    lines = staged(files.where(F.col("text").rlike(CUE)).select(
+        "path", F.explode(F.array_distinct(F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(CUE)))).alias("line")),
+        "notice-lines")
     terms = lines.select("path", "line", F.explode(_terms(F.col("line"))).alias("term"))
     # A word that no notice has weighs as much as the rarest one.
     unknown = F.lit(1 + F.log(F.lit(float(len(NOTICES) + 1))))
