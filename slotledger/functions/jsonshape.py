@@ -1,8 +1,8 @@
 """JSON text parsed once into a VARIANT and inspected by shape.
 
-``try_parse_json`` is Spark's JSON reader for semi-structured data. It differs from
-strict parsers in three documented ways: it accepts trailing text after the first
-value, and it rejects duplicate object keys and ``NaN`` literals.
+``try_parse_json`` is Spark's JSON reader for semi-structured data. By itself it accepts
+trailing text after the first value, so texts are first tested to hold one value only. It
+rejects duplicate object keys and ``NaN`` literals.
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ _ANY_OBJECT = "struct<__object_probe__:string>"
 
 def parse(text: Column | str) -> Column:
     """VARIANT of ``text``; SQL NULL when ``text`` is NULL or not valid JSON."""
-    return F.try_parse_json(text)
+    s = F.col(text) if isinstance(text, str) else text
+    # Text after the value breaks one of the two wrappings, or adds an element to the first.
+    alone = ((F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit('[{"v":'), s, F.lit("}]"))) == 1))
+    return F.when(alone, F.try_parse_json(s))
 
 
 def field(v: Column, path: str) -> Column:

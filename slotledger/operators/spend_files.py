@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from slotledger.functions import jsonshape as J
 from slotledger.functions.evaluation import project_once
 from slotledger.functions.timeparse import utc_date
-from slotledger.sources.inputs import spread_across_cores
 
 SOURCE_SYSTEM = "public_s3_marketing_spend"
 FILE_PREFIX, FILE_SUFFIX = "spend_data_", ".json"
@@ -170,7 +169,7 @@ def pick_daily_deliveries(latest: DataFrame, files: DataFrame) -> tuple[DataFram
 def daily_spend_records(winners: DataFrame) -> DataFrame:
     """Bronze records of the winning fetches, stamped with the fetch time.
 
-    Winners are one row per (day, file); they are spread over all cores before their
+    Winners are one row per (day, file); they are dealt into parts of even size before their
     records are expanded, so each file's records stay together in one task.
     """
-    return records_of(inspect_deliveries(spread_across_cores(winners)), ingested_at="fetched_at")
+    return records_of(inspect_deliveries(winners.hint("rebalance")), ingested_at="fetched_at")

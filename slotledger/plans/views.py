@@ -63,7 +63,7 @@ class Tables:
 
 def _landed(spark: SparkSession, base_dir: str) -> W.Warehouse:
     wh = W.Warehouse(fresh_run_dir(spark, "landing"))
-    W.land_webhook_messages(Inputs(spark, base_dir, by_time=True).webhook_messages, wh.landing)
+    W.land_webhook_messages(Inputs(spark, base_dir).webhook_messages, wh.landing)
     return wh
 
 
@@ -92,7 +92,7 @@ def latest_spend_file(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_spend_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every accepted spend delivery stored as bronze records; returns the stored rows."""
     wh = W.Warehouse(fresh_run_dir(spark, "spend"))
-    W.ingest_spend_files(Inputs(spark, base_dir, by_time=True).spend_files, wh.bronze_spend, wh.rejected_spend)
+    W.ingest_spend_files(Inputs(spark, base_dir).spend_files, wh.bronze_spend, wh.rejected_spend)
     return W.read_bronze_spend(spark, wh.bronze_spend)
 
 
@@ -173,7 +173,7 @@ def cpb_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stored tables, catalog and exports --------------------------------------------------
 
 def _refreshed(spark: SparkSession, base_dir: str) -> tuple[W.Warehouse, DataFrame]:
-    inputs = Inputs(spark, base_dir, by_time=True)
+    inputs = Inputs(spark, base_dir)
     wh = W.Warehouse(fresh_run_dir(spark, "warehouse"))
     W.land_webhook_messages(inputs.webhook_messages, wh.landing)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend)
@@ -452,12 +452,17 @@ def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- streaming ---------------------------------------------------------------------
 
+def _stream_source(base_dir: str, table: str) -> str:
+    """A pattern for the table's path: a stream takes a single file only through a pattern."""
+    return f"{base_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def stream_webhook_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the delivery table through the streaming job; returns the bronze it wrote."""
     from slotledger.streaming import webhooks as S
 
     run = fresh_run_dir(spark, "webhook-stream")
-    q = S.stream_webhooks(spark, base_dir, f"{run}/landing", f"{run}/_checkpoint", path_glob="webhook_messages.parquet")
+    q = S.stream_webhooks(spark, _stream_source(base_dir, "webhook_messages"), f"{run}/landing", f"{run}/_checkpoint")
     q.awaitTermination()
     return S.read_landed(spark, f"{run}/landing")
 
@@ -467,7 +472,7 @@ def stream_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:
     from slotledger.streaming import spend_files as S
 
     run = fresh_run_dir(spark, "spend-stream")
-    q = S.stream_spend_files(spark, base_dir, f"{run}/bronze", f"{run}/quarantine", f"{run}/_checkpoint",
-                             path_glob="spend_files.parquet")
+    q = S.stream_spend_files(spark, _stream_source(base_dir, "spend_files"), f"{run}/bronze", f"{run}/quarantine",
+                             f"{run}/_checkpoint")
     q.awaitTermination()
     return S.read_bronze(spark, f"{run}/bronze")

@@ -22,7 +22,6 @@ from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.sources import schemas, storage
 from slotledger.sources.catalog import TableLocation, register_tables
-from slotledger.sources.inputs import spread
 
 SILVER_BOOKINGS = "silver_booking_events_clean"
 SILVER_SPEND = "silver_marketing_spend_clean"
@@ -105,9 +104,8 @@ def read_dead_letters(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 
 def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """All bronze envelope tables under ``paths`` as one DataFrame (declared schema)."""
-    frames = [spread(storage.read_or_empty(spark, p, schemas.BRONZE_WEBHOOKS, fmt).select(*L.ENVELOPE_COLUMNS))
-              for p in paths]
+    """All bronze envelope tables under ``paths`` as one DataFrame; a missing one is an error."""
+    frames = [storage.read_table(spark, p, fmt, schemas.BRONZE_WEBHOOKS).select(*L.ENVELOPE_COLUMNS) for p in paths]
     return reduce(DataFrame.unionByName, frames)
 
 

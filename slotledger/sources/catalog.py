@@ -40,7 +40,8 @@ def register_tables(spark: SparkSession, database: str, tables: Mapping[str, Tab
                     fmt: str = "parquet") -> DataFrame:
     """Create ``database`` if missing and register each table over its stored location.
 
-    Registering again with the same locations changes nothing. A table registered over
+    Registering again with the same locations makes the catalog see what was stored since:
+    new, changed and removed partitions and files. A table registered over
     another location is dropped from the catalog and registered again (the tables are
     external, so no data is deleted); this also forgets partitions of the old location.
     Partitions of partitioned tables are discovered from the folders. Returns the
@@ -51,6 +52,9 @@ def register_tables(spark: SparkSession, database: str, tables: Mapping[str, Tab
         qualified = f"`{database}`.`{name}`"
         if spark.catalog.tableExists(f"{database}.{name}"):
             if _same_path(_location_of(spark, qualified), loc.path):
+                spark.catalog.refreshTable(qualified)
+                if loc.partition_by:
+                    spark.sql(f"MSCK REPAIR TABLE {qualified} SYNC PARTITIONS")
                 continue
             spark.sql(f"DROP TABLE {qualified}")
         parts = f" PARTITIONED BY ({', '.join(loc.partition_by)})" if loc.partition_by else ""
@@ -62,9 +66,14 @@ def register_tables(spark: SparkSession, database: str, tables: Mapping[str, Tab
 
 
 def qualify(sql: str, database: str, tables: Sequence[str]) -> str:
-    """``sql`` with each bare table name in ``tables`` prefixed by ``database``."""
+    """``sql`` with each bare table name in ``tables`` prefixed by ``database``.
+
+    String literals, quoted names and comments stay as they are.
+    """
     names = "|".join(re.escape(t) for t in sorted(tables, key=len, reverse=True))
-    return re.sub(rf"(?<![\w.`])({names})\b", rf"`{database}`.\1", sql)
+    untouched = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+    return re.sub(rf"{untouched}|(?<![\w.`])({names})\b",
+                  lambda m: f"`{database}`.{m[1]}" if m[1] else m[0], sql, flags=re.DOTALL)
 
 
 def query_tables(spark: SparkSession, sql: str, database: str | None = None,

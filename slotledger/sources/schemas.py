@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -84,5 +83,3 @@ CPB = _struct(
     ("report_date", D), ("channel", S), ("total_bookings", L), ("unique_leads", L),
     ("unique_events", L), ("total_spend", DBL), ("cpb", DBL),
 )
-
-PARSE_ERROR_ENVELOPE = _struct(("raw_body", S), ("parse_error", BooleanType()))

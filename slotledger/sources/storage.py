@@ -15,11 +15,6 @@ from pyspark.sql.types import StructType
 from slotledger.sources import schemas
 
 
-def write_bronze_webhooks(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append envelope rows, partitioned by ingestion_date."""
-    df.write.format(fmt).mode("append").partitionBy("ingestion_date").save(path)
-
-
 def write_landing(rows: DataFrame, root: str, fmt: str = "parquet", batch_column: str | None = None) -> None:
     """Write landing rows under ``root/disposition=landed|dead/ingestion_date=.../``.
 
@@ -38,12 +33,14 @@ def write_landing(rows: DataFrame, root: str, fmt: str = "parquet", batch_column
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a stored table; a folder that was never written reads as no rows."""
+    """Read a table that may have had no rows to store; only a missing folder reads as empty."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.format(fmt).schema(schema).load(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -54,17 +54,6 @@ def test_spend_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<source_file_name:string,content:string,landed_at:timestamp>" in by_channel
 
 
-def test_spread_leaves_well_partitioned_inputs_alone(spark):
-    from slotledger.sources.inputs import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
-    assert spread(narrow, "id").rdd.getNumPartitions() <= cores
-
-
 def test_bookings_do_not_read_unused_bronze_columns(spark, data_root):
     plan = _plan(views.booking_count(spark, f"{data_root}/sf0.001"))
     landed_scans = [line for line in plan.splitlines() if "landed_webhooks.parquet" in line]

@@ -28,20 +28,13 @@ _body_value = st.one_of(
     _object_or_not,
     st.fixed_dictionaries({}, optional={"event": st.one_of(st.none(), st.text(max_size=6)), "payload": _payload}),
 )
-def _outside_documented_differences(text: str) -> bool:
-    """False for text where Spark's JSON reader knowingly differs from Python's:
-    a value followed by other text, and the NaN and Infinity literals."""
-    if "NaN" in text or "Infinity" in text:
-        return False
-    stripped = text.strip()
-    try:
-        _, end = json.JSONDecoder().raw_decode(stripped)
-    except ValueError:
-        return True
-    return end == len(stripped)
+def _without_number_names(text: str) -> bool:
+    """False for texts with NaN or Infinity, which Python reads as numbers and Spark rejects."""
+    return "NaN" not in text and "Infinity" not in text
 
 
-_body = st.one_of(st.none(), _body_value.map(json.dumps), st.text(max_size=8).filter(_outside_documented_differences))
+_trailing = st.tuples(_body_value.map(json.dumps), st.sampled_from([" x", ",1", "]", "}", " {}", "] , ["])).map("".join)
+_body = st.one_of(st.none(), _body_value.map(json.dumps), st.text(max_size=8).filter(_without_number_names), _trailing)
 
 
 def _expected(body):
