@@ -1,6 +1,7 @@
 """Exact money arithmetic: decimals inside, doubles at the table boundary.
 
-Amounts are parsed from text into ``decimal(28,9)``; sums widen to ``decimal(38,9)``.
+Amounts are read from text as doubles and summed as ``decimal(38,9)``. An amount too large
+for a sum raises an error there and is never left out.
 Rounding is half-up (away from zero on a tie) to cents, as Spark's decimal ``round``
 does, and only the rounded value is turned into a DOUBLE.
 """
@@ -23,9 +24,10 @@ _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_amount(text: Column | str) -> Column:
-    """Decimal value of an amount written as plain decimal text, else NULL."""
+    """Finite DOUBLE of an amount written as plain decimal text, else NULL."""
     s = F.col(text) if isinstance(text, str) else text
-    return F.when(s.rlike(_DECIMAL_TEXT), s.try_cast(AMOUNT))
+    value = s.try_cast("double")
+    return F.when(s.rlike(_DECIMAL_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def as_amount(x: Column | str) -> Column:

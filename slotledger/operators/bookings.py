@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotledger.functions.evaluation import project_once
@@ -104,17 +104,13 @@ def add_calendar_fields(bookings: DataFrame) -> DataFrame:
 
 
 def keep_first(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str]) -> DataFrame:
-    """One row per key: the smallest by ``order``, then by every other column.
+    """One row per key: the first by ``order``; rows that are equal there are copies.
 
-    Written as a grouped ``min`` of a struct rather than a window, so rows of one key
-    are combined on the map side before the shuffle and a very hot key never has to
-    sit in a single task.
+    Only the first row number is kept, so Spark drops the others of each task before the
+    shuffle and a very hot key stays small. Columns that nothing reads later are pruned.
     """
-    cols = df.columns
-    ordered = list(order) + [c for c in cols if c not in order]
-    return (df.groupBy(*keys)
-              .agg(F.min(F.struct(*ordered)).alias("_first"))
-              .select(*[F.col("_first").getField(c).alias(c) for c in cols]))
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
 
 def dedupe_bookings(bookings: DataFrame, keys: Sequence[str] = ("event_id",)) -> DataFrame:
@@ -125,7 +121,7 @@ def dedupe_bookings(bookings: DataFrame, keys: Sequence[str] = ("event_id",)) ->
 def dedupe_by_invitee(bookings: DataFrame) -> DataFrame:
     """One row per non-NULL invitee_uri; rows without an invitee URI stay one per event id."""
     key = F.struct(F.col("invitee_uri"), F.when(F.col("invitee_uri").isNull(), F.col("event_id")))
-    return keep_first(bookings, [key.alias("_invitee_key")], ["ingestion_timestamp", "event_id"])
+    return keep_first(bookings, [key], ["ingestion_timestamp", "event_id"])
 
 
 def to_silver(bookings: DataFrame) -> DataFrame:

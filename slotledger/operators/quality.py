@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.money import cents
+from slotledger.functions.money import as_amount, cents
 from slotledger.operators.bookings import CREATED_EVENT
 
 
@@ -26,7 +26,7 @@ def duplicate_bookings(bronze: DataFrame) -> DataFrame:
 
 def missing_spend_count(normalized: DataFrame) -> DataFrame:
     """Normalized spend records whose amount is missing or unreadable."""
-    return normalized.agg(F.count_if(F.col("spend_amount").isNull()).cast("bigint").alias("missing_spend_count"))
+    return normalized.agg(F.count_if(F.col("spend").isNull()).cast("bigint").alias("missing_spend_count"))
 
 
 def spend_without_bookings(cpb: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def spend_restatements(normalized: DataFrame) -> DataFrame:
     """
     versions = normalized.groupBy("source_file_name", "ingestion_date").agg(
         F.count(F.lit(1)).alias("records"),
-        cents(F.sum("spend_amount")).alias("total_spend"),
+        cents(F.sum(as_amount("spend"))).alias("total_spend"),
     )
     restated = (versions.groupBy("source_file_name")
                         .agg(F.count(F.lit(1)).alias("_versions"), F.max("ingestion_date").alias("_current"))

@@ -15,15 +15,13 @@ def normalize_spend(bronze: DataFrame) -> DataFrame:
 
     spend_date reads ``YYYY-MM-DD`` only. channel is lower-cased with leading and
     trailing spaces (U+0020) removed; tabs and no-break spaces stay, so a channel
-    name never silently merges with another. The amount is kept as an exact decimal
-    in ``spend_amount``; text that is not a plain decimal number is NULL.
+    name never silently merges with another. Text that is not a plain decimal number
+    gives a NULL amount.
     """
-    amount = parse_amount(F.col("spend"))
     return bronze.select(
         F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("spend_date"),
         F.lower(F.btrim(F.col("channel"), F.lit(" "))).alias("channel"),
-        amount.alias("spend_amount"),
-        amount.cast("double").alias("spend"),
+        parse_amount(F.col("spend")).alias("spend"),
         "source_file_name", "source_system", "ingestion_date",
     )
 
@@ -31,7 +29,7 @@ def normalize_spend(bronze: DataFrame) -> DataFrame:
 def drop_incomplete_spend(spend: DataFrame) -> DataFrame:
     """Require a date, a channel and an amount; zero, negative and empty-channel rows stay."""
     return spend.filter(F.col("spend_date").isNotNull() & F.col("channel").isNotNull()
-                        & F.col("spend_amount").isNotNull())
+                        & F.col("spend").isNotNull())
 
 
 def dedupe_spend(spend: DataFrame) -> DataFrame:
@@ -41,8 +39,8 @@ def dedupe_spend(spend: DataFrame) -> DataFrame:
     """
     keys = ["spend_date", "channel", "source_file_name"]
     return (spend.groupBy(*keys)
-                 .agg(F.max(F.struct("ingestion_date", "spend_amount", "source_system")).alias("_w"))
-                 .select(*keys, F.col("_w.spend_amount").cast("double").alias("spend"),
+                 .agg(F.max(F.struct("ingestion_date", "spend", "source_system")).alias("_w"))
+                 .select(*keys, F.col("_w.spend").alias("spend"),
                          F.col("_w.source_system").alias("source_system"),
                          F.col("_w.ingestion_date").alias("ingestion_date"))
                  .select(*SILVER_COLUMNS))

@@ -58,3 +58,10 @@ def test_bookings_do_not_read_unused_bronze_columns(spark, data_root):
     plan = _plan(views.booking_count(spark, f"{data_root}/sf0.001"))
     landed_scans = [line for line in plan.splitlines() if "landed_webhooks.parquet" in line]
     assert landed_scans and all("source_system" not in line for line in landed_scans)
+
+
+def test_deduplication_shuffles_only_needed_columns(spark, data_root):
+    plan = _plan(views.daily_calls_by_source(spark, f"{data_root}/sf0.001"))
+    assert "WindowGroupLimit" in plan
+    shuffled = next(line for line in plan.splitlines() if "event_id" in line and "Project [" in line)
+    assert not any(x in shuffled for x in ("utm_", "host", "employee"))

@@ -145,3 +145,11 @@ def test_asof_delivery_matches_brute_force(spark):
     for fid, name, at in fetches:
         cands = [(landed, did) for did, n, _, landed in deliveries if n == name and landed <= at]
         assert got[fid] == (max(cands)[1] if cands else None), fid
+
+
+def test_very_large_and_very_small_amounts_stay(spark):
+    from slotledger.functions.money import parse_amount
+
+    texts = ["1e20", "1e-10", "1e999", "12.5", "$1"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_amount("t")).collect()] == [1e20, 1e-10, None, 12.5, None]
