@@ -2,7 +2,8 @@
 
 ``try_parse_json`` is Spark's JSON reader for semi-structured data. By itself it accepts
 trailing text after the first value, so texts are first tested to hold one value only. It
-rejects duplicate object keys and ``NaN`` literals.
+rejects duplicate object keys, ``NaN`` literals and texts above 128 MiB; whole files are
+therefore read with ``is_one_value`` and tagged scalars instead.
 """
 
 from __future__ import annotations
@@ -15,13 +16,47 @@ from pyspark.sql import functions as F
 _ANY_OBJECT = "struct<__object_probe__:string>"
 
 
+# A double-quoted string, escapes included; the possessive parts keep long texts off the stack.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER_AFTER_REST = rf'\G((?:[^"\d-]++|{_STRING})*+)(-?\d[\d.eE+-]*+)'
+
+
+def is_one_value(s: Column) -> Column:
+    """True when text ``s`` is exactly one JSON value, of any size; NULL for NULL text."""
+    # Text after the value breaks one of the two wrappings, or adds an element to the first.
+    wrapped = [F.concat(F.lit("["), s, F.lit("]")), F.concat(F.lit('[{"v":'), s, F.lit("}]"))]
+    alone = [F.coalesce(F.json_array_length(w) == 1, F.lit(False)) for w in wrapped]
+    # Spark also reads single-quoted strings, which are not JSON.
+    double_quoted = ~s.contains("'") | ~F.regexp_replace(s, F.lit(_STRING), F.lit("")).contains("'")
+    return alone[0] & alone[1] & double_quoted
+
+
 def parse(text: Column | str) -> Column:
     """VARIANT of ``text``; SQL NULL when ``text`` is NULL or not valid JSON."""
     s = F.col(text) if isinstance(text, str) else text
-    # Text after the value breaks one of the two wrappings, or adds an element to the first.
-    alone = ((F.json_array_length(F.concat(F.lit("["), s, F.lit("]"))) == 1)
-             & (F.json_array_length(F.concat(F.lit('[{"v":'), s, F.lit("}]"))) == 1))
-    return F.when(alone, F.try_parse_json(s))
+    return F.when(is_one_value(s), F.try_parse_json(s))
+
+
+def tag_scalars(s: Column) -> Column:
+    """JSON text ``s`` with every string written as ``"S..."`` and every number as ``"N..."``.
+
+    Spark's JSON reader re-spells numbers and cannot tell the text ``"1"`` from the number.
+    In the tagged text both survive reading; ``untagged`` and ``scalar_text`` undo it.
+    """
+    strings = F.regexp_replace(s, F.lit(rf'"((?:[^"\\]++|\\.)*+)"'), F.lit('"S$1"'))
+    return F.regexp_replace(strings, F.lit(_NUMBER_AFTER_REST), F.lit('$1"N$2"'))
+
+
+def untagged(s: Column) -> Column:
+    """The JSON text that ``tag_scalars`` tagged, after any reading and writing of it."""
+    # Quotes inside a string follow a backslash, so only opening quotes match.
+    numbers = F.regexp_replace(s, F.lit(r'(?<!\\)"N([\d.eE+-]+)"'), F.lit("$1"))
+    return F.regexp_replace(numbers, F.lit(r'(?<!\\)"S'), F.lit('"'))
+
+
+def scalar_text(s: Column) -> Column:
+    """A tagged value as text: a string unquoted, a number as written, anything else as JSON."""
+    return F.when(s.startswith("S") | s.startswith("N"), F.substr(s, F.lit(2))).otherwise(untagged(s))
 
 
 def field(v: Column, path: str) -> Column:

@@ -110,17 +110,9 @@ def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "
 
 
 def ingest_spend_files(files: DataFrame, bronze_path: str, rejected_path: str, fmt: str = "parquet") -> None:
-    """Every accepted delivery's records to bronze spend; other deliveries to quarantine.
-
-    A delivery is one row (a whole file), so the parsed deliveries are kept for the
-    second write instead of being parsed again.
-    """
-    inspected = SF.inspect_deliveries(files).persist()
-    try:
-        storage.write_bronze_spend(SF.records_of(inspected), bronze_path, fmt)
-        SF.rejected_of(inspected).write.format(fmt).mode("append").save(rejected_path)
-    finally:
-        inspected.unpersist()
+    """Every accepted delivery's records to bronze spend; other deliveries to quarantine."""
+    storage.write_bronze_spend(SF.stored_records(files), bronze_path, fmt)
+    SF.rejected_spend_files(files).write.format(fmt).mode("append").save(rejected_path)
 
 
 def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, errors_path: str,
@@ -136,7 +128,8 @@ def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, e
 
 
 def read_bronze_spend(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return storage.read_table(spark, path, fmt, schemas.BRONZE_SPEND).select(*SF.BRONZE_COLUMNS)
+    """Stored spend records, without the marks that empty files leave."""
+    return SF.only_records(storage.read_table(spark, path, fmt, schemas.BRONZE_SPEND)).select(*SF.BRONZE_COLUMNS)
 
 
 # ---- silver and gold ---------------------------------------------------------------

@@ -153,3 +153,40 @@ def test_very_large_and_very_small_amounts_stay(spark):
     texts = ["1e20", "1e-10", "1e999", "12.5", "$1"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(parse_amount("t")).collect()] == [1e20, 1e-10, None, 12.5, None]
+
+
+def test_elements_keep_their_json_text(spark):
+    # Made-up elements of every JSON kind, with numbers that doubles cannot hold.
+    elements = ['{"spend": 1234567890123456.789, "n": [1, -2.50, "N1"], "q": "say \\"N1\\" \\\\"}', '"x"', "null",
+                "0.00001", "true", '"{\\"spend\\": 3}"', '{"spend": 0.00001, "channel": "a\\"N1"}', '{"spend": {"a": 1.10}}']
+    rows = SF.ingest_spend_records(_files(spark, ["[" + ", ".join(elements) + "]"])).collect()
+    assert [json.loads(r.raw_record, parse_float=str) for r in rows] == [json.loads(e, parse_float=str) for e in elements]
+    assert [r.spend for r in rows] == ["1234567890123456.789", None, None, None, None, None, "0.00001", '{"a":1.10}']
+    assert rows[6].channel == 'a"N1'
+
+
+def test_text_after_the_value_and_single_quotes_are_not_json(spark):
+    contents = ["[] tail", "[1] x", "['a']", "[NaN]", '["it\'s"]', '[{"a": 1, "a": 2}]']
+    reasons = {r.delivery_id: r.reason for r in SF.rejected_spend_files(_files(spark, contents)).collect()}
+    assert reasons == dict.fromkeys(range(4), "not_json")
+
+
+def test_a_file_above_128_mib_is_loaded(spark):
+    from pyspark.sql import functions as F
+
+    record = json.dumps({"date": "2026-05-24", "channel": "facebook_paid_ads", "spend": 12.5, "note": "x" * 100_000})
+    array = F.concat(F.lit("["), F.array_join(F.array_repeat(F.lit(record), F.col("n")), ","), F.lit("]"))
+    files = _files(spark, ["[]"]).withColumn("n", F.lit(1400) + F.col("delivery_id").cast("int"))
+    rows = SF.ingest_spend_records(files.withColumn("content", array).drop("n"))
+    assert [tuple(r) for r in rows.groupBy("spend").count().collect()] == [("12.5", 1400)]
+
+
+def test_an_empty_redelivery_replaces_the_stored_rows(spark):
+    import tempfile
+
+    from slotledger.plans.warehouse import ingest_spend_files, read_bronze_spend
+
+    root = tempfile.mkdtemp(prefix="slotledger-empty-")
+    for content in ('[{"spend": 1}]', "[]"):
+        ingest_spend_files(_files(spark, [content]), f"{root}/bronze", f"{root}/rejected")
+    assert read_bronze_spend(spark, f"{root}/bronze").count() == 0
