@@ -2,6 +2,10 @@
 
     python -m slotledger refresh  --inputs DIR --warehouse DIR
     python -m slotledger report   NAME --inputs DIR [--limit N]
+    python -m slotledger load-spend   --inputs DIR --warehouse DIR [--backfill]
+    python -m slotledger schedule     --inputs DIR --warehouse DIR
+    python -m slotledger refresh-json --webhooks DIR --spend DIR --channels FILE --warehouse DIR [--multi-line]
+    python -m slotledger dashboard    --warehouse DIR
     python -m slotledger stream-webhooks --source DIR --landing DIR --checkpoint DIR [--continuous]
     python -m slotledger stream-spend    --source DIR --bronze DIR --quarantine DIR --checkpoint DIR
 """
@@ -35,6 +39,43 @@ def _report(spark, args) -> None:
     fn(spark, args.inputs).show(args.limit, truncate=False)
 
 
+def _load_spend(spark, args) -> None:
+    from slotledger.plans import warehouse as W
+    from slotledger.sources.inputs import Inputs
+
+    inputs, wh = Inputs(spark, args.inputs), W.Warehouse(args.warehouse)
+    W.ingest_daily_spend(inputs.spend_indexes, inputs.spend_files, wh.bronze_spend, wh.spend_fetch_errors)
+    if args.backfill:
+        outcome = wh.path("bronze/spend_backfill")
+        W.backfill_missed_spend(inputs.spend_indexes, inputs.spend_files, wh.bronze_spend, outcome)
+        W.read_backfill(spark, outcome).where("delivery_id IS NULL").show(truncate=False)
+    print(f"spend records stored: {W.read_bronze_spend(spark, wh.bronze_spend).count()}")
+
+
+def _schedule(spark, args) -> None:
+    from slotledger.plans.schedule import run_schedule
+    from slotledger.plans.warehouse import Warehouse
+    from slotledger.sources.inputs import Inputs
+
+    run_schedule(spark, Inputs(spark, args.inputs), Warehouse(args.warehouse)).show(truncate=False)
+
+
+def _refresh_json(spark, args) -> None:
+    from slotledger.plans.schedule import refresh_from_json
+    from slotledger.plans.warehouse import Warehouse
+    from slotledger.sources import schemas
+
+    channels = spark.read.schema(schemas.EVENT_TYPE_CHANNELS).parquet(args.channels)
+    refresh_from_json(spark, args.webhooks, args.spend, channels, Warehouse(args.warehouse),
+                      args.multi_line).show(truncate=False)
+
+
+def _dashboard(spark, args) -> None:
+    from slotledger.plans.warehouse import Warehouse, stored_dashboard
+
+    stored_dashboard(spark, Warehouse(args.warehouse)).show(args.limit, truncate=False)
+
+
 def _stream_webhooks(spark, args) -> None:
     from slotledger.streaming.webhooks import stream_webhooks
 
@@ -66,6 +107,28 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--limit", type=int, default=50)
     p.set_defaults(run=_report)
 
+    p = sub.add_parser("load-spend", help="load the spend files that the indexes list")
+    p.add_argument("--inputs", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--backfill", action="store_true", help="also load listed files that earlier runs missed")
+    p.set_defaults(run=_load_spend)
+
+    p = sub.add_parser("schedule", help="load spend, land webhooks and rebuild all tables over JSON bronze")
+    p.add_argument("--inputs", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.set_defaults(run=_schedule)
+
+    p = sub.add_parser("refresh-json", help="rebuild silver and gold from existing JSON bronze")
+    for opt in ("--webhooks", "--spend", "--channels", "--warehouse"):
+        p.add_argument(opt, required=True)
+    p.add_argument("--multi-line", action="store_true", help="files hold pretty-printed objects or arrays")
+    p.set_defaults(run=_refresh_json)
+
+    p = sub.add_parser("dashboard", help="show every dashboard report of the stored gold tables")
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--limit", type=int, default=1000)
+    p.set_defaults(run=_dashboard)
+
     p = sub.add_parser("stream-webhooks", help="land delivery files as they arrive")
     for opt in ("--source", "--landing", "--checkpoint"):
         p.add_argument(opt, required=True)

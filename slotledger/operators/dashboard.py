@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -238,6 +239,46 @@ def employee_load_kpis(summary: DataFrame) -> DataFrame:
     )
 
 
+DASHBOARD_COLUMNS = {
+    "section": "string", "day": "date", "weekday": "int", "hour": "int", "channel": "string",
+    "employee_name": "string", "employee_email": "string", "bookings": "bigint", "leads": "bigint",
+    "spend": "double", "cpb": "double",
+}
+_DASHBOARD_NAMES = {
+    "booking_date": "day", "meeting_date": "day", "meeting_day_of_week": "weekday", "meeting_hour": "hour",
+    "top_channel": "channel", "total_bookings": "bookings", "total_meetings": "bookings", "unique_leads": "leads",
+    "total_spend": "spend", "avg_cpb": "cpb",
+}
+
+
+def whole_dashboard(daily: DataFrame, slots: DataFrame, load: DataFrame, cpb: DataFrame) -> DataFrame:
+    """Every dashboard report as it opens, in one table: all report days and all channels.
+
+    Each report is a ``section``; columns that it lacks are NULL. Rows without a date drop out,
+    except host load, which has none.
+    """
+    opened = cpb.where("report_date IS NOT NULL AND channel IS NOT NULL")
+    shown_slots = default_view_slots(slots, cpb).where("meeting_date IS NOT NULL")
+    shown_days = default_view_slots(daily.withColumnRenamed("booking_date", "meeting_date"), cpb)
+    sections = {
+        "headline": dashboard_kpis(opened),
+        "leaderboard": channel_leaderboard(opened),
+        "booking_trend": daily_booking_trend(shown_days.withColumnRenamed("meeting_date", "booking_date")
+                                                       .where("booking_date IS NOT NULL")),
+        "meeting_trend": meeting_trend(shown_slots),
+        "hours": hourly_by_channel(shown_slots),
+        "heatmap": weekday_hour_heatmap(shown_slots),
+        "hosts": employee_summary(load.join(available_channels(cpb), "channel", "left_semi")),
+    }
+
+    def as_section(name: str, report: DataFrame) -> DataFrame:
+        named = report.withColumnsRenamed(_DASHBOARD_NAMES).withColumn("section", F.lit(name))
+        return named.select(*[(F.col(c) if c in named.columns else F.lit(None)).cast(t).alias(c)
+                              for c, t in DASHBOARD_COLUMNS.items()])
+
+    return reduce(DataFrame.unionByName, [as_section(*item) for item in sections.items()])
+
+
 def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -> DataFrame:
     """A handful of rows for a quick look; an order key makes the choice repeatable."""
     if order_by:

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.money import as_amount, cents
+from slotledger.functions.money import as_amount, cents, parse_amount
+from slotledger.operators import spend_files as SF
 from slotledger.operators.bookings import CREATED_EVENT
 
 
@@ -77,25 +78,24 @@ def unmapped_event_types(bookings: DataFrame, mapping: DataFrame) -> DataFrame:
                    .orderBy(F.desc("unattributed_bookings"), "event_type_uri"))
 
 
-def spend_restatements(normalized: DataFrame) -> DataFrame:
-    """Spend files delivered under one name on more than one ingestion day.
+def spend_restatements(files: DataFrame, silver: DataFrame) -> DataFrame:
+    """Spend files delivered under one name more than once, one row per delivery.
 
-    One row per (file, ingestion day) version of such a file: its record count, its
-    total of readable amounts (half-up cents) and whether it is the current version
-    (the latest day, which silver spend keeps). Two small aggregates are joined;
-    no window holds a file's versions.
+    Gives the delivery's record count, its total of readable amounts (half-up cents) and
+    ``kept_records``: how many (date, channel) amounts of silver spend come from its day. A
+    record that the newer version dropped is still kept from the older one. Deliveries of one
+    day share that day's count.
     """
-    versions = normalized.groupBy("source_file_name", "ingestion_date").agg(
+    records = SF.ingest_spend_records(files).groupBy("source_file_name", "ingestion_timestamp", "ingestion_date").agg(
         F.count(F.lit(1)).alias("records"),
-        cents(F.sum(as_amount("spend"))).alias("total_spend"),
-    )
-    restated = (versions.groupBy("source_file_name")
-                        .agg(F.count(F.lit(1)).alias("_versions"), F.max("ingestion_date").alias("_current"))
-                        .filter(F.col("_versions") > 1))
-    return (versions.join(restated, "source_file_name")
-                    .select("source_file_name", "ingestion_date", "records", "total_spend",
-                            (F.col("ingestion_date") == F.col("_current")).alias("is_current"))
-                    .orderBy("source_file_name", "ingestion_date"))
+        cents(F.sum(as_amount(parse_amount("spend")))).alias("total_spend"))
+    restated = records.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    kept = silver.groupBy("source_file_name", "ingestion_date").agg(F.count(F.lit(1)).alias("kept_records"))
+    return (records.join(restated, "source_file_name", "left_semi")
+                   .join(kept, ["source_file_name", "ingestion_date"], "left")
+                   .select("source_file_name", F.col("ingestion_timestamp").alias("landed_at"), "records",
+                           "total_spend", F.coalesce("kept_records", F.lit(0)).alias("kept_records"))
+                   .orderBy("source_file_name", "landed_at"))
 
 
 def booking_landing_delay(silver: DataFrame, late_after_hours: int = 1) -> DataFrame:

@@ -229,7 +229,76 @@ _CPB_COLUMNS = "report_date, channel, total_bookings, unique_leads, unique_event
 _APRIL = "DATE '2026-04-01' AND DATE '2026-04-30'"
 _PAID_SOCIAL = "('facebook_paid_ads', 'tiktok_paid_ads')"
 
+# Leads, cancellations and meetings, each starting from the shared chain.
+_LEADS = """
+    SELECT *, lower(trim(invitee_email, ' ')) AS lead FROM {source}
+    WHERE lower(trim(invitee_email, ' ')) <> '' AND booking_created_at IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY lead ORDER BY booking_created_at, event_id) = 1"""
+_CANCELED = "SELECT invitee_uri FROM bronze WHERE event_name = 'invitee.canceled' AND invitee_uri IS NOT NULL"
+
+
+def _spend_per(counts: str, columns: str, divisor: str, name: str) -> str:
+    """``counts`` (report_date, channel, ...) matched with daily spend; cost per ``divisor`` in half-up cents."""
+    units = "CAST(COALESCE(s.total_spend, 0) * 1000000000 AS HUGEINT)"
+    n = f"COALESCE({divisor}, 0)"
+    zeroed = ", ".join(f"COALESCE({c}, 0) AS {c}" for c in columns.split(", "))
+    return f"""
+        SELECT COALESCE(c.report_date, s.spend_date) AS report_date, COALESCE(c.channel, s.channel) AS channel,
+               {zeroed}, CAST(COALESCE(round(s.total_spend, 2), 0) AS DOUBLE) AS total_spend,
+               CASE WHEN {n} > 0 THEN sign({units}) * ((2 * abs({units}) + {n} * 10000000)
+                                                      // (2 * {n} * 10000000)) / 100.0 END AS {name}
+        FROM ({counts}) c FULL OUTER JOIN spend_totals s ON c.report_date = s.spend_date AND c.channel = s.channel"""
+
+
+_MEETINGS = f"""
+    SELECT * FROM (
+        SELECT * FROM silver
+        WHERE scheduled_event_uri IS NOT NULL
+          AND (invitee_uri IS NULL OR invitee_uri NOT IN ({_CANCELED}))
+        QUALIFY row_number() OVER (PARTITION BY scheduled_event_uri ORDER BY ingestion_timestamp, event_id) = 1)
+    WHERE employee_id IS NOT NULL AND meeting_end_time > meeting_start_time"""
+
 _SELECTS = {
+    "cost_per_new_lead": _spend_per(
+        f"SELECT booking_date AS report_date, channel, count(*) AS new_leads "
+        f"FROM ({_LEADS.format(source='silver')}) GROUP BY ALL", "new_leads", "new_leads", "cost_per_lead"),
+    "cost_per_kept_booking": _spend_per(
+        f"""SELECT booking_date AS report_date, channel, count(*) AS total_bookings,
+                   count(*) FILTER (gone) AS canceled_bookings, count(*) FILTER (NOT gone) AS kept_bookings
+            FROM (SELECT *, invitee_uri IS NOT NULL AND invitee_uri IN ({_CANCELED}) AS gone FROM silver_by_invitee)
+            GROUP BY ALL""",
+        "total_bookings, canceled_bookings, kept_bookings", "kept_bookings", "cost_per_kept"),
+    "campaign_results": f"""
+        SELECT b.channel, b.utm_campaign, count(*) AS total_bookings,
+               count(*) FILTER (b.invitee_uri IS NOT NULL AND b.invitee_uri IN ({_CANCELED})) AS canceled_bookings,
+               count(n.event_id) AS new_leads
+        FROM silver_by_invitee b LEFT JOIN ({_LEADS.format(source='silver_by_invitee')}) n USING (event_id)
+        GROUP BY b.channel, b.utm_campaign""",
+    "host_calendar_clashes": f"""
+        SELECT employee_id, meeting_date, count(*) AS meetings, count(*) FILTER (sharing > 1) AS clashing_meetings,
+               max(at_start) AS max_parallel
+        FROM (SELECT m.employee_id, m.meeting_date, m.event_id, count(*) AS sharing,
+                     count(*) FILTER (o.meeting_start_time <= m.meeting_start_time) AS at_start
+              FROM ({_MEETINGS}) m JOIN ({_MEETINGS}) o
+                ON o.employee_id = m.employee_id AND o.meeting_start_time < m.meeting_end_time
+               AND m.meeting_start_time < o.meeting_end_time
+              GROUP BY ALL)
+        GROUP BY employee_id, meeting_date""",
+    "backfill_missed_spend": """
+        SELECT e ->> '$.date' AS date, e ->> '$.channel' AS channel, e ->> '$.spend' AS spend,
+               e::VARCHAR AS raw_record, source_file_name, 'public_s3_marketing_spend' AS source_system
+        FROM (SELECT source_file_name, unnest(json_extract(content, '$[*]')) AS e
+              FROM (SELECT * FROM stream_winners
+                    QUALIFY row_number() OVER (PARTITION BY source_file_name
+                                               ORDER BY landed_at DESC, delivery_id DESC) = 1)
+              WHERE source_file_name IN (
+                        SELECT x ->> '$' FROM (
+                            SELECT unnest(CASE json_type(jc) WHEN 'OBJECT' THEN json_extract(jc, '$.files[*]')
+                                                             WHEN 'ARRAY' THEN json_extract(jc, '$[*]') END) AS x
+                            FROM idx)
+                        WHERE json_type(x) = 'VARCHAR')
+                AND starts_with(source_file_name, 'spend_data_') AND ends_with(source_file_name, '.json')
+                AND source_file_name NOT IN (SELECT latest_file FROM daily_winners))""",
     "dead_letter_messages": "SELECT message_id, body, received_at FROM msg_class WHERE dead",
     "land_webhook_messages": "SELECT * FROM new_bronze",
     "stream_webhook_landing": "SELECT * FROM new_bronze",

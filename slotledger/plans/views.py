@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from slotledger.operators import dashboard as D
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
+from slotledger.operators import outcomes as O
 from slotledger.operators import quality as Q
 from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.plans import warehouse as W
 from slotledger.plans.report_sql import REPORT_SQL
+from slotledger.plans.schedule import run_schedule
 from slotledger.sources import storage
 from slotledger.sources.catalog import query_tables
 from slotledger.sources.inputs import Inputs
@@ -114,6 +116,18 @@ def ingest_daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.read_bronze_spend(spark, wh.bronze_spend)
 
 
+def backfill_missed_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed spend files that the daily load never loaded, added to bronze; returns their records."""
+    inputs = Inputs(spark, base_dir)
+    wh = W.Warehouse(fresh_run_dir(spark, "spend-backfill"))
+    W.ingest_daily_spend(inputs.spend_indexes, inputs.spend_files, wh.bronze_spend, wh.spend_fetch_errors)
+    outcome = wh.path("bronze/spend_backfill")
+    W.backfill_missed_spend(inputs.spend_indexes, inputs.spend_files, wh.bronze_spend, outcome)
+    added = W.read_backfill(spark, outcome).where("delivery_id IS NOT NULL")
+    return (W.read_bronze_spend(spark, wh.bronze_spend).join(added, "source_file_name", "left_semi")
+             .select("date", "channel", "spend", "raw_record", "source_file_name", "source_system"))
+
+
 # ---- silver ---------------------------------------------------------------------------
 
 def silver_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -170,6 +184,30 @@ def cpb_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return Tables(spark, base_dir).gold.cpb
 
 
+def cost_per_new_lead(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New leads per day and channel, each person counted once, and what each one cost."""
+    t = Tables(spark, base_dir)
+    return O.cost_per_new_lead(t.silver, t.gold.spend_totals)
+
+
+def cost_per_kept_booking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per day and channel, those canceled later, and the cost of each one kept."""
+    t = Tables(spark, base_dir)
+    return O.cost_per_kept_booking(silver_bookings_by_invitee(spark, base_dir), t.bronze, t.gold.spend_totals)
+
+
+def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings, cancellations and new leads of each channel's campaigns."""
+    t = Tables(spark, base_dir)
+    return O.campaign_results(silver_bookings_by_invitee(spark, base_dir), t.silver, t.bronze)
+
+
+def host_calendar_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Meetings per host and day, those that overlap another, and the most at one time."""
+    t = Tables(spark, base_dir)
+    return O.host_calendar_clashes(O.meetings_of(t.silver, t.bronze))
+
+
 # ---- stored tables, catalog and exports --------------------------------------------------
 
 def _refreshed(spark: SparkSession, base_dir: str) -> tuple[W.Warehouse, DataFrame]:
@@ -196,6 +234,21 @@ def refresh_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.refresh_gold(spark, wh)
 
 
+def dashboard_from_stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the gold tables, then compute every dashboard report from them alone."""
+    t = Tables(spark, base_dir)
+    wh = W.Warehouse(fresh_run_dir(spark, "warehouse"))
+    W.build_silver_bookings(t.bronze, t.inputs.event_type_channels, wh)
+    W.build_silver_spend(t.bronze_spend, wh)
+    W.refresh_gold(spark, wh)
+    return W.stored_dashboard(spark, wh)
+
+
+def scheduled_run_on_json_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily schedule over JSON bronze; returns the stored cost per booking."""
+    return run_schedule(spark, Inputs(spark, base_dir), W.Warehouse(fresh_run_dir(spark, "schedule")))
+
+
 def register_report_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the stored tables and register them in the report database."""
     wh, _ = _refreshed(spark, base_dir)
@@ -435,8 +488,9 @@ def spend_fetch_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def spend_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Spend files re-delivered under the same name on later days, one row per version."""
-    return Q.spend_restatements(M.normalized_spend(Tables(spark, base_dir).bronze_spend))
+    """Spend files delivered again under the same name, one row per delivery, with what silver keeps."""
+    t = Tables(spark, base_dir)
+    return Q.spend_restatements(t.inputs.spend_files, t.silver_spend)
 
 
 def booking_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -476,3 +530,15 @@ def stream_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:
                              f"{run}/_checkpoint")
     q.awaitTermination()
     return S.read_bronze(spark, f"{run}/bronze")
+
+
+def stream_daily_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep daily bookings per channel current from the delivery stream; returns the stored table."""
+    from slotledger.streaming import daily_calls as S
+
+    run = fresh_run_dir(spark, "daily-calls-stream")
+    q = S.stream_daily_calls(spark, _stream_source(base_dir, "webhook_messages"),
+                             Inputs(spark, base_dir).event_type_channels, f"{run}/bookings", f"{run}/daily",
+                             f"{run}/_checkpoint")
+    q.awaitTermination()
+    return S.read_daily_calls(spark, f"{run}/daily")

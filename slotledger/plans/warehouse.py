@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from slotledger.operators import dashboard as D
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
 from slotledger.operators import spend_files as SF
@@ -120,11 +121,31 @@ def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, e
     """From each index fetch, load the latest listed file into bronze spend.
 
     A later fetch of the same file on the same day replaces the earlier rows; other
-    days add copies. Fetches that load nothing are written as error records.
+    days add copies. Fetches that load nothing are written as error records by fetch day.
     """
     winners, problems = SF.pick_daily_deliveries(SF.latest_spend_file(indexes), files)
     storage.write_bronze_spend(SF.daily_spend_records(winners), bronze_path, fmt)
-    problems.write.format(fmt).mode("append").save(errors_path)
+    storage.replace_days(problems, "fetched_at", errors_path, fmt)
+
+
+def backfill_missed_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, outcome_path: str,
+                          fmt: str = "parquet") -> None:
+    """Add listed spend files that bronze spend does not hold yet, however late they landed.
+
+    ``outcome_path`` is replaced by the files this run looked for (source_file_name,
+    delivery_id); those without a delivery are still missing. A second run finds nothing to add.
+    """
+    spark = files.sparkSession
+    loaded = storage.read_table(spark, bronze_path, fmt, schemas.BRONZE_SPEND).select("source_file_name").distinct()
+    storage.overwrite_table(SF.missed_spend_files(indexes, files, loaded), outcome_path, fmt)
+    found = read_backfill(spark, outcome_path, fmt).where("delivery_id IS NOT NULL")
+    deliveries = files.join(found.select("delivery_id"), "delivery_id", "left_semi")
+    storage.write_bronze_spend(SF.stored_records(deliveries), bronze_path, fmt)
+
+
+def read_backfill(spark: SparkSession, outcome_path: str, fmt: str = "parquet") -> DataFrame:
+    """The files that the last backfill looked for."""
+    return storage.read_table(spark, outcome_path, fmt, schemas.SPEND_BACKFILL)
 
 
 def read_bronze_spend(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -164,6 +185,11 @@ def refresh_gold(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _stored_counts(spark, wh, GOLD_TABLES)
 
 
+def stored_dashboard(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Every dashboard report from the four stored gold tables; a missing one is an error."""
+    return D.whole_dashboard(*[wh.read(spark, t) for t in GOLD_TABLES])
+
+
 def full_refresh(spark: SparkSession, bronze_webhook_paths: Sequence[str], bronze_spend_path: str,
                  mapping: DataFrame, wh: Warehouse) -> DataFrame:
     """Rebuild silver bookings, silver spend and the gold tables from all bronze, in order."""

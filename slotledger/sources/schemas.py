@@ -36,6 +36,7 @@ BRONZE_SPEND = _struct(
     ("date", S), ("channel", S), ("spend", S), ("raw_record", S), ("source_file_name", S),
     ("ingestion_timestamp", TS), ("ingestion_date", D), ("source_system", S),
 )
+SPEND_BACKFILL = _struct(("source_file_name", S), ("delivery_id", L))
 
 # The parts of a webhook body that silver reads. Absent fields parse as NULL.
 HOST = _struct(("user", S), ("user_email", S), ("user_name", S))

@@ -10,10 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotledger.functions import jsonshape as J
+from slotledger.functions.timeparse import utc_date
 from slotledger.sources import schemas
 
+# Spark writes JSON times to the millisecond unless told otherwise; Parquet ignores the option.
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def write_landing(rows: DataFrame, root: str, fmt: str = "parquet", batch_column: str | None = None) -> None:
     """Write landing rows under ``root/disposition=landed|dead/ingestion_date=.../``.
@@ -52,12 +58,21 @@ def write_bronze_spend(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     The records of one delivery come from one input row, so they already sit in
     one task and each partition is written as one file without a shuffle.
     """
-    (df.write.format(fmt).mode("overwrite")
+    (df.write.format(fmt).mode("overwrite").options(**_WHOLE_TIMES)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy("ingestion_date", "source_file_name")
        .save(path))
 
 
+def replace_days(df: DataFrame, time_column: str, path: str, fmt: str = "parquet") -> None:
+    """Store rows by the UTC date of ``time_column`` as ``ingestion_date``; days in ``df`` are replaced."""
+    (df.withColumn("ingestion_date", utc_date(time_column))
+       .write.format(fmt).mode("overwrite").options(**_WHOLE_TIMES)
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy("ingestion_date")
+       .save(path))
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a whole table."""
     df.write.format(fmt).mode("overwrite").save(path)
@@ -79,21 +94,36 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: Str
     return reader.load(path)
 
 
-def read_webhook_json(spark: SparkSession, path: str) -> DataFrame:
-    """Scan bronze envelopes kept as pretty-printed JSON files, one object per file.
+def write_webhook_json(envelopes: DataFrame, path: str) -> None:
+    """Store bronze envelopes by ingestion date, one JSON object per line.
 
-    ``raw_payload`` is declared as STRING, so the nested object is kept as JSON text.
-    ``ingestion_date`` comes from the ``ingestion_date=`` folder names.
+    ``raw_payload`` is nested as the JSON it holds, unchanged but for line breaks between its
+    values. Text that is not JSON is stored as a JSON string. Days in ``envelopes`` are replaced.
     """
-    return (spark.read.schema(schemas.BRONZE_WEBHOOKS)
-            .option("multiLine", True)
-            .option("recursiveFileLookup", False)
-            .json(path))
+    raw = F.col("raw_payload")
+    listed = F.to_json(F.array(raw))
+    as_string = F.substr(listed, F.lit(2), F.length(listed) - 2)
+    nested = F.when(J.is_one_value(raw), F.translate(raw, "\r\n", "  ")).otherwise(as_string)
+    plain = [f.name for f in schemas.BRONZE_WEBHOOKS.fields if f.name not in ("raw_payload", "ingestion_date")]
+    others = F.to_json(F.struct(*plain), {**_WHOLE_TIMES, "ignoreNullFields": "false"})
+    line = F.concat(F.lit('{"raw_payload":'), nested, F.lit(","), F.substr(others, F.lit(2)))
+    (envelopes.select(line.alias("value"), "ingestion_date")
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("ingestion_date").text(path))
+
+
+def read_webhook_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Scan bronze envelopes kept as JSON, with ``ingestion_date`` from the folder names.
+
+    ``raw_payload`` is declared as STRING, so the nested object is kept as JSON text. With
+    ``multi_line`` each file holds one pretty-printed object or array, else one object per line.
+    """
+    return spark.read.schema(schemas.BRONZE_WEBHOOKS).option("multiLine", multi_line).json(path)
 
 
-def read_spend_json(spark: SparkSession, path: str) -> DataFrame:
-    """Scan bronze spend kept as JSON array files, one row per array element."""
-    return spark.read.schema(schemas.BRONZE_SPEND).option("multiLine", True).json(path)
+def read_spend_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Scan bronze spend kept as JSON: an array per file with ``multi_line``, else one object per line."""
+    return spark.read.schema(schemas.BRONZE_SPEND).option("multiLine", multi_line).json(path)
 
 
 def write_receipt(spark: SparkSession, path: str, fmt: str = "parquet", partition: str | None = None) -> DataFrame:
@@ -101,8 +131,6 @@ def write_receipt(spark: SparkSession, path: str, fmt: str = "parquet", partitio
 
     Reads only file metadata columns, so the receipt costs one pass over row counts.
     """
-    from pyspark.sql import functions as F
-
     source = path if partition is None else f"{path.rstrip('/')}/{partition}"
     return (spark.read.format(fmt).load(source)
                  .groupBy(F.col("_metadata.file_path").alias("output_file"))

@@ -24,3 +24,18 @@ def test_report_and_refresh(data_root):
     out = _run("refresh", "--inputs", base, "--warehouse", tempfile.mkdtemp(prefix="slotledger-cli-"), "--register")
     for table in ("silver_booking_events_clean", "silver_marketing_spend_clean", "gold_cpb_by_channel"):
         assert table in out
+
+
+def test_schedule_refresh_from_its_json_and_dashboard(data_root):
+    base, wh = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="slotledger-cli-")
+    assert "report_date" in _run("schedule", "--inputs", base, "--warehouse", wh)
+    other = tempfile.mkdtemp(prefix="slotledger-cli-")
+    counts = _run("refresh-json", "--webhooks", f"{wh}/bronze/webhooks", "--spend", f"{wh}/bronze/spend",
+                  "--channels", f"{base}/event_type_channels.parquet", "--warehouse", other)
+    assert "gold_cpb_by_channel" in counts
+    assert _run("dashboard", "--warehouse", wh) == _run("dashboard", "--warehouse", other)
+
+
+def test_spend_load_with_backfill(data_root):
+    wh = tempfile.mkdtemp(prefix="slotledger-cli-")
+    assert "spend records stored" in _run("load-spend", "--inputs", f"{data_root}/sf0.001", "--warehouse", wh, "--backfill")
