@@ -476,16 +476,15 @@ _SELECTS = {
         SELECT d.fetch_id, l.account_id, d.fetched_at, d.latest_file, 'rejected_file'
         FROM fetch_delivery d JOIN latest_files l ON l.fetch_id = d.fetch_id
         WHERE json_type(CASE WHEN json_valid(d.content) THEN d.content END) IS DISTINCT FROM 'ARRAY'""",
-    "spend_restatements": """
-        SELECT v.source_file_name, v.ingestion_date, v.records, v.total_spend,
-               v.ingestion_date = r.current_day AS is_current
-        FROM (SELECT source_file_name, ingestion_date, count(*) AS records,
-                     CAST(round(sum(amount), 2) AS DOUBLE) AS total_spend
-              FROM norm_spend GROUP BY source_file_name, ingestion_date) v
-        JOIN (SELECT source_file_name, max(ingestion_date) AS current_day
-              FROM (SELECT DISTINCT source_file_name, ingestion_date FROM norm_spend)
-              GROUP BY source_file_name HAVING count(*) > 1) r
-          ON v.source_file_name = r.source_file_name""",
+    "spend_restatements": r"""
+        SELECT v.source_file_name, v.landed_at, v.records, v.total_spend,
+               (SELECT count(*) FROM silver_spend k
+                WHERE k.source_file_name = v.source_file_name AND k.ingestion_date = v.ingestion_date) AS kept_records
+        FROM (SELECT source_file_name, ingestion_timestamp AS landed_at, ingestion_date, count(*) AS records,
+                     CAST(round(sum(CASE WHEN regexp_full_match(spend, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                                         THEN TRY_CAST(spend AS DECIMAL(28, 9)) END), 2) AS DOUBLE) AS total_spend
+              FROM bronze_spend GROUP BY ALL) v
+        QUALIFY count(*) OVER (PARTITION BY v.source_file_name) > 1""",
     "booking_landing_delay": """
         SELECT booking_date, channel, count(*) AS bookings,
                count(*) FILTER (WHERE epoch_us(ingestion_timestamp) - epoch_us(booking_created_at) > 3600000000)

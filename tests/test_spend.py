@@ -190,3 +190,15 @@ def test_an_empty_redelivery_replaces_the_stored_rows(spark):
     for content in ('[{"spend": 1}]', "[]"):
         ingest_spend_files(_files(spark, [content]), f"{root}/bronze", f"{root}/rejected")
     assert read_bronze_spend(spark, f"{root}/bronze").count() == 0
+
+
+def test_a_record_dropped_from_the_newer_version_is_kept_from_the_older(spark):
+    from slotledger.operators.quality import spend_restatements
+
+    name = "spend_data_2026-05-24_a.json"
+    facebook, tiktok = ({"date": "2026-05-24", "channel": c, "spend": 2} for c in ("facebook_paid_ads", "tiktok_paid_ads"))
+    files = b.spend_files(spark, [(1, name, json.dumps([facebook, tiktok]), T),
+                                  (2, name, json.dumps([facebook]), b.ts("2026-05-26 06:00")),
+                                  (3, "spend_data_2026-05-24_b.json", json.dumps([tiktok]), T)])
+    rows = spend_restatements(files, M.silver_spend(M.bronze_spend(files))).collect()
+    assert [(r.records, r.total_spend, r.kept_records) for r in rows] == [(2, 4.0, 1), (1, 2.0, 1)]
