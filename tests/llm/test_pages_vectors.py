@@ -73,3 +73,13 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert right >= 0.98 * len(unit)
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _ in odd)
     assert near_duplicates(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).count() == 0
+
+
+def test_many_equal_vectors_are_one_group(spark):
+    draw = random.Random(3)
+    same, other = ([draw.gauss(0, 1) for _ in range(16)] for _ in range(2))
+    near = [x + 0.01 for x in same]
+    # Vectors with other ids among the copies, and a copy of twice the length.
+    rows = [(i, other if i % 40 == 7 else same) for i in range(2000)] + [(2000, near), (2001, [2 * x for x in same])]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
+    assert got == {i: (49, 7) if i % 40 == 7 and i < 2000 else (1951, 0) for i in range(2002)}
