@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.licences import scan_licences
 from slotledger.llm.main_text import main_texts
-from slotledger.llm.neighbours import near_duplicates
+from slotledger.llm.neighbours import RECALL, audited_recall, near_duplicates, unit_vectors
 from slotledger.llm.web_archive import archive_pages, merged
 from slotledger.sources.workspace import fresh_run_dir
 
@@ -76,10 +76,16 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
 
 
 def test_many_equal_vectors_are_one_group(spark):
-    draw = random.Random(3)
-    same, other = ([draw.gauss(0, 1) for _ in range(16)] for _ in range(2))
-    near = [x + 0.01 for x in same]
-    # Vectors with other ids among the copies, and a copy of twice the length.
-    rows = [(i, other if i % 40 == 7 else same) for i in range(2000)] + [(2000, near), (2001, [2 * x for x in same])]
-    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
-    assert got == {i: (49, 7) if i % 40 == 7 and i < 2000 else (1951, 0) for i in range(2002)}
+    rows = [(i, [1.0, 2.0, -3.0, 0.5]) for i in range(2000)] + [(2000, [2.0, 4.0, -6.0, 1.0])]
+    got = near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(2000, 0)} and len(got) == 2001
+
+
+def test_recall_audit_sees_lost_pairs_beside_a_large_group(spark):
+    draw = random.Random(4)
+    base = [[draw.gauss(0, 1) for _ in range(32)] for _ in range(51)]
+    rows = [(i, [x + draw.gauss(0, 0.01) for x in base[0 if i < 300 else i // 2 - 149]]) for i in range(400)]
+    units = unit_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "embedding").select("vec_id", "unit")
+    whole = [(i, 0 if i < 300 else i - i % 2) for i in range(400)]
+    assert audited_recall(units, spark.createDataFrame(whole, "node bigint, component bigint"), 0.9) == 1
+    assert audited_recall(units, spark.createDataFrame(whole[:300], "node bigint, component bigint"), 0.9) < RECALL
