@@ -1,8 +1,8 @@
 """Find the licence of every file: its own notice, or that of the nearest directory above.
 
-Lines that may be notices are compared with template notices by TF-IDF cosine, over the few
-words of each line. Licence files then cover their directory and all below it that has no
-licence file of its own.
+Lines and paragraphs that may be notices are compared with standard headers, licence titles and
+short notices by TF-IDF cosine. A header wrapped over several comment lines is one paragraph.
+Licence files then cover their directory and all below it that has no licence file of its own.
 """
 
 from __future__ import annotations
@@ -12,8 +12,38 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.staging import staged
 
-#: Usual notices, as (licence, notice).
+_GNU = ("This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation; either version {version} of the License, or (at your option) any later version.")
+_GNU_LICENCES = (
+    ("AGPL-3.0", "program", "Affero General Public License", "3", "19 November 2007"),
+    ("GPL-1.0", "program", "General Public License", "1", "February 1989"),
+    ("GPL-2.0", "program", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "program", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "library", "Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "library", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "library", "Lesser General Public License", "3", "29 June 2007"),
+)
+#: Standard headers, titles of licence texts and usual short notices, as (licence, notice).
 NOTICES = (
+    *((key, _GNU.format(what=what, name=name, version=version)) for key, what, name, version, _ in _GNU_LICENCES),
+    *((key, f"GNU {name} Version {version}, {date}") for key, _, name, version, date in _GNU_LICENCES),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+            "permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+                "use this file except in compliance with the License. You may obtain a copy of the License at "
+                "http://www.mozilla.org/MPL/"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -30,9 +60,11 @@ NOTICES = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
-#: Lines without any of these words are no notices.
+#: Lines and paragraphs without any of these words are no notices.
 CUE = r"(?i)licen[cs]e|redistribution|permission is hereby"
 LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+#: Lines without a letter or digit, such as empty comment lines, part paragraphs.
+BETWEEN = r"\n[^\p{L}\p{N}]*\n"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
@@ -52,12 +84,13 @@ def notice_weights(spark: SparkSession) -> DataFrame:
 
 
 def own_licences(files: DataFrame, threshold: float) -> DataFrame:
-    """(path, licence, score) of files with a line that is like a notice; the best line counts."""
+    """(path, licence, score) of files with a line or paragraph that is like a notice; the best one counts."""
     # The few lines in question are stored, so the texts are read once.
+    pieces = F.concat(F.split("text", r"\r?\n"), F.split("text", BETWEEN))
     lines = staged(files.where(F.col("text").rlike(CUE)).select(
-        "path", F.explode(F.array_distinct(F.filter(F.split("text", r"\r?\n"), lambda x: x.rlike(CUE)))).alias("line")),
-        "notice-lines")
-    terms = lines.select("path", "line", F.explode(_terms(F.col("line"))).alias("term"))
+        "path", F.explode(F.array_distinct(F.filter(pieces, lambda x: x.rlike(CUE)))).alias("body"))
+        .select("path", F.xxhash64("body").alias("line"), _terms(F.col("body")).alias("terms")), "notice-lines")
+    terms = lines.select("path", "line", F.explode("terms").alias("term"))
     # A word that no notice has weighs as much as the rarest one.
     unknown = F.lit(1 + F.log(F.lit(float(len(NOTICES) + 1))))
     known = F.broadcast(notice_weights(files.sparkSession))  # one row per word of NOTICES

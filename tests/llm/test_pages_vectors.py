@@ -89,3 +89,27 @@ def test_recall_audit_sees_lost_pairs_beside_a_large_group(spark):
     whole = [(i, 0 if i < 300 else i - i % 2) for i in range(400)]
     assert audited_recall(units, spark.createDataFrame(whole, "node bigint, component bigint"), 0.9) == 1
     assert audited_recall(units, spark.createDataFrame(whole[:300], "node bigint, component bigint"), 0.9) < RECALL
+
+
+def test_wrapped_headers_and_licence_titles_are_recognised(spark):
+    gnu = """/* Copyright (C) 2020 A. Person
+ *
+ * This %s is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU %sGeneral Public License as published by
+ * the Free Software Foundation; either version %s of the License, or
+ * (at your option) any later version.
+ */
+int x;"""
+    texts = {
+        "GPL-3.0": gnu % ("program", "", "3"), "GPL-2.0": gnu % ("program", "", "2"), "LGPL-2.1": gnu % ("library", "Lesser ", "2.1"),
+        "AGPL-3.0": gnu % ("program", "Affero ", "3"),
+        "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n// file, You can obtain one at http://mozilla.org/MPL/2.0/.\n\nint x;",
+        "BSD-3-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+                        "following conditions are\n# met:\n#\n# 1. Keep this.",
+        "Apache-2.0": "# Licensed under the Apache License, Version 2.0 (the\n# \"License\"); you may not use this file except in compliance\n"
+                      "# with the License.  You may obtain a copy of the License at\n#\n#   http://www.apache.org/licenses/LICENSE-2.0\n"}
+    rows = [(i, f"{k}/x.c", t) for i, (k, t) in enumerate(texts.items())]
+    rows.append((99, "GPL-3.0/COPYING", "              GNU GENERAL PUBLIC LICENSE\r\n                Version 3, 29 June 2007\r\n\r\n Copyright"))
+    for r in scan_licences(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect():
+        assert (r.licence, r.found_in) == (r.path.split("/")[0], r.path)
