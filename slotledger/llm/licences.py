@@ -62,7 +62,9 @@ NOTICES = (
 )
 #: Lines and paragraphs without any of these words are no notices.
 CUE = r"(?i)licen[cs]e|redistribution|permission is hereby"
-LICENCE_FILE = r"(?i)^(un)?licen[cs]e|^copying|^notice"
+#: Names of licence files; source code about licences is none.
+LICENCE_FILE = (r"(?i)^(?!.*\.(?:c|cc|cpp|cs|css|go|h|hpp|java|jsx?|json|kt|php|pl|py|rb|rs|scala|sh|sql|swift|tsx?|xml|ya?ml)$)"
+                r"(?:(?:un)?licen[cs]e|copying|notice)")
 #: Lines without a letter or digit, such as empty comment lines, part paragraphs.
 BETWEEN = r"\n[^\p{L}\p{N}]*\n"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
@@ -109,11 +111,12 @@ def scan_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:
     ``files`` needs file_id, path (parts joined by /) and text; other columns are ignored.
     Returns file_id, path, licence, score (of the notice) and found_in: the file itself, or
     the licence file of the nearest directory at or above it. Files without either, and those
-    without a path, have null there. Null and empty texts have no notice of their own.
+    without a path, have null there. A licence file that is like no known notice still decides:
+    what it covers has a null licence. Null and empty texts have no notice of their own.
     """
     own = own_licences(files.select("path", "text"), threshold)
     name, folder = F.regexp_extract("path", r"[^/]*$", 0), F.regexp_replace("path", r"/?[^/]*$", "")
-    stated = (own.where(name.rlike(LICENCE_FILE)).groupBy(folder.alias("above"))
+    stated = (files.where(name.rlike(LICENCE_FILE)).select("path").distinct().join(own, "path", "left").groupBy(folder.alias("above"))
               .agg(F.max(F.struct("score", "licence", "path")).alias("cover")))
     # Directories are resolved once each, so a directory of very many files is one row here.
     parts = F.split("folder", "/")

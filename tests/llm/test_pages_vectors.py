@@ -113,3 +113,11 @@ int x;"""
     rows.append((99, "GPL-3.0/COPYING", "              GNU GENERAL PUBLIC LICENSE\r\n                Version 3, 29 June 2007\r\n\r\n Copyright"))
     for r in scan_licences(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect():
         assert (r.licence, r.found_in) == (r.path.split("/")[0], r.path)
+
+
+def test_an_unknown_licence_file_ends_inheritance(spark):
+    rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/own/LICENSE", "All rights reserved."), (3, "r/own/a/x.c", "int x;"),
+            (4, "r/b/licences.py", "x = 1"), (5, "r/b/y.py", "y = 1"), (6, "r/none/COPYING", None)]
+    got = {r.file_id: (r.licence, r.found_in) for r in scan_licences(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect()}
+    mit, unknown = ("MIT", "r/LICENSE"), (None, "r/own/LICENSE")
+    assert got == {1: mit, 2: unknown, 3: unknown, 4: mit, 5: mit, 6: (None, "r/none/COPYING")}
