@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from slotledger.llm.staging import staged
 
 
-def _jumped(parents: DataFrame) -> DataFrame:
-    """Follow parents until every node names the root of its tree."""
+def followed(parents: DataFrame) -> DataFrame:
+    """Follow the parents of (node, parent) until every node names the root of its tree."""
     while True:
         up = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
         parents = staged(parents.join(up, "parent", "left")
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     found = None
     while True:
         both = links.union(links.select("b", "a"))
-        parents = _jumped(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        parents = followed(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
                           .select("node", F.least("node", "low").alias("parent")))
         if found is None:
             found = parents

@@ -1,6 +1,6 @@
 """Named corpus jobs over a folder of input tables: each takes (spark, base_dir).
 
-``base_dir`` holds ``documents``, ``pages``, ``embeddings`` and ``labels`` as Parquet.
+``base_dir`` holds ``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels`` as Parquet.
 Vocabulary files come from the folder that TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.llm import main_text, mixing, neighbours, packing, quality, shingle_join, tokencount, tokenfiles, web_archive
+from slotledger.llm import (
+    lexical_search,
+    line_dedup,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    shingle_join,
+    spelling,
+    tokencount,
+    tokenfiles,
+    web_archive,
+)
 from slotledger.sources.workspace import fresh_run_dir
 
 
@@ -73,3 +86,22 @@ def write_token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = fresh_run_dir(spark, "token-files")
     tokenfiles.write_token_files(_table(spark, base_dir, "documents"), _vocabulary("byte_bpe_50k.json"), folder)
     return tokenfiles.read_token_files(spark, folder)
+
+
+def group_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The words of the corpus, each with the more usual word it is a variant of.
+
+    The texts have few misspellings, so one word in 31 per document loses a letter first.
+    """
+    return spelling.group_spellings(_table(spark, base_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def drop_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how many lines it loses to other documents, and a digest of what stays."""
+    kept = line_dedup.drop_shared_lines(_table(spark, base_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
