@@ -1,9 +1,10 @@
 """JSON text parsed once into a VARIANT and inspected by shape.
 
 ``try_parse_json`` is Spark's JSON reader for semi-structured data. By itself it accepts
-trailing text after the first value, so texts are first tested to hold one value only. It
-rejects duplicate object keys, ``NaN`` literals and texts above 128 MiB; whole files are
-therefore read with ``is_one_value`` and tagged scalars instead.
+trailing text after the first value, so a text is parsed as an element of a longer array. It
+rejects repeated object keys, ``NaN`` literals and texts above 128 MiB. Whole files are
+therefore read with ``is_one_value`` and tagged scalars instead, and objects that repeat a key
+with ``members``.
 """
 
 from __future__ import annotations
@@ -32,9 +33,32 @@ def is_one_value(s: Column) -> Column:
 
 
 def parse(text: Column | str) -> Column:
-    """VARIANT of ``text``; SQL NULL when ``text`` is NULL or not valid JSON."""
+    """VARIANT of ``text``; SQL NULL when ``text`` is NULL, not valid JSON or repeats a key in an object."""
     s = F.col(text) if isinstance(text, str) else text
-    return F.when(is_one_value(s), F.try_parse_json(s))
+    # Only one whole value leaves its own hash as the second and last element.
+    mark = F.xxhash64(s)
+    pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def first_alone(v: Column) -> Column:
+        alone = (F.try_variant_get(v, "$[1]", "bigint") == mark) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    # As a list of one, the pair is parsed once and read three times.
+    return F.get(F.transform(F.array(pair), first_alone), 0)
+
+
+def members(s: Column) -> Column:
+    """Names and values of a JSON object as (key, value) texts; NULL for other values.
+
+    Unlike a VARIANT this holds objects that repeat a key. A value that is no text is JSON.
+    """
+    return F.when(F.ltrim(s).startswith("{"), F.map_entries(F.from_json(s, "map<string,string>")))
+
+
+def last_member(entries: Column, key: str) -> Column:
+    """The (key, value) of ``members`` that counts for ``key``, which is its last; NULL when absent."""
+    named = F.filter(entries, lambda e: e.getField("key") == key)
+    return F.get(named, F.size(named) - 1)
 
 
 def tag_scalars(s: Column) -> Column:

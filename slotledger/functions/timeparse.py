@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 # A trailing zone designator: Z, or a +hh, +hhmm or +hh:mm offset.
 _HAS_ZONE = r"(?i)(z|:\d{2}(\.\d+)?\s*[+-]\d{2}(:?\d{2})?)$"
+# Spark reads a time without a date as a time of today.
+_DATED = r"^\s*\d{4}"
 _DATE_ONLY = r"^\s*\d{4}(-\d{1,2}){0,2}\s*$"
 _DAY, _HOUR = 86_400_000_000, 3_600_000_000
 
 
 def parse_iso_utc(text: Column | str) -> Column:
-    """Instant of an ISO-8601 text; offsets applied, no offset means UTC, bad text NULL."""
+    """Instant of an ISO-8601 text; offsets applied, no offset means UTC; NULL for bad text or no date."""
     s = F.col(text) if isinstance(text, str) else text
     midnight = F.concat(F.trim(s), F.lit("T00:00:00Z"))
     with_zone = F.when(s.rlike(_HAS_ZONE), s).when(s.rlike(_DATE_ONLY), midnight).otherwise(F.concat(s, F.lit("Z")))
-    return F.try_to_timestamp(with_zone)
+    return F.when(s.rlike(_DATED), F.try_to_timestamp(with_zone))
 
 
 def _micros(ts: Column | str) -> Column:

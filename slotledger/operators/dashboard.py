@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.money import as_amount, cents, ratio_cents
+from slotledger.functions.money import cents, ratio_cents, total
 
 NO_CHANNEL = "N/A"
 
@@ -79,7 +79,7 @@ def bookings_by_channel(silver: DataFrame) -> DataFrame:
 
 def spend_by_channel(spend: DataFrame) -> DataFrame:
     """Rounded total spend per channel string, including days without bookings."""
-    return (spend.groupBy("channel").agg(cents(F.sum(as_amount("spend"))).alias("total_spend"))
+    return (spend.groupBy("channel").agg(cents(total("spend")).alias("total_spend"))
                  .orderBy(F.desc("total_spend"), "channel"))
 
 
@@ -95,7 +95,7 @@ def channel_booking_totals(daily: DataFrame) -> DataFrame:
 
 def channel_cpb(cpb: DataFrame) -> DataFrame:
     """Per channel over matched rows: bookings, rounded spend and cpb as a ratio of sums."""
-    spend = F.sum(as_amount("total_spend"))
+    spend = total("total_spend")
     return (matched_rows(cpb).groupBy("channel")
             .agg(F.sum("total_bookings").cast("bigint").alias("total_bookings"), spend.alias("_spend"))
             .select("channel", "total_bookings", cents(F.col("_spend")).alias("total_spend"),
@@ -143,7 +143,7 @@ def _per_channel(matched: DataFrame) -> DataFrame:
     return matched.groupBy("channel").agg(
         F.sum("total_bookings").cast("bigint").alias("total_bookings"),
         F.sum("unique_leads").cast("bigint").alias("unique_leads"),
-        F.sum(as_amount("total_spend")).alias("_spend"),
+        total("total_spend").alias("_spend"),
     )
 
 
@@ -153,7 +153,7 @@ def _headline(per_channel: DataFrame) -> DataFrame:
     agg = per_channel.agg(
         F.coalesce(F.sum("total_bookings"), F.lit(0)).cast("bigint").alias("total_bookings"),
         F.coalesce(F.sum("unique_leads"), F.lit(0)).cast("bigint").alias("unique_leads"),
-        F.round(F.coalesce(F.sum("_spend"), F.lit(0)), 2).alias("_spend"),
+        F.round(F.coalesce(F.try_sum("_spend"), F.lit(0)), 2).alias("_spend"),
         top.getField("channel").alias("_top"),
     )
     return agg.select(

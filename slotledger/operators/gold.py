@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.money import as_amount, cents, ratio_cents
+from slotledger.functions.money import as_amount, cents, ratio_cents, total
 
 
 def daily_calls_by_source(bookings: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def employee_performance(bookings: DataFrame) -> DataFrame:
 
 def daily_spend_amounts(spend: DataFrame) -> DataFrame:
     """Exact decimal ``total_spend`` per (spend_date, channel), over every file."""
-    return spend.groupBy("spend_date", "channel").agg(F.sum(as_amount("spend")).alias("total_spend"))
+    return spend.groupBy("spend_date", "channel").agg(total("spend").alias("total_spend"))
 
 
 def daily_spend(spend: DataFrame) -> DataFrame:
@@ -79,15 +79,16 @@ def cpb_by_channel(daily: DataFrame, spend_totals: DataFrame) -> DataFrame:
     d = daily.select(F.col("booking_date").alias("report_date"), "channel",
                      "total_bookings", "unique_leads", "unique_events")
     s = spend_totals.select(F.col("spend_date").alias("report_date"), "channel",
-                            as_amount("total_spend").alias("_spend"))
+                            as_amount("total_spend").alias("_spend"), F.lit(True).alias("_spent"))
     j = d.join(s, ["report_date", "channel"], "full_outer")
     bookings = F.coalesce(F.col("total_bookings"), F.lit(0).cast("bigint"))
+    spend = F.when(F.col("_spent"), F.col("_spend")).otherwise(as_amount(F.lit(0)))
     return j.select(
         "report_date", "channel",
         bookings.alias("total_bookings"),
         F.coalesce(F.col("unique_leads"), F.lit(0).cast("bigint")).alias("unique_leads"),
         F.coalesce(F.col("unique_events"), F.lit(0).cast("bigint")).alias("unique_events"),
-        F.coalesce(cents(F.col("_spend")), F.lit(0.0)).alias("total_spend"),
+        cents(spend).alias("total_spend"),
         F.when(bookings == 0, F.lit(None).cast("double"))
-         .otherwise(ratio_cents(F.coalesce(F.col("_spend"), F.lit(0)), bookings)).alias("cpb"),
+         .otherwise(ratio_cents(spend, bookings)).alias("cpb"),
     )

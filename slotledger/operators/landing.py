@@ -32,35 +32,57 @@ _V = "_body_json"
 DEAD_FLAG = "_dead_letter"
 
 
-def _is_dead(v: Column) -> Column:
-    return v.isNotNull() & (
-        ~J.is_object(v)
-        | J.present_but_not_object(v, "$.payload")
-        | J.present_but_not_object(v, "$.payload.scheduled_event")
-    )
+_MARKED, _MARKS = "_body_marks", ("dead", "event_name", "invitee_uri", "scheduled_event_uri")
+
+
+def _marks(dead: Column, event: Column, invitee: Column, meeting: Column) -> Column:
+    return F.struct(*[c.alias(n) for c, n in zip((dead, event, invitee, meeting), _MARKS, strict=True)])
+
+
+def _parsed_marks(v: Column) -> Column:
+    """What a parsed body says: whether it is a dead letter, its event name and its URIs."""
+    dead = (~J.is_object(v) | J.present_but_not_object(v, "$.payload")
+            | J.present_but_not_object(v, "$.payload.scheduled_event"))
+    return _marks(dead, _event_name(v), J.text_at(v, "$.payload.uri"), J.text_at(v, "$.payload.scheduled_event.uri"))
+
+
+def _repeated_key_marks(body: Column) -> Column:
+    """The same for a valid body in which an object repeats a key; the last value counts."""
+    value = lambda entry: entry.getField("value")
+    root = J.members(body)
+    payload = J.last_member(root, "payload")
+    inner = J.members(value(payload))
+    meeting, event = J.last_member(inner, "scheduled_event"), J.last_member(root, "event")
+    slot = J.members(value(meeting))
+    wrong = root.isNull() | (payload.isNotNull() & inner.isNull()) | (meeting.isNotNull() & slot.isNull())
+    return _marks(wrong, F.when(event.isNull(), F.lit(UNKNOWN_EVENT)).otherwise(value(event)),
+                  value(J.last_member(inner, "uri")), value(J.last_member(slot, "uri")))
 
 
 def classify_messages(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Each delivery with its dead-letter flag and its bronze envelope columns.
 
     The body is parsed once per row; the flag and every envelope column read that
-    one parsed value.
+    one parsed value. Only bodies that this parse rejects are looked at again.
     """
-    parsed = messages.select(*MESSAGE_COLUMNS, J.parse(F.col("body")).alias(_V))
-    flag = F.coalesce(_is_dead(F.col(_V)), F.lit(False)).alias(DEAD_FLAG)
-    return project_once(parsed, flag, *envelope_columns(source_system), keep=MESSAGE_COLUMNS)
+    parsed = project_once(messages, J.parse(F.col("body")).alias(_V), keep=MESSAGE_COLUMNS)
+    v, body = F.col(_V), F.col("body")
+    marks = F.when(v.isNotNull(), _parsed_marks(v)).when(J.is_one_value(body), _repeated_key_marks(body))
+    marked = project_once(parsed, marks.alias(_MARKED), keep=MESSAGE_COLUMNS)
+    flag = F.coalesce(F.col(_MARKED).getField("dead"), F.lit(False)).alias(DEAD_FLAG)
+    return project_once(marked, flag, *envelope_columns(source_system), keep=MESSAGE_COLUMNS)
 
 
 def raw_payload_text() -> Column:
     """raw_payload text: the body itself, ``{}`` for NULL, or the parse-error object."""
-    body, v = F.col("body"), F.col(_V)
+    body = F.col("body")
     marker = F.to_json(F.struct(body.alias("raw_body"), F.lit(True).alias("parse_error")))
-    return F.when(body.isNull(), F.lit("{}")).when(v.isNull(), marker).otherwise(body)
+    return F.when(body.isNull(), F.lit("{}")).when(F.col(_MARKED).isNull(), marker).otherwise(body)
 
 
 def _event_name(v: Column) -> Column:
     ev = J.field(v, "$.event")
-    return (F.when(v.isNull() | ev.isNull(), F.lit(UNKNOWN_EVENT))
+    return (F.when(ev.isNull(), F.lit(UNKNOWN_EVENT))
              .when(F.is_variant_null(ev), F.lit(None).cast("string"))
              .otherwise(J.text_at(v, "$.event")))
 
@@ -71,12 +93,12 @@ def envelope_columns(source_system: str = SOURCE_SYSTEM) -> list[Column]:
     event_id is the SHA-256 of the queue message id, so a redelivered message keeps
     its id and collapses in silver, while a re-sent webhook (new message id) does not.
     """
-    v = F.col(_V)
+    marks = F.col(_MARKED)
     return [
         F.sha2(F.col("message_id"), 256).alias("event_id"),
-        _event_name(v).alias("event_name"),
-        J.text_at(v, "$.payload.uri").alias("invitee_uri"),
-        J.text_at(v, "$.payload.scheduled_event.uri").alias("scheduled_event_uri"),
+        F.when(marks.isNull(), F.lit(UNKNOWN_EVENT)).otherwise(marks.getField("event_name")).alias("event_name"),
+        marks.getField("invitee_uri").alias("invitee_uri"),
+        marks.getField("scheduled_event_uri").alias("scheduled_event_uri"),
         raw_payload_text().alias("raw_payload"),
         F.col("received_at").alias("ingestion_timestamp"),
         utc_date("received_at").alias("ingestion_date"),

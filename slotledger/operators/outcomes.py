@@ -45,13 +45,13 @@ def _with_spend(counts: DataFrame, spend_totals: DataFrame) -> DataFrame:
     Both sides are aggregates by day and channel. A NULL date matches no spend.
     """
     spend = spend_totals.select(F.col("spend_date").alias("report_date"), "channel",
-                                as_amount("total_spend").alias("_spend"))
+                                as_amount("total_spend").alias("_spend"), F.lit(True).alias("_spent"))
     zeros = {c: 0 for c in counts.columns if c not in ("report_date", "channel")}
     return counts.join(spend, ["report_date", "channel"], "full_outer").fillna(zeros)
 
 
 def _spend_columns(count: str, cost_name: str) -> list[Column]:
-    spend = F.coalesce("_spend", as_amount(F.lit(0)))
+    spend = F.when(F.col("_spent"), F.col("_spend")).otherwise(as_amount(F.lit(0)))
     return [cents(spend).alias("total_spend"), ratio_cents(spend, F.col(count)).alias(cost_name)]
 
 

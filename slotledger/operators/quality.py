@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotledger.functions.money import as_amount, cents, parse_amount
+from slotledger.functions.money import cents, parse_amount, total
 from slotledger.operators import spend_files as SF
 from slotledger.operators.bookings import CREATED_EVENT
 
@@ -88,7 +88,7 @@ def spend_restatements(files: DataFrame, silver: DataFrame) -> DataFrame:
     """
     records = SF.ingest_spend_records(files).groupBy("source_file_name", "ingestion_timestamp", "ingestion_date").agg(
         F.count(F.lit(1)).alias("records"),
-        cents(F.sum(as_amount(parse_amount("spend")))).alias("total_spend"))
+        cents(total(parse_amount("spend"))).alias("total_spend"))
     restated = records.groupBy("source_file_name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     kept = silver.groupBy("source_file_name", "ingestion_date").agg(F.count(F.lit(1)).alias("kept_records"))
     return (records.join(restated, "source_file_name", "left_semi")

@@ -55,12 +55,13 @@ def write_bronze_spend(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
     Only the partitions present in ``df`` are replaced, so a rerun of the same file on
     the same day replaces its rows, while the same file on a later day adds a copy.
-    The records of one delivery come from one input row, so they already sit in
-    one task and each partition is written as one file without a shuffle.
+    Each partition is a small file of its own, and opening it costs more than its rows, so
+    the partitions are dealt over all cores, each to one task.
     """
-    (df.write.format(fmt).mode("overwrite").options(**_WHOLE_TIMES)
+    by = ["ingestion_date", "source_file_name"]
+    (df.repartition(df.sparkSession.sparkContext.defaultParallelism, *by).write.format(fmt).mode("overwrite").options(**_WHOLE_TIMES)
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy("ingestion_date", "source_file_name")
+       .partitionBy(*by)
        .save(path))
 
 

@@ -87,3 +87,18 @@ def test_selection_of_nothing_gives_zeros(gold):
 def test_selection_by_range_and_channel(gold):
     sel = D.Selection(D24, D24, ["facebook_paid_ads", "tiktok_paid_ads"])
     assert tuple(D.dashboard_kpis(gold.cpb, sel).first()) == (3, 1, 100.0, 33.33, "facebook_paid_ads")
+
+
+def test_very_large_amounts_leave_other_days_alone(spark):
+    from slotledger.operators import dashboard as D
+    from slotledger.operators import gold as G
+    from slotledger.sources import schemas
+
+    day = lambda n: dt.date(2026, 4, n)
+    spend = spark.createDataFrame([(day(1), "a", 1e15 + 0.5), (day(1), "a", 1e15), (day(2), "a", 1e300), (day(2), "a", 1.0),
+                                   (day(3), "a", 2.01)], "spend_date date, channel string, spend double")
+    daily = spark.createDataFrame([(day(n), "a", 2, 2, 2, None, None) for n in (1, 2, 3, 4)], schemas.DAILY_CALLS)
+    cpb = G.cpb_by_channel(daily, G.daily_spend_amounts(spend)).cache()
+    assert {r.report_date.day: (r.total_spend, r.cpb) for r in cpb.collect()} == {
+        1: (2e15 + 0.5, 1e15 + 0.25), 2: (None, None), 3: (2.01, 1.01), 4: (0.0, 0.0)}
+    assert D.channel_cpb(cpb).first().total_bookings == 8

@@ -81,3 +81,15 @@ def test_repeated_rows_stay_repeated(spark):
     msgs = b.messages(spark, [("m", "[1]", T), ("m", "[1]", T), ("n", "{}", T), ("n", "{}", T)])
     accepted, dead = L.split_dead_letters(msgs)
     assert dead.count() == 2 and accepted.count() == 2
+
+
+def test_objects_that_repeat_a_key_are_valid_and_the_last_value_counts(spark):
+    fine = ['{"event": "x", "event": "invitee.created", "payload": {"uri": "u1", "uri": "u2", "scheduled_event": {"uri": "m"}}}',
+            '{"payload": {"uri": "u", "scheduled_event": {"a": 1, "a": 2}}}', '{"a": 1, "a": {"payload": null}}',
+            '{"payload": null, "event": null, "payload": {}}']
+    wrong = ['{"payload": {}, "payload": null}', '{"a": 1, "a": 2, "payload": {"scheduled_event": [1]}}', '[{"a": 1, "a": 2}]']
+    env, dead = _land(spark, fine + wrong)
+    assert sorted(r.body for r in dead) == sorted(wrong)
+    assert [(env[_id(i)].event_name, env[_id(i)].invitee_uri, env[_id(i)].scheduled_event_uri) for i in range(4)] == [
+        ("invitee.created", "u2", "m"), ("unknown_event", "u", None), ("unknown_event", None, None), (None, None, None)]
+    assert env[_id(0)].raw_payload == fine[0]

@@ -114,3 +114,10 @@ def test_iso_times_give_utc_calendar_fields(spark, items):
         assert row[1] == want.date()
         assert row[2] == want.hour
         assert row[3] == want.isoweekday() % 7 + 1
+
+
+def test_times_need_a_date_and_amounts_end_with_the_text(spark):
+    times = spark.createDataFrame([("10:00:00",), ("T10:00:00Z",), (" 2026-04-01T10:00:00",)], "t string")
+    assert [r[0] is None for r in times.select(parse_iso_utc("t")).collect()] == [True, True, False]
+    amounts = spark.createDataFrame([("12\n",), ("12",), ("1e2",)], "a string")
+    assert [r[0] for r in amounts.select(parse_amount("a")).collect()] == [None, 12.0, 100.0]
