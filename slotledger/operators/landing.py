@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from slotledger.functions import jsonshape as J
 from slotledger.functions.evaluation import project_once
 from slotledger.functions.timeparse import utc_date
+from slotledger.operators.bookings import keep_first
 
 SOURCE_SYSTEM = "scheduler_webhook"
 UNKNOWN_EVENT = "unknown_event"
@@ -32,18 +33,18 @@ _V = "_body_json"
 DEAD_FLAG = "_dead_letter"
 
 
-_MARKED, _MARKS = "_body_marks", ("dead", "event_name", "invitee_uri", "scheduled_event_uri")
+_MARKED, _MARKS = "_body_marks", ("is_object", "dead", "event_name", "invitee_uri", "scheduled_event_uri")
 
 
-def _marks(dead: Column, event: Column, invitee: Column, meeting: Column) -> Column:
-    return F.struct(*[c.alias(n) for c, n in zip((dead, event, invitee, meeting), _MARKS, strict=True)])
+def _marks(*values: Column) -> Column:
+    return F.struct(*[c.alias(n) for c, n in zip(values, _MARKS, strict=True)])
 
 
 def _parsed_marks(v: Column) -> Column:
-    """What a parsed body says: whether it is a dead letter, its event name and its URIs."""
+    """What a parsed body says: whether it is an object and a dead letter, its event name and URIs."""
     dead = (~J.is_object(v) | J.present_but_not_object(v, "$.payload")
             | J.present_but_not_object(v, "$.payload.scheduled_event"))
-    return _marks(dead, _event_name(v), J.text_at(v, "$.payload.uri"), J.text_at(v, "$.payload.scheduled_event.uri"))
+    return _marks(J.is_object(v), dead, _event_name(v), J.text_at(v, "$.payload.uri"), J.text_at(v, "$.payload.scheduled_event.uri"))
 
 
 def _repeated_key_marks(body: Column) -> Column:
@@ -55,22 +56,26 @@ def _repeated_key_marks(body: Column) -> Column:
     meeting, event = J.last_member(inner, "scheduled_event"), J.last_member(root, "event")
     slot = J.members(value(meeting))
     wrong = root.isNull() | (payload.isNotNull() & inner.isNull()) | (meeting.isNotNull() & slot.isNull())
-    return _marks(wrong, F.when(event.isNull(), F.lit(UNKNOWN_EVENT)).otherwise(value(event)),
+    return _marks(root.isNotNull(), wrong, F.when(event.isNull(), F.lit(UNKNOWN_EVENT)).otherwise(value(event)),
                   value(J.last_member(inner, "uri")), value(J.last_member(slot, "uri")))
 
 
+def _marked(messages: DataFrame) -> DataFrame:
+    """Each delivery with what its body says; NULL where the body is no JSON."""
+    parsed = project_once(messages, J.parse(F.col("body")).alias(_V), keep=MESSAGE_COLUMNS)
+    v, body = F.col(_V), F.col("body")
+    marks = F.when(v.isNotNull(), _parsed_marks(v)).when(J.is_one_value(body), _repeated_key_marks(body))
+    return project_once(parsed, marks.alias(_MARKED), keep=MESSAGE_COLUMNS)
+
+
 def classify_messages(messages: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
     """Each delivery with its dead-letter flag and its bronze envelope columns.
 
     The body is parsed once per row; the flag and every envelope column read that
     one parsed value. Only bodies that this parse rejects are looked at again.
     """
-    parsed = project_once(messages, J.parse(F.col("body")).alias(_V), keep=MESSAGE_COLUMNS)
-    v, body = F.col(_V), F.col("body")
-    marks = F.when(v.isNotNull(), _parsed_marks(v)).when(J.is_one_value(body), _repeated_key_marks(body))
-    marked = project_once(parsed, marks.alias(_MARKED), keep=MESSAGE_COLUMNS)
     flag = F.coalesce(F.col(_MARKED).getField("dead"), F.lit(False)).alias(DEAD_FLAG)
-    return project_once(marked, flag, *envelope_columns(source_system), keep=MESSAGE_COLUMNS)
+    return project_once(_marked(messages), flag, *envelope_columns(source_system), keep=MESSAGE_COLUMNS)
 
 
 def raw_payload_text() -> Column:
@@ -124,6 +129,16 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     return split_dead_letters(messages)[1]
 
 
+def replayable_envelopes(dead: DataFrame, source_system: str = SOURCE_SYSTEM) -> DataFrame:
+    """Bronze envelopes of the dead letters that can still be used, one per message.
+
+    Those are the bodies that are objects. A ``payload`` or ``scheduled_event`` of another kind
+    counts as absent, and the body is kept as it came. Of a message's deliveries the first counts.
+    """
+    usable = _marked(dead).where(F.col(_MARKED).getField("is_object"))
+    return keep_first(usable, ["message_id"], ["received_at", "body"]).select(*envelope_columns(source_system))
+
+
 DISPOSITION = "disposition"
 LANDED, DEAD = "landed", "dead"
 

@@ -15,16 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotledger.operators import dashboard as D
+from slotledger.operators import field_census
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
+from slotledger.operators import leads as P
 from slotledger.operators import outcomes as O
 from slotledger.operators import quality as Q
 from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.plans import warehouse as W
+from slotledger.plans.publishing import Published, changed_by_late_data, publish_months
 from slotledger.plans.report_sql import REPORT_SQL
 from slotledger.plans.schedule import run_schedule
-from slotledger.sources import storage
+from slotledger.sources import schemas, storage
 from slotledger.sources.catalog import query_tables
 from slotledger.sources.inputs import Inputs
 from slotledger.sources.workspace import fresh_run_dir
@@ -81,6 +84,11 @@ def dead_letter_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.read_dead_letters(spark, wh.dead_letters)
 
 
+def replay_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land all deliveries, then add the dead letters that can still be used; returns those."""
+    return W.replay_dead_letters(spark, _landed(spark, base_dir))
+
+
 def webhook_landing_receipt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelopes landed per ingestion date."""
     return L.landing_receipt(L.land_messages(Inputs(spark, base_dir).webhook_messages))
@@ -196,6 +204,26 @@ def cost_per_kept_booking(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.cost_per_kept_booking(silver_bookings_by_invitee(spark, base_dir), t.bronze, t.gold.spend_totals)
 
 
+def lead_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different people who booked in the 28 days up to each day, counted from a stored daily table."""
+    path = f"{fresh_run_dir(spark, 'daily-leads')}/daily_leads"
+    storage.overwrite_table(P.daily_leads(Tables(spark, base_dir).silver), path)
+    return P.lead_reach(storage.read_table(spark, path))
+
+
+def ad_conversion_upload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the bookings that each ad platform brought to files per channel; returns their rows."""
+    t, path = Tables(spark, base_dir), f"{fresh_run_dir(spark, 'conversions')}/conversions"
+    rows = P.ad_conversions(silver_bookings_by_invitee(spark, base_dir), t.silver, t.bronze)
+    storage.overwrite_partitioned(rows, path, ["channel"])
+    return storage.read_table(spark, path, schema=schemas.AD_CONVERSIONS).select(*schemas.AD_CONVERSIONS.fieldNames())
+
+
+def webhook_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and value types that webhooks carry, with their messages and first and last arrival."""
+    return field_census.webhook_field_census(Tables(spark, base_dir).bronze)
+
+
 def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings, cancellations and new leads of each channel's campaigns."""
     t = Tables(spark, base_dir)
@@ -244,6 +272,13 @@ def dashboard_from_stored_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.stored_dashboard(spark, wh)
 
 
+def publish_monthly_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish cost per booking as of each month's end; returns what late data changed in earlier months."""
+    published = Published(fresh_run_dir(spark, "monthly"))
+    publish_months(Inputs(spark, base_dir), published)
+    return changed_by_late_data(spark, published)
+
+
 def scheduled_run_on_json_bronze(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily schedule over JSON bronze; returns the stored cost per booking."""
     return run_schedule(spark, Inputs(spark, base_dir), W.Warehouse(fresh_run_dir(spark, "schedule")))

@@ -8,6 +8,7 @@ late rows are absorbed, and a rerun on unchanged bronze rewrites identical table
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -104,6 +105,21 @@ def read_dead_letters(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return storage.read_or_empty(spark, path, schema, fmt).select(*L.MESSAGE_COLUMNS)
 
 
+def replay_dead_letters(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Add the dead letters that can still be used to webhook bronze; returns what was added.
+
+    A message that bronze already holds is left out, so a second run adds nothing. Every run
+    first stores what it adds in a folder of its own. The dead letters stay where they are.
+    """
+    landed = read_bronze_webhooks(spark, [wh.bronze_webhooks], wh.fmt).select("event_id")
+    added = L.replayable_envelopes(read_dead_letters(spark, wh.dead_letters, wh.fmt)).join(landed, "event_id", "left_anti")
+    run = wh.path(f"bronze/replayed/{uuid.uuid4().hex}")
+    storage.overwrite_table(added.select(*L.ENVELOPE_COLUMNS), run, wh.fmt)
+    stored = storage.read_table(spark, run, wh.fmt, schemas.BRONZE_WEBHOOKS)
+    stored.write.format(wh.fmt).mode("append").partitionBy("ingestion_date").save(wh.bronze_webhooks)
+    return stored
+
+
 def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """All bronze envelope tables under ``paths`` as one DataFrame; a missing one is an error."""
     frames = [storage.read_table(spark, p, fmt, schemas.BRONZE_WEBHOOKS).select(*L.ENVELOPE_COLUMNS) for p in paths]

@@ -76,6 +76,9 @@ TIME_SLOTS = _struct(
     ("meeting_date", D), ("meeting_day_of_week", I), ("meeting_hour", I), ("channel", S),
     ("total_bookings", L), ("unique_leads", L),
 )
+AD_CONVERSIONS = _struct(
+    ("conversion_id", S), ("channel", S), ("conversion_time", TS), ("hashed_email", S), ("utm_campaign", S),
+)
 EMPLOYEE_LOAD = _struct(
     ("employee_id", S), ("employee_name", S), ("employee_email", S), ("channel", S),
     ("total_meetings", L), ("unique_leads", L), ("first_meeting_time", TS), ("last_meeting_time", TS),

@@ -8,8 +8,10 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from slotledger.operators import gold as G
 from slotledger.operators import landing as L
 from slotledger.operators import spend_files as SF
+from slotledger.plans import medallion as M
 from slotledger.sources.inputs import read_input
 from slotledger.streaming import spend_files as SS
 from slotledger.streaming import webhooks as SW
@@ -87,3 +89,29 @@ def test_spend_stream_loads_each_delivery_once(spark, data_root, run_dir):
     assert got.select("source_file_name").distinct().count() == ingested.select("source_file_name").distinct().count()
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == SF.rejected_spend_files(files).count()
+
+
+def test_daily_calls_follow_deliveries_that_differ(spark, run_dir):
+    """An earlier delivery that is read later moves its booking to another day, or to none."""
+    from slotledger.sources import schemas
+    from slotledger.streaming import daily_calls as S
+    from tests import builders as b
+
+    made = lambda day, channel="facebook": b.body(invitee="i", email=f"{day}@x.test", created=day, start="2026-05-25T10:00:00Z", channel=channel)
+    at = lambda n: b.ts(f"2026-05-0{n} 10:00")
+    batches = [[("m1", made("2026-05-01"), at(5)), ("m2", made("2026-05-01"), at(5)), ("m3", made("2026-05-02"), at(5))],
+               [("m1", made("2026-05-03"), at(4)), ("m2", made("2026-05-04"), at(6))],
+               [("m3", made("no date"), at(1)), ("m1", made("2026-05-03", "youtube"), at(3)), ("m1", made("2026-05-03"), at(4))]]
+    mapping = b.mapping(spark)
+    source, log, daily, ckpt = (os.path.join(run_dir, n) for n in ("in", "log", "daily", "ckpt"))
+    seen = []
+    for batch in batches:
+        b.messages(spark, batch).coalesce(1).write.mode("append").parquet(source)
+        S.stream_daily_calls(spark, source, mapping, log, daily, ckpt).awaitTermination()
+        seen += batch
+        want = G.daily_calls_by_source(M.silver_bookings(L.land_messages(b.messages(spark, seen)), mapping))
+        got = S.read_daily_calls(spark, daily)
+        assert got.columns == schemas.DAILY_CALLS.fieldNames()
+        assert as_multiset(spark_rows(got)) == as_multiset(spark_rows(want))
+    # The last batch changed no event of May 4, so that day was not counted again.
+    assert spark.read.parquet(daily).where("day = '2026-05-04'").agg({"landing_batch": "max"}).first()[0] < 2
