@@ -1,9 +1,9 @@
 """Write pages as WARC files, read them back, and merge their indexes into capture histories.
 
-A payload that repeats becomes a revisit record that names the one stored response. Each
-file is a run of captures in order of URL key and time. The runs' index entries are dealt
-by key ranges, and each range merges its runs with a loser tree, so the merged index is in
-global order.
+A payload that repeats becomes a revisit record that names the one stored response. Pages are
+written by the task that read them, so they never move. Each file is a run of captures in
+order of URL key and time. The runs' index entries are dealt by key ranges, and each range
+merges its runs with a loser tree, so the merged index is in global order.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotledger.llm.staging import staged
+from slotledger.llm.staging import broadcast_below, staged
 
 #: Bytes of payload per file at most on average; a file is read back as one row.
 FILE_BYTES = 16 << 20
@@ -43,29 +43,31 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
                                 F.octet_length(page).cast("long").alias("bytes")), "payload-digests")
     keepers = staged(facts.where(F.col("bytes") >= LEAST_REPEATED).groupBy("digest").agg(
         F.max("page_id").alias("keeper"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "keeper"), "keepers")
-    files = max(1, -(-(facts.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES))
+    size, count = facts.agg(F.sum("bytes"), F.count(F.lit(1))).first()
+    per_file = max(1, FILE_BYTES * count // max(size or 0, 1))
 
     sha = F.sha1(page.cast("binary"))
-    rows = (pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"), page.alias("page"),
-                         sha.alias("digest"), captured_at.alias("captured_at"), url_key(F.col("url")).alias("url_key"))
-            .join(keepers, "digest", "left"))
+    # Files keep URLs without control characters and times in seconds, and are in order of those.
+    clean = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20\x7f]", "")
+    rows = (pages.select(F.col("page_id").cast("long"), clean.alias("url"), page.alias("page"), sha.alias("digest"),
+                         F.date_trunc("second", captured_at).alias("captured_at"), url_key(clean).alias("url_key"))
+            .join(broadcast_below(keepers, 64), "digest", "left"))
     again = (F.col("keeper") != F.col("page_id")) & (F.octet_length("page") >= LEAST_REPEATED)
     revisit = F.coalesce(again, F.lit(False))
-    clean = F.regexp_replace("url", r"[\x00-\x20\x7f]", "")
     uid = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), F.coalesce(uid(F.col("page_id")), F.lit("<urn:page:>"))),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.to_utc_timestamp("captured_at", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        F.concat(F.lit("WARC-Target-URI: "), clean), F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
+        F.concat(F.lit("WARC-Target-URI: "), F.col("url")), F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.concat(F.lit("X-Payload-Length: "), F.octet_length("page")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), uid(F.col("keeper")))),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(revisit, F.lit(0)).otherwise(F.octet_length("page"))))
     record = F.concat(header, F.lit("\r\n\r\n"), F.when(revisit, F.lit("")).otherwise(F.col("page")))
-    (rows.select(*KEY, record.alias("record")).repartition(int(files), F.xxhash64("page_id"))
-     .sortWithinPartitions(*KEY).select("record").write.option("lineSep", RECORD_END).text(folder))
+    (rows.select(*KEY, record.alias("record")).sortWithinPartitions(*KEY).select("record")
+     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", per_file).text(folder))
 
 
 def _entries(content: bytes) -> Iterator[dict]:
@@ -91,7 +93,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for r in _entries(content.as_py()):
                     stored = r["WARC-Type"] == "response"
-                    rows.append((r["WARC-Target-URI"] if "WARC-Target-URI" in r else "", r["WARC-Date"], number(r["WARC-Record-ID"]),
+                    rows.append((r["WARC-Target-URI"] if "WARC-Target-URI" in r else "", r.get("WARC-Date"), number(r["WARC-Record-ID"]),
                                  path.rsplit("/", 1)[-1], r["offset"], r["length"],
                                  len(r["payload"]) if stored else int(r["X-Payload-Length"]),
                                  hashlib.sha1(r["payload"]).hexdigest() if stored else r["WARC-Payload-Digest"][5:],
@@ -147,11 +149,12 @@ def merge_indexes(entries: DataFrame) -> DataFrame:
         runs: dict[str, list[tuple]] = {}
         for i, (key, archive) in enumerate(zip(keys, table.column("archive").to_pylist(), strict=True)):
             runs.setdefault(archive, []).append((key, i))
-        # The shuffle keeps a run's order unless it had to spill; sorting an ordered list is one pass.
-        order = [i for _, i in merged([sorted(r) for r in runs.values()])]
+        order = [i for _, i in merged(list(runs.values()))]
         yield from table.take(pa.array(order)).combine_chunks().to_batches()
 
-    return entries.select(*names).repartitionByRange(*KEY).mapInArrow(merge, INDEX)
+    # Ordered by file and offset, every run arrives in its own order.
+    return (entries.select(*names).repartitionByRange(*KEY).sortWithinPartitions("archive", "offset")
+            .mapInArrow(merge, INDEX))
 
 
 def archive_pages(pages: DataFrame, folder: str, captured_at: Column) -> DataFrame:
@@ -159,7 +162,8 @@ def archive_pages(pages: DataFrame, folder: str, captured_at: Column) -> DataFra
 
     ``pages`` needs page_id (unique), url and html; other columns are ignored. Null html is an
     empty payload. Of equal payloads of at least ``LEAST_REPEATED`` bytes, the one with the
-    largest page_id is the response and the others revisit it.
+    largest page_id is the response and the others revisit it. A page without a capture time has
+    none in its record either, and comes first among those of its URL.
     """
     write_archives(pages, folder, captured_at)
     return merge_indexes(staged(read_archives(pages.sparkSession, folder), "archive-index"))

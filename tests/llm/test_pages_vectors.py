@@ -18,6 +18,14 @@ PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><b
 <div class="comments"><p>Nice!</p></div><script>var x="</p>";</script><footer>&copy; me</footer></body></html>"""
 
 
+def test_archives_keep_order_with_odd_urls_and_missing_times(spark):
+    rows = [(i, f"http://a.example/{'%c' % (i % 7 + 10) * (i % 3)}{i % 5}", i / 10 if i % 4 else None) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, at double").withColumn("html", F.lit("x")).repartition(3)
+    got = archive_pages(pages, fresh_run_dir(spark, "archives"), F.timestamp_seconds("at")).collect()
+    keys = [(r.url_key, r.captured_at is not None, r.captured_at, r.page_id) for r in got]
+    assert len(got) == 200 and keys == sorted(keys) and sum(not k[1] for k in keys) == 50
+
+
 def test_main_text_leaves_out_everything_around_the_article(spark):
     rows = [(1, "http://a.example/1", PAGE), (2, "http://a.example/2", PAGE.replace("12", "13")), (3, "http://b.example/", None),
             (4, None, ""), (5, "no url", "plain &lt;text&gt;"), (6, "http://c.example/", "<p>unclosed <i>text"), (7, "http://a.example/3", "<p>other")]
