@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotledger.llm.encoding import word_encoder
+from slotledger.llm.encoding import piece_encoder
 from slotledger.llm.staging import staged
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
     """The pieces of every document: its ids and an end id, cut only where over capacity."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, step = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
+        encoder, end, step = piece_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes(), 4 * capacity
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for doc_id, raw in zip(ids, encoder.encode(batch.column(1).to_pylist()), strict=True):

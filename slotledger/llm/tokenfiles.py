@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotledger.llm import huffman
-from slotledger.llm.encoding import word_encoder
+from slotledger.llm.encoding import piece_encoder
 from slotledger.llm.staging import staged
 
 #: A block is closed at this many tokens; a longer document is a block of its own.
@@ -42,7 +42,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     kind = id_type(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = piece_encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             raw = encoder.encode(batch.column(1).to_pylist())
             ids = [np.frombuffer(x + end, dtype="<u4").astype(kind).tobytes() for x in raw]
