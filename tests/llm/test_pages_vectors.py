@@ -3,11 +3,13 @@
 import hashlib
 import math
 import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from slotledger.llm.licences import scan_licences
-from slotledger.llm.main_text import main_texts
+from slotledger.llm.main_text import container_scores, main_texts, read_page, text_under
 from slotledger.llm.neighbours import RECALL, audited_recall, near_duplicates, unit_vectors
 from slotledger.llm.web_archive import archive_pages, merged
 from slotledger.sources.workspace import fresh_run_dir
@@ -36,6 +38,32 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert main_texts(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+LEAD, MORE = "The lead of the article says what it is about.", "A long paragraph of running text follows it. " * 6
+BESIDE = '<div class="sidebar"><p>Most read</p></div><ul class="menu"><li><a href="/">Home</a></li></ul>'
+LAYOUTS = {
+    "sidebar wrapper": f'<div class="content with-sidebar"><h1>Head</h1><p>{LEAD}</p><p>{MORE}</p>{BESIDE}</div>',
+    "named like an aside": f'<section class="social science"><p>Head</p><p>{LEAD}</p><p>{MORE}</p></section>',
+    "form around the page": f'<form action="/"><label>Search</label><input><div><h1>Head</h1><p>{LEAD}</p><p>{MORE}</p></div>{BESIDE}</form>',
+    "headline outside the inner div": f'<div class="post"><h1>Head</h1><p>{LEAD}</p><div class="entry"><p>{MORE}</p></div></div>{BESIDE}',
+    "sibling sections": f'{BESIDE}<div class="all"><div class="s-a"><h2>Head</h2><p>{LEAD}</p></div><div class="s-b"><p>{MORE}</p></div></div>',
+    "stray quote": f'<div class="content"><h1 class="a>Head</h1><p title=" x>{LEAD}</p><p class="b"">{MORE}</p></div>',
+    "comments longer than the article": f'<article><h1>Head</h1><p>{LEAD}</p><p>{MORE}</p></article><div class="comments"><p>{MORE * 9}</p></div>',
+    "small print beside it": f'<div><h1>Head</h1><p>{LEAD}</p><p>{MORE}</p></div><div>\u00a9 Someone, some time</div>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_main_text_of_common_layouts(layout):
+    assert text_under(read_page(f"<html><body>{LAYOUTS[layout]}</body></html>"), None) == f"Head\n{LEAD}\n{MORE.strip()}"
+
+
+def test_deep_pages_take_linear_time():
+    begin = time.perf_counter()
+    page = read_page("<div><p>some text here.</i>" * 4000)
+    assert len(text_under(page, None).split("\n")) == 4000 and container_scores(page)
+    assert time.perf_counter() - begin < 1
+
+
 def test_archives_round_trip(spark):
     big = "é\r\n\r\nWARC/1.1\r\n" * 100
     rows = [(1, "http://b.example/x", big), (2, "http://a.example/\r\nX: 1", big), (3, None, big + "!"), (4, "http://a.example/", None),
