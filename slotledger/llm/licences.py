@@ -30,8 +30,13 @@ NOTICES = (
     ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                     "products derived from this software without specific prior written permission."),
+    ("ISC", "ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
     ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -46,7 +51,7 @@ NOTICES = (
                 "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
@@ -59,9 +64,14 @@ NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((key, f"SPDX-License-Identifier: {key}") for key in (
+        "AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "GPL-1.0", "GPL-2.0",
+        "GPL-3.0", "ISC", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0")),
 )
+#: Licences whose text is that of another one with a paragraph more.
+EXTENDED = {"BSD-2-Clause": "BSD-3-Clause"}
 #: Lines and paragraphs without any of these words are no notices.
-CUE = r"(?i)licen[cs]e|redistribution|permission is hereby"
+CUE = r"(?i)licen[cs]e|redistribution|permission is hereby|is hereby granted|used to endorse"
 #: Names of licence files; source code about licences is none.
 LICENCE_FILE = (r"(?i)^(?!.*\.(?:c|cc|cpp|cs|css|go|h|hpp|java|jsx?|json|kt|php|pl|py|rb|rs|scala|sh|sql|swift|tsx?|xml|ya?ml)$)"
                 r"(?:(?:un)?licen[cs]e|copying|notice)")
@@ -71,18 +81,19 @@ TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 
 
 def _terms(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
 def notice_weights(spark: SparkSession) -> DataFrame:
     """(term, idf, notices): per term of any notice, its weight in each as (licence, notice, weight)."""
     notices = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(NOTICES)], "notice int, licence string, body string")
-    terms = notices.select("notice", "licence", F.explode(_terms(F.col("body"))).alias("term"))
+    terms = (notices.select("notice", "licence", F.explode(_terms(F.col("body"))).alias("term"))
+             .groupBy("notice", "licence", "term").agg(F.count(F.lit(1)).alias("times")))
     idf = terms.groupBy("term").agg((F.log(F.lit(float(len(NOTICES) + 1)) / (F.count(F.lit(1)) + 1)) + 1).alias("idf"))
-    weighted = terms.join(idf, "term")
-    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
+    weighted = terms.join(idf, "term").withColumn("weight", F.col("times") * F.col("idf"))
+    norms = weighted.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
     return (weighted.join(norms, "notice").groupBy("term", "idf")
-            .agg(F.collect_list(F.struct("licence", "notice", (F.col("idf") / F.col("norm")).alias("weight"))).alias("notices")))
+            .agg(F.collect_list(F.struct("licence", "notice", (F.col("weight") / F.col("norm")).alias("weight"))).alias("notices")))
 
 
 def own_licences(files: DataFrame, threshold: float) -> DataFrame:
@@ -92,17 +103,23 @@ def own_licences(files: DataFrame, threshold: float) -> DataFrame:
     lines = staged(files.where(F.col("text").rlike(CUE)).select(
         "path", F.explode(F.array_distinct(F.filter(pieces, lambda x: x.rlike(CUE)))).alias("body"))
         .select("path", F.xxhash64("body").alias("line"), _terms(F.col("body")).alias("terms")), "notice-lines")
-    terms = lines.select("path", "line", F.explode("terms").alias("term"))
+    terms = (lines.select("path", "line", F.explode("terms").alias("term"))
+             .groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("times")))
     # A word that no notice has weighs as much as the rarest one.
     unknown = F.lit(1 + F.log(F.lit(float(len(NOTICES) + 1))))
     known = F.broadcast(notice_weights(files.sparkSession))  # one row per word of NOTICES
-    met = terms.join(known, "term", "left").withColumn("idf", F.coalesce("idf", unknown))
-    norms = met.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
-    dots = (met.select("path", "line", "idf", F.inline("notices")).groupBy("path", "line", "licence", "notice")
-            .agg(F.sum(F.col("idf") * F.col("weight")).alias("dot")))
+    met = terms.join(known, "term", "left").withColumn("own", F.col("times") * F.coalesce("idf", unknown))
+    norms = met.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("norm"))
+    dots = (met.select("path", "line", "own", F.inline("notices")).groupBy("path", "line", "licence", "notice")
+            .agg(F.sum(F.col("own") * F.col("weight")).alias("dot")))
     scores = dots.join(norms, ["path", "line"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 6))
     best = F.max(F.struct("score", "licence")).alias("best")
-    return scores.where(F.col("score") >= threshold).groupBy("path").agg(best).select("path", "best.licence", "best.score")
+    found = (scores.where(F.col("score") >= threshold).groupBy("path").agg(best, F.collect_set("licence").alias("all"))
+             .select("path", "best.*", "all"))
+    licence = F.col("licence")
+    for plain, longer in EXTENDED.items():
+        licence = F.when((licence == plain) & F.array_contains("all", longer), longer).otherwise(licence)
+    return found.select("path", licence.alias("licence"), "score")
 
 
 def scan_licences(files: DataFrame, threshold: float = 0.75) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from slotledger.llm.staging import staged
 
-#: Rows of the table of common parts: at most about 10 MB.
-COMMON_PARTS = 300_000
+#: Rows of the table of common parts, and the bytes of one: together at most 14 MB. Longer parts count as rare.
+COMMON_PARTS, PART_BYTES = 300_000, 40
 #: A space run with what follows it, or a line feed with what follows it.
 _PART = re.compile(r"\n[^ \n]*| +[^ \n]*")
 _SPACES = re.compile(r"  |▁| \n| \Z")
@@ -77,7 +77,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
                 seen.update(text_parts(text))
             if len(seen) > 2_000_000:
                 seen = Counter({p: n for p, n in seen.items() if n > 1})
-        common = [(p, n) for p, n in seen.items() if n > 2]
+        common = [(p, n) for p, n in seen.items() if n > 2 and len(p.encode()) <= PART_BYTES]
         yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in common], pa.string()),
                                           pa.array([n for _, n in common], pa.int64())], ["part", "seen"])
 

@@ -3,12 +3,14 @@
 import hashlib
 import math
 import random
+import re
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from slotledger.llm.licences import scan_licences
+from slotledger.llm.licences import CUE, NOTICES, scan_licences
 from slotledger.llm.main_text import container_scores, main_texts, read_page, text_under
 from slotledger.llm.neighbours import RECALL, audited_recall, near_duplicates, unit_vectors
 from slotledger.llm.web_archive import archive_pages, merged
@@ -94,6 +96,36 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
                    4: ("Apache-2.0", "r/y.txt"), 5: (None, None), 6: (None, None), 7: ("MIT", "r/LICENSE"), 8: (None, None)}
 
 
+BSD = """Copyright (c) 2020, Someone
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+"""
+
+
+def test_licences_are_told_apart_by_cosine(spark):
+    """The same scores as a plain cosine over all notices, with repeated terms counted."""
+    files = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: Apache-2.0\ncode", BSD, BSD + "\nNeither the name of Someone nor the names of its\n"
+             "contributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.\n",
+             "ISC License\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+             "provided that the above\ncopyright notice and this permission notice appear in all copies.", "license " * 50, "Licensed under the licence of licences"]
+    terms = lambda t: Counter(re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", t.lower()))
+    notices = [(k, terms(t)) for k, t in NOTICES]
+    df = Counter(t for _, c in notices for t in c)
+    idf = lambda t: math.log((len(notices) + 1) / (df[t] + 1)) + 1
+    norm = lambda c: math.sqrt(sum((n * idf(t)) ** 2 for t, n in c.items()))
+    want = {}
+    for i, text in enumerate(files):
+        pieces = {p for cut in ("\n", r"\n[^A-Za-z0-9]*\n") for p in re.split(cut, text) if re.search(CUE[4:], p, re.I)}
+        scores = [(round(sum(n * c[t] * idf(t) ** 2 for t, n in terms(p).items()) / norm(terms(p)) / norm(c), 6), k) for p in pieces for k, c in notices]
+        want[i] = max(s for s, _ in scores)
+    rows = [(i, f"d{i}/f.txt", t) for i, t in enumerate(files)]
+    got = {r.file_id: (r.licence, r.score) for r in scan_licences(spark.createDataFrame(rows, "file_id bigint, path string, text string")).collect()}
+    assert [got[i][0] for i in range(7)] == ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", None, None]
+    assert all((got[i][1] is None and want[i] < 0.75) or abs(got[i][1] - want[i]) < 2e-6 for i in want)
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark):
     draw = random.Random(2)
     base = [[draw.gauss(0, 1) for _ in range(16)] for _ in range(30)]
@@ -141,7 +173,7 @@ int x;"""
         "AGPL-3.0": gnu % ("program", "Affero ", "3"),
         "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not "
                    "distributed with this\n// file, You can obtain one at http://mozilla.org/MPL/2.0/.\n\nint x;",
-        "BSD-3-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
+        "BSD-2-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the "
                         "following conditions are\n# met:\n#\n# 1. Keep this.",
         "Apache-2.0": "# Licensed under the Apache License, Version 2.0 (the\n# \"License\"); you may not use this file except in compliance\n"
                       "# with the License.  You may obtain a copy of the License at\n#\n#   http://www.apache.org/licenses/LICENSE-2.0\n"}
