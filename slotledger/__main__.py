@@ -18,16 +18,17 @@ import sys
 
 def _refresh(spark, args) -> None:
     from slotledger.plans import warehouse as W
+    from slotledger.plans.publishing import Published, publish_refresh
     from slotledger.sources.inputs import Inputs
 
-    inputs = Inputs(spark, args.inputs)
+    inputs, published = Inputs(spark, args.inputs), Published(args.warehouse, args.format)
     wh = W.Warehouse(args.warehouse, args.format)
     W.land_webhook_messages(inputs.webhook_messages, wh.landing, wh.fmt)
     W.ingest_spend_files(inputs.spend_files, wh.bronze_spend, wh.rejected_spend, wh.fmt)
     bronze = [f"{args.inputs.rstrip('/')}/landed_webhooks.parquet", wh.bronze_webhooks]
-    W.full_refresh(spark, bronze, wh.bronze_spend, inputs.event_type_channels, wh).show(truncate=False)
+    publish_refresh(spark, bronze, wh.bronze_spend, inputs.event_type_channels, published).show(truncate=False)
     if args.register:
-        W.register_warehouse(spark, wh).show(truncate=False)
+        W.register_warehouse(spark, published.current(spark)).show(truncate=False)
 
 
 def _report(spark, args) -> None:
@@ -53,27 +54,37 @@ def _load_spend(spark, args) -> None:
 
 
 def _schedule(spark, args) -> None:
+    from slotledger.plans.publishing import Published
     from slotledger.plans.schedule import run_schedule
     from slotledger.plans.warehouse import Warehouse
     from slotledger.sources.inputs import Inputs
 
-    run_schedule(spark, Inputs(spark, args.inputs), Warehouse(args.warehouse)).show(truncate=False)
+    published = Published(args.warehouse)
+    draft = published.draft()
+    run_schedule(spark, Inputs(spark, args.inputs), Warehouse(args.warehouse), draft).show(truncate=False)
+    published.publish(spark, draft)
 
 
 def _refresh_json(spark, args) -> None:
+    from slotledger.plans.publishing import Published
     from slotledger.plans.schedule import refresh_from_json
-    from slotledger.plans.warehouse import Warehouse
     from slotledger.sources import schemas
 
     channels = spark.read.schema(schemas.EVENT_TYPE_CHANNELS).parquet(args.channels)
-    refresh_from_json(spark, args.webhooks, args.spend, channels, Warehouse(args.warehouse),
-                      args.multi_line).show(truncate=False)
+    published = Published(args.warehouse)
+    draft = published.draft()
+    refresh_from_json(spark, args.webhooks, args.spend, channels, draft, args.multi_line).show(truncate=False)
+    published.publish(spark, draft)
 
 
 def _dashboard(spark, args) -> None:
-    from slotledger.plans.warehouse import Warehouse, stored_dashboard
+    from slotledger.plans.publishing import Published
+    from slotledger.plans.warehouse import stored_dashboard
 
-    stored_dashboard(spark, Warehouse(args.warehouse)).show(args.limit, truncate=False)
+    tables = Published(args.warehouse).current(spark)
+    if tables is None:
+        raise SystemExit(f"nothing is published under {args.warehouse}")
+    stored_dashboard(spark, tables).show(args.limit, truncate=False)
 
 
 def _stream_webhooks(spark, args) -> None:

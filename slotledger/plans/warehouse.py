@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from slotledger.functions.timeparse import utc_date
 from slotledger.operators import dashboard as D
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
@@ -127,9 +128,9 @@ def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "
 
 
 def ingest_spend_files(files: DataFrame, bronze_path: str, rejected_path: str, fmt: str = "parquet") -> None:
-    """Every accepted delivery's records to bronze spend; other deliveries to quarantine."""
+    """Every accepted delivery's records to bronze spend; other deliveries to quarantine, by landing day."""
     storage.write_bronze_spend(SF.stored_records(files), bronze_path, fmt)
-    SF.rejected_spend_files(files).write.format(fmt).mode("append").save(rejected_path)
+    storage.replace_days(SF.rejected_spend_files(files), "landed_at", rejected_path, fmt)
 
 
 def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, errors_path: str,
@@ -137,11 +138,20 @@ def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, e
     """From each index fetch, load the latest listed file into bronze spend.
 
     A later fetch of the same file on the same day replaces the earlier rows; other
-    days add copies. Fetches that load nothing are written as error records by fetch day.
+    days add copies. Fetches that load nothing are written as error records by fetch day, and
+    replace all that an earlier run wrote for the days of ``indexes``.
     """
     winners, problems = SF.pick_daily_deliveries(SF.latest_spend_file(indexes), files)
     storage.write_bronze_spend(SF.daily_spend_records(winners), bronze_path, fmt)
-    storage.replace_days(problems, "fetched_at", errors_path, fmt)
+    # A row without a fetch stands for a day, so that a day without errors is replaced too.
+    days = indexes.groupBy(utc_date("fetched_at")).agg(F.min("fetched_at").alias("fetched_at")).select("fetched_at")
+    storage.replace_days(problems.unionByName(days, allowMissingColumns=True), "fetched_at", errors_path, fmt)
+
+
+def read_spend_fetch_errors(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stored error records of the daily spend load."""
+    stored = storage.read_or_empty(spark, path, schemas.SPEND_FETCH_ERRORS, fmt)
+    return stored.where("fetch_id IS NOT NULL")
 
 
 def backfill_missed_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, outcome_path: str,

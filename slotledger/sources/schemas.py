@@ -36,6 +36,9 @@ BRONZE_SPEND = _struct(
     ("date", S), ("channel", S), ("spend", S), ("raw_record", S), ("source_file_name", S),
     ("ingestion_timestamp", TS), ("ingestion_date", D), ("source_system", S),
 )
+SPEND_FETCH_ERRORS = _struct(
+    ("fetch_id", L), ("account_id", S), ("fetched_at", TS), ("latest_file", S), ("error", S), ("ingestion_date", D),
+)
 SPEND_BACKFILL = _struct(("source_file_name", S), ("delivery_id", L))
 
 # The parts of a webhook body that silver reads. Absent fields parse as NULL.

@@ -202,3 +202,19 @@ def test_a_record_dropped_from_the_newer_version_is_kept_from_the_older(spark):
                                   (3, "spend_data_2026-05-24_b.json", json.dumps([tiktok]), T)])
     rows = spend_restatements(files, M.silver_spend(M.bronze_spend(files))).collect()
     assert [(r.records, r.total_spend, r.kept_records) for r in rows] == [(2, 4.0, 1), (1, 2.0, 1)]
+
+
+def test_reruns_replace_quarantine_and_errors(spark):
+    from slotledger.plans import warehouse as W
+    from slotledger.sources import schemas
+    from slotledger.sources.workspace import fresh_run_dir
+
+    wh = W.Warehouse(fresh_run_dir(spark, "reruns"))
+    name, at = "spend_data_2026-04-01_a.json", b.ts("2026-04-02 06:00")
+    fetch = spark.createDataFrame([(1, "a", b.ts("2026-04-02 11:00"), f'["{name}"]')], schemas.SPEND_INDEXES)
+    for content, errors in (("{}", ["rejected_file"]), ("{}", ["rejected_file"]), ("[]", [])):
+        files = b.spend_files(spark, [(1, name, content, at)])
+        W.ingest_spend_files(files, wh.bronze_spend, wh.rejected_spend)
+        W.ingest_daily_spend(fetch, files, wh.bronze_spend, wh.spend_fetch_errors)
+        assert spark.read.parquet(wh.rejected_spend).count() == 1
+        assert [r.error for r in W.read_spend_fetch_errors(spark, wh.spend_fetch_errors).collect()] == errors
