@@ -24,6 +24,7 @@ from slotledger.operators import quality as Q
 from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.plans import warehouse as W
+from slotledger.plans.incremental import SilverStore, refresh_silver
 from slotledger.plans.publishing import Published, changed_by_late_data, publish_months
 from slotledger.plans.report_sql import REPORT_SQL
 from slotledger.plans.schedule import run_schedule
@@ -146,6 +147,15 @@ def silver_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     return wh.read(spark, W.SILVER_BOOKINGS)
 
 
+def silver_bookings_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build silver from the legacy envelopes, then add the queue deliveries alone; returns the stored table."""
+    legacy, landing = f"{base_dir.rstrip('/')}/landed_webhooks.parquet", _landed(spark, base_dir)
+    store, mapping = SilverStore(fresh_run_dir(spark, "silver")), Inputs(spark, base_dir).event_type_channels
+    refresh_silver(spark, [legacy], mapping, store)
+    refresh_silver(spark, [legacy, landing.bronze_webhooks], mapping, store)
+    return store.read(spark)
+
+
 def silver_bookings_by_invitee(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver bookings with one row per invitee, so re-sent webhooks count once."""
     t = Tables(spark, base_dir)
