@@ -6,6 +6,8 @@
     python -m slotledger schedule     --inputs DIR --warehouse DIR
     python -m slotledger refresh-json --webhooks DIR --spend DIR --channels FILE --warehouse DIR [--multi-line]
     python -m slotledger dashboard    --warehouse DIR
+    python -m slotledger replay           --warehouse DIR
+    python -m slotledger publish-months   --inputs DIR --warehouse DIR
     python -m slotledger stream-webhooks --source DIR --landing DIR --checkpoint DIR [--continuous]
     python -m slotledger stream-spend    --source DIR --bronze DIR --quarantine DIR --checkpoint DIR
 """
@@ -87,6 +89,21 @@ def _dashboard(spark, args) -> None:
     stored_dashboard(spark, tables).show(args.limit, truncate=False)
 
 
+def _replay(spark, args) -> None:
+    from slotledger.plans.warehouse import Warehouse, replay_dead_letters
+
+    replay_dead_letters(spark, Warehouse(args.warehouse)).groupBy("event_name").count().show(truncate=False)
+
+
+def _publish_months(spark, args) -> None:
+    from slotledger.plans.publishing import Published, changed_by_late_data, publish_months
+    from slotledger.sources.inputs import Inputs
+
+    published = Published(f"{args.warehouse.rstrip('/')}/monthly")
+    publish_months(Inputs(spark, args.inputs), published)
+    changed_by_late_data(spark, published).orderBy("published_month", "report_date", "channel").show(args.limit, truncate=False)
+
+
 def _stream_webhooks(spark, args) -> None:
     from slotledger.streaming.webhooks import stream_webhooks
 
@@ -140,6 +157,16 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--limit", type=int, default=1000)
     p.set_defaults(run=_dashboard)
 
+    p = sub.add_parser("replay", help="land the dead letters that can still be used")
+    p.add_argument("--warehouse", required=True)
+    p.set_defaults(run=_replay)
+
+    p = sub.add_parser("publish-months", help="publish cost per booking as of each month's end, and show what late data changed")
+    p.add_argument("--inputs", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--limit", type=int, default=1000)
+    p.set_defaults(run=_publish_months)
+
     p = sub.add_parser("stream-webhooks", help="land delivery files as they arrive")
     for opt in ("--source", "--landing", "--checkpoint"):
         p.add_argument(opt, required=True)

@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts at run time, splits skewed shuffle partitions, and timestamps
 # are shown in UTC (results do not depend on it; every calendar field is UTC).
+# State of streams is kept on disk instead of in the executors' memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
