@@ -46,8 +46,12 @@ SILVER_BY_INVITEE_COLUMNS = [
 
 def silver_bookings_by_invitee(bronze: DataFrame, mapping: DataFrame) -> DataFrame:
     """Silver bookings keyed on the invitee, so re-sent and twice-landed webhooks count once."""
-    rows = attributed_bookings(bronze, mapping).select(*SILVER_BY_INVITEE_COLUMNS)
-    return B.dedupe_by_invitee(rows)
+    return one_per_invitee(attributed_bookings(bronze, mapping))
+
+
+def one_per_invitee(attributed: DataFrame) -> DataFrame:
+    """The bookings of ``attributed_bookings`` that count by invitee."""
+    return B.dedupe_by_invitee(attributed.select(*SILVER_BY_INVITEE_COLUMNS))
 
 
 def bronze_spend(files: DataFrame) -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from slotledger.functions.timeparse import utc_date
-from slotledger.operators import gold as G
 from slotledger.plans import medallion as M
 from slotledger.plans import warehouse as W
 from slotledger.sources import schemas, storage

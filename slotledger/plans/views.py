@@ -14,6 +14,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotledger.operators import bookings as B
 from slotledger.operators import dashboard as D
 from slotledger.operators import field_census
 from slotledger.operators import gold as G
@@ -214,6 +215,14 @@ def cost_per_kept_booking(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.cost_per_kept_booking(silver_bookings_by_invitee(spark, base_dir), t.bronze, t.gold.spend_totals)
 
 
+def _both_ways(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Bookings with one row per invitee, and with one per event, from payloads parsed once and stored."""
+    path = f"{fresh_run_dir(t.spark, 'attributed')}/bookings"
+    storage.overwrite_table(B.to_silver(M.attributed_bookings(t.bronze, t.inputs.event_type_channels)), path)
+    stored = storage.read_table(t.spark, path, schema=schemas.SILVER_BOOKINGS)
+    return M.one_per_invitee(stored), B.dedupe_bookings(stored)
+
+
 def lead_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Different people who booked in the 28 days up to each day, counted from a stored daily table."""
     path = f"{fresh_run_dir(spark, 'daily-leads')}/daily_leads"
@@ -224,7 +233,7 @@ def lead_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_conversion_upload(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the bookings that each ad platform brought to files per channel; returns their rows."""
     t, path = Tables(spark, base_dir), f"{fresh_run_dir(spark, 'conversions')}/conversions"
-    rows = P.ad_conversions(silver_bookings_by_invitee(spark, base_dir), t.silver, t.bronze)
+    rows = P.ad_conversions(*_both_ways(t), t.bronze)
     storage.overwrite_partitioned(rows, path, ["channel"])
     return storage.read_table(spark, path, schema=schemas.AD_CONVERSIONS).select(*schemas.AD_CONVERSIONS.fieldNames())
 
@@ -237,7 +246,7 @@ def webhook_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings, cancellations and new leads of each channel's campaigns."""
     t = Tables(spark, base_dir)
-    return O.campaign_results(silver_bookings_by_invitee(spark, base_dir), t.silver, t.bronze)
+    return O.campaign_results(*_both_ways(t), t.bronze)
 
 
 def host_calendar_clashes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -519,8 +528,6 @@ def duplicate_invitee_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmapped_event_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """Event types seen on created bookings that the channel map does not list."""
-    from slotledger.operators import bookings as B
-
     t = Tables(spark, base_dir)
     created = B.flatten_bookings(B.created_events(t.bronze))
     return Q.unmapped_event_types(created, t.inputs.event_type_channels)
