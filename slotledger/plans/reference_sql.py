@@ -274,6 +274,21 @@ _SELECTS = {
                count(n.event_id) AS new_leads
         FROM silver_by_invitee b LEFT JOIN ({_LEADS.format(source='silver_by_invitee')}) n USING (event_id)
         GROUP BY b.channel, b.utm_campaign""",
+    "ad_conversion_upload": f"""
+        SELECT b.event_id AS conversion_id, b.channel, b.booking_created_at AS conversion_time,
+               sha256(lower(trim(b.invitee_email, ' '))) AS hashed_email, s.utm_campaign
+        FROM silver_by_invitee b LEFT JOIN silver s USING (event_id)
+        WHERE lower(trim(b.invitee_email, ' ')) <> '' AND b.booking_created_at IS NOT NULL
+          AND (b.invitee_uri IS NULL OR b.invitee_uri NOT IN ({_CANCELED}))""",
+    "replay_dead_letters": """
+        SELECT lower(sha256(message_id)) AS event_id,
+               CASE WHEN json_exists(j, '$.event') THEN j ->> '$.event' ELSE 'unknown_event' END AS event_name,
+               j ->> '$.payload.uri' AS invitee_uri, j ->> '$.payload.scheduled_event.uri' AS scheduled_event_uri,
+               body AS raw_payload, received_at AS ingestion_timestamp,
+               CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS ingestion_date, 'scheduler_webhook' AS source_system
+        FROM msg_class
+        WHERE dead AND json_type(j) = 'OBJECT' AND message_id NOT IN (SELECT message_id FROM msg_class WHERE NOT dead)
+        QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at, body) = 1""",
     "host_calendar_clashes": f"""
         SELECT employee_id, meeting_date, count(*) AS meetings, count(*) FILTER (sharing > 1) AS clashing_meetings,
                max(at_start) AS max_parallel
@@ -514,3 +529,5 @@ _SELECTS["full_refresh"] = _ALL_COUNTS
 _SELECTS["register_report_tables"] = _ALL_COUNTS
 
 REFERENCE_SQL: dict[str, str] = {name: MEDALLION_CTES + sel for name, sel in _SELECTS.items()}
+# The same table, built step by step.
+REFERENCE_SQL["silver_bookings_incremental"] = REFERENCE_SQL["silver_bookings"]
