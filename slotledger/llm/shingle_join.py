@@ -6,8 +6,8 @@ many documents share last, and each breaks ties by a hash of its own. Documents
 be similar if they share a first token under both, and only such candidates are compared.
 
 * Equal sets are one set, whatever their number.
-* Where few sets share a first token, they become candidate pairs. Where many do, each is
-  tied to the smallest only, so the number of rows stays in proportion.
+* Where few sets share a first token, they become candidate pairs. Where many do, they are
+  grouped instead of paired, by both orders in turn, so the number of rows stays in proportion.
 * Candidates that hang together form a family. Within a family, sets are compared in blocks,
   and every link is found, but only links that connect something new leave the task.
 """
@@ -29,7 +29,7 @@ from slotledger.llm.words import mix64, shingle_sets
 
 #: Rows of the table of common shingles (8 bytes each); rarer ones all rank first.
 COMMON_SHINGLES = 400_000
-#: From so many sets on, a shared first token ties them to one of them instead of in pairs.
+#: Above so many sets, those that share a first token are grouped instead of paired.
 MANY = 64
 #: Sets compared at once; a larger family is dealt into pairs of blocks of this size.
 BLOCK = 256
@@ -90,14 +90,28 @@ def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
     tokens = sets.select("node", "n", F.explode("firsts").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("m"), F.min("node").alias("low")).where("m > 1")
     met = staged(tokens.join(shared, "token"), "shared-tokens")
-    ties = met.where(F.col("m") > MANY).select(F.col("low").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+    crowded = met.where(F.col("m") > MANY).select(F.col("low").alias("a"), F.col("node").alias("b"))
     few = met.where(F.col("m") <= MANY)
     left, right = (few.select("token", F.col("node").alias(x), F.col("n").alias(f"n_{x}")) for x in "ab")
     close = (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (F.col("a") < F.col("b"))
     pairs = left.join(right, "token").where(close).select("a", "b").distinct()
     check_a, check_b = (sets.select(F.col("node").alias(x), F.col("checks").alias(f"c_{x}")) for x in "ab")
     both = pairs.join(check_a, "a").join(check_b, "b").where(F.arrays_overlap("c_a", "c_b")).select("a", "b")
-    return ties.union(both)
+    return both.union(grouped_ties(connected_components(crowded), sets))
+
+
+def grouped_ties(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b) tying sets of one group of the first order that also share a token of the second.
+
+    ``groups`` has (node, component). Of the sets of a group that share a token, each is tied to
+    the smallest, so similar sets still hang together, while those that only have a common
+    passage under the first order come apart.
+    """
+    checks = staged(groups.join(sets.select("node", "checks"), "node")
+                    .select("node", "component", F.explode("checks").alias("check")), "grouped-tokens")
+    lows = checks.groupBy("component", "check").agg(F.min("node").alias("a"), F.max("node").alias("_last")).where("a < _last")
+    return (checks.join(lows, ["component", "check"]).select("a", F.col("node").alias("b"))
+            .where("a <> b").distinct())
 
 
 def linked(sets_a: list[np.ndarray], sets_b: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
