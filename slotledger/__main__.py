@@ -3,6 +3,7 @@
     python -m slotledger refresh  --inputs DIR --warehouse DIR
     python -m slotledger report   NAME --inputs DIR [--limit N]
     python -m slotledger load-spend   --inputs DIR --warehouse DIR [--backfill]
+    python -m slotledger merge-spend  --warehouse DIR
     python -m slotledger schedule     --inputs DIR --warehouse DIR
     python -m slotledger refresh-json --webhooks DIR --spend DIR --channels FILE --warehouse DIR [--multi-line]
     python -m slotledger dashboard    --warehouse DIR
@@ -55,6 +56,13 @@ def _load_spend(spark, args) -> None:
     print(f"spend records stored: {W.read_bronze_spend(spark, wh.bronze_spend).count()}")
 
 
+def _merge_spend(spark, args) -> None:
+    from slotledger.plans.warehouse import Warehouse
+    from slotledger.sources.spend_store import SpendStore
+
+    print(f"days merged: {SpendStore(Warehouse(args.warehouse).bronze_spend).merge_days(spark)}")
+
+
 def _schedule(spark, args) -> None:
     from slotledger.plans.publishing import Published
     from slotledger.plans.schedule import run_schedule
@@ -141,6 +149,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--backfill", action="store_true", help="also load listed files that earlier runs missed")
     p.set_defaults(run=_load_spend)
 
+    p = sub.add_parser("merge-spend", help="merge the small files of bronze spend into whole days")
+    p.add_argument("--warehouse", required=True)
+    p.set_defaults(run=_merge_spend)
+
     p = sub.add_parser("schedule", help="load spend, land webhooks and rebuild all tables over JSON bronze")
     p.add_argument("--inputs", required=True)
     p.add_argument("--warehouse", required=True)

@@ -362,6 +362,29 @@ _SELECTS = {
     "spend_without_bookings": f"SELECT {_CPB_COLUMNS} FROM cpb WHERE total_spend > 0 AND total_bookings = 0",
     "cpb_detail_filtered":
         f"SELECT {_CPB_COLUMNS} FROM cpb WHERE report_date BETWEEN {_APRIL} AND channel IN {_PAID_SOCIAL}",
+    "booking_breakdowns": """
+        SELECT 'total' AS breakdown, CAST(NULL AS DATE) AS booking_date, CAST(NULL AS DATE) AS meeting_date,
+               NULL AS meeting_day_of_week, NULL AS meeting_hour, NULL AS channel,
+               NULL AS employee_name, NULL AS employee_email, count(*) AS total_bookings
+        FROM silver HAVING count(*) > 0
+        UNION ALL BY NAME SELECT 'channel' AS breakdown, channel, count(*) AS total_bookings FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'booking_day' AS breakdown, booking_date, channel, count(*) AS total_bookings FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'meeting_day' AS breakdown, meeting_date, channel, count(*) AS total_bookings FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'weekday' AS breakdown, meeting_day_of_week, count(*) AS total_bookings FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'hour' AS breakdown, meeting_hour, count(*) AS total_bookings FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'hour_by_channel' AS breakdown, meeting_hour, channel, count(*) AS total_bookings
+        FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'weekday_and_hour' AS breakdown, meeting_day_of_week, meeting_hour, count(*) AS total_bookings
+        FROM silver GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT 'host' AS breakdown, employee_name, employee_email, count(*) AS total_bookings
+        FROM silver GROUP BY ALL""",
     "booking_count": "SELECT count(*) AS total_events FROM silver",
     "bookings_by_channel": "SELECT channel, count(*) AS total_bookings FROM silver GROUP BY channel",
     "spend_by_channel": """
@@ -529,5 +552,6 @@ _SELECTS["full_refresh"] = _ALL_COUNTS
 _SELECTS["register_report_tables"] = _ALL_COUNTS
 
 REFERENCE_SQL: dict[str, str] = {name: MEDALLION_CTES + sel for name, sel in _SELECTS.items()}
-# The same table, built step by step.
+# The same tables, built step by step.
+REFERENCE_SQL["merge_spend_days"] = REFERENCE_SQL["stream_spend_files"]
 REFERENCE_SQL["silver_bookings_incremental"] = REFERENCE_SQL["silver_bookings"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from slotledger.operators import bookings as B
 from slotledger.operators import dashboard as D
-from slotledger.operators import field_census
+from slotledger.operators import breakdowns, field_census
 from slotledger.operators import gold as G
 from slotledger.operators import landing as L
 from slotledger.operators import leads as P
@@ -32,6 +32,7 @@ from slotledger.plans.schedule import run_schedule
 from slotledger.sources import schemas, storage
 from slotledger.sources.catalog import query_tables
 from slotledger.sources.inputs import Inputs
+from slotledger.sources.spend_store import SpendStore
 from slotledger.sources.workspace import fresh_run_dir
 
 DEFAULT_VIEW = D.APRIL_PAID_SOCIAL
@@ -355,6 +356,11 @@ def bookings_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.bookings_by_channel(Tables(spark, base_dir).silver)
 
 
+def booking_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings by every breakdown that the reports use, from webhooks parsed once."""
+    return breakdowns.booking_breakdowns(Tables(spark, base_dir).silver)
+
+
 def spend_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rounded total spend per channel over all days, with or without bookings."""
     return D.spend_by_channel(Tables(spark, base_dir).silver_spend)
@@ -584,6 +590,22 @@ def stream_spend_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.read_bronze(spark, f"{run}/bronze")
 
 
+def merge_spend_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the earlier half of the spend deliveries, merge the stored days, then load and merge the rest.
+
+    Returns the stored rows: the last delivery of each file and day, as without merging.
+    """
+    from slotledger.streaming import spend_files as S
+
+    run, files = fresh_run_dir(spark, "merged-spend"), Inputs(spark, base_dir).spend_files
+    middle = files.select(F.timestamp_micros(F.avg(F.unix_micros("landed_at")).cast("bigint"))).scalar()
+    late = F.coalesce(F.col("landed_at") > middle, F.lit(False))
+    for batch_id, batch in enumerate([files.where(~late), files.where(late)]):
+        S.load_micro_batch(batch, batch_id, f"{run}/bronze", f"{run}/quarantine")
+        SpendStore(f"{run}/bronze").merge_days(spark)
+    return S.read_bronze(spark, f"{run}/bronze")
+
+
 def stream_daily_calls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep daily bookings per channel current from the delivery stream; returns the stored table."""
     from slotledger.streaming import daily_calls as S

@@ -25,6 +25,7 @@ from slotledger.operators import spend_files as SF
 from slotledger.plans import medallion as M
 from slotledger.sources import schemas, storage
 from slotledger.sources.catalog import TableLocation, register_tables
+from slotledger.sources.spend_store import SpendStore
 
 SILVER_BOOKINGS = "silver_booking_events_clean"
 SILVER_SPEND = "silver_marketing_spend_clean"
@@ -129,7 +130,7 @@ def read_bronze_webhooks(spark: SparkSession, paths: Sequence[str], fmt: str = "
 
 def ingest_spend_files(files: DataFrame, bronze_path: str, rejected_path: str, fmt: str = "parquet") -> None:
     """Every accepted delivery's records to bronze spend; other deliveries to quarantine, by landing day."""
-    storage.write_bronze_spend(SF.stored_records(files), bronze_path, fmt)
+    SpendStore(bronze_path, fmt).write(SF.stored_records(files))
     storage.replace_days(SF.rejected_spend_files(files), "landed_at", rejected_path, fmt)
 
 
@@ -142,7 +143,7 @@ def ingest_daily_spend(indexes: DataFrame, files: DataFrame, bronze_path: str, e
     replace all that an earlier run wrote for the days of ``indexes``.
     """
     winners, problems = SF.pick_daily_deliveries(SF.latest_spend_file(indexes), files)
-    storage.write_bronze_spend(SF.daily_spend_records(winners), bronze_path, fmt)
+    SpendStore(bronze_path, fmt).write(SF.daily_spend_records(winners))
     # A row without a fetch stands for a day, so that a day without errors is replaced too.
     days = indexes.groupBy(utc_date("fetched_at")).agg(F.min("fetched_at").alias("fetched_at")).select("fetched_at")
     storage.replace_days(problems.unionByName(days, allowMissingColumns=True), "fetched_at", errors_path, fmt)
@@ -162,11 +163,11 @@ def backfill_missed_spend(indexes: DataFrame, files: DataFrame, bronze_path: str
     delivery_id); those without a delivery are still missing. A second run finds nothing to add.
     """
     spark = files.sparkSession
-    loaded = storage.read_table(spark, bronze_path, fmt, schemas.BRONZE_SPEND).select("source_file_name").distinct()
+    loaded = SpendStore(bronze_path, fmt).read(spark).select("source_file_name").distinct()
     storage.overwrite_table(SF.missed_spend_files(indexes, files, loaded), outcome_path, fmt)
     found = read_backfill(spark, outcome_path, fmt).where("delivery_id IS NOT NULL")
     deliveries = files.join(found.select("delivery_id"), "delivery_id", "left_semi")
-    storage.write_bronze_spend(SF.stored_records(deliveries), bronze_path, fmt)
+    SpendStore(bronze_path, fmt).write(SF.stored_records(deliveries))
 
 
 def read_backfill(spark: SparkSession, outcome_path: str, fmt: str = "parquet") -> DataFrame:
@@ -176,7 +177,7 @@ def read_backfill(spark: SparkSession, outcome_path: str, fmt: str = "parquet")
 
 def read_bronze_spend(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Stored spend records, without the marks that empty files leave."""
-    return SF.only_records(storage.read_table(spark, path, fmt, schemas.BRONZE_SPEND)).select(*SF.BRONZE_COLUMNS)
+    return SF.only_records(SpendStore(path, fmt).read(spark)).select(*SF.BRONZE_COLUMNS)
 
 
 # ---- silver and gold ---------------------------------------------------------------
