@@ -149,6 +149,16 @@ def test_many_equal_vectors_are_one_group(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(2000, 0)} and len(got) == 2001
 
 
+def test_full_lists_do_not_part_groups(spark):
+    # Two tight bunches of 20 directions; only the first of each are near enough to link the bunches.
+    apart = math.acos(0.9) - 0.0005
+    angles = [-0.001 * i for i in range(20)] + [apart + 0.001 * i for i in range(20)]
+    rows = [(i, [math.cos(x), math.sin(x)]) for i, x in enumerate(angles)]
+    got = {r.vec_id: r for r in near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+    assert {r.component_id for r in got.values()} == {0}
+    assert [got[i].n_links for i in (0, 1, 20, 21)] == [20, 19, 20, 19]
+
+
 def test_recall_audit_sees_lost_pairs_beside_a_large_group(spark):
     draw = random.Random(4)
     base = [[draw.gauss(0, 1) for _ in range(32)] for _ in range(51)]
