@@ -6,6 +6,9 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from slotledger.llm import quality
 from slotledger.llm.mixing import mix_sources
 from slotledger.llm.packing import pack_documents
 from slotledger.llm.quality import judge_quality
@@ -160,6 +163,13 @@ def test_quality_features_and_verdicts(spark, odd_docs):
     assert unlabelled.where("kept = base_failed").count() == 0
 
 
+def test_every_label_counts(spark):
+    labels = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    parts = [quality.labelled_ids(labels, 1, held_out) for held_out in (False, True)]
+    assert parts[0].union(parts[1]).distinct().count() == 50_000 and all(p.count() > 24_000 for p in parts)
+    assert quality.labelled_ids(labels.withColumn("quality", F.lit(0)), 0, True).count() == 50_000
+
+
 def test_empty_tables(spark, odd_docs):
     none = odd_docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
