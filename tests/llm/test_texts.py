@@ -8,11 +8,11 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from slotledger.llm import quality
+from slotledger.llm import quality, shingle_join
 from slotledger.llm.mixing import mix_sources
 from slotledger.llm.packing import pack_documents
 from slotledger.llm.quality import judge_quality
-from slotledger.llm.shingle_join import candidate_links, similar_documents
+from slotledger.llm.shingle_join import candidate_links, family_texts, similar_documents
 from slotledger.llm.tokencount import count_tokens
 from slotledger.llm.tokenfiles import read_token_files, write_token_files
 from slotledger.sources.workspace import fresh_run_dir
@@ -114,6 +114,26 @@ def test_large_families_of_near_copies_equal_brute_force(spark):
     assert got == group and 1 < len(set(group.values())) < 400
 
 
+def test_only_texts_in_families_move(spark):
+    # Made-up documents, of which two are in a family that is compared in three blocks.
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id int, text string")
+    placed = spark.createDataFrame([(i, 3, b) for i in (3, 7) for b in range(3)], "node bigint, component bigint, block_a int")
+    assert sorted(map(tuple, family_texts(docs, placed).collect())) == [(3, "text 3"), (7, "text 7")]
+
+
+def test_split_families_keep_links_between_blocks(spark, monkeypatch):
+    # Made-up texts: each of 60 differs in one more word from the one before, so only neighbours are similar.
+    from tests.llm.conftest import text
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    words, rows = text(31, 120).split(), []
+    for i in range(60):
+        words[(i * 37) % 120] = f"changed{i}"
+        rows.append((i * 7 % 60, " ".join(words)))
+    got = similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 60
+
+
 def test_candidates_in_crowds_share_tokens_of_both_orders(spark):
     # Made-up sets: all 100 share the first order's token 7, but only neighbours share one of the second.
     rows = [(i, 10, [7], [i // 2]) for i in range(100)]
