@@ -50,6 +50,27 @@ def test_merged_days_hold_few_files_and_redelivered_files_replace_their_rows(spa
     assert _amounts(spark, store) == want
 
 
+def test_large_loads_are_stored_by_day_and_replace_files_like_small_ones(spark, tmp_path):
+    def records(*deliveries):
+        rows = [(i, name, json.dumps([{"date": "2026-04-01", "channel": "x", "spend": s} for s in amounts]), b.ts(at))
+                for i, (name, at, amounts) in enumerate(deliveries)]
+        return SF.stored_records(b.spend_files(spark, rows))
+
+    loads = [[(f"f{i}", "2026-04-01 08:00", [i, i]) for i in range(12)], [("f1", "2026-04-01 09:00", []), ("g", "2026-04-02 09:00", [5])],
+             [("f2", "2026-04-01 10:00", [100]), ("f2", "2026-04-03 10:00", [101])]]
+    small, large, mixed = (SpendStore(f"{tmp_path}/{name}") for name in ("small", "large", "mixed"))
+    for i, load in enumerate(loads):
+        small.write(records(*load))
+        large.write_merged(records(*load))
+        (mixed.write_merged if i == 1 else mixed.write)(records(*load))
+        assert _amounts(spark, large) == _amounts(spark, mixed) == _amounts(spark, small)
+        if i == 0:
+            assert _files(spark, small) == 12 and large._merged(spark).select("_metadata.file_path").distinct().count() == 1
+    empty = SpendStore(f"{tmp_path}/empty")
+    empty.write_merged(records())
+    assert _amounts(spark, empty) == []
+
+
 def test_a_merge_that_fails_changes_nothing(spark, tmp_path, monkeypatch):
     store = SpendStore(f"{tmp_path}/spend")
     _load(spark, store, ("f", "2026-04-01 08:00", [1]), ("g", "2026-04-01 08:00", [2]))
