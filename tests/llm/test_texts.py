@@ -6,13 +6,14 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from slotledger.llm import quality, shingle_join
 from slotledger.llm.mixing import mix_sources
 from slotledger.llm.packing import pack_documents
 from slotledger.llm.quality import judge_quality
-from slotledger.llm.shingle_join import candidate_links, family_texts, similar_documents
+from slotledger.llm.shingle_join import blocks_of, candidate_links, family_texts, links_between, similar_documents
 from slotledger.llm.tokencount import count_tokens
 from slotledger.llm.tokenfiles import read_token_files, write_token_files
 from slotledger.sources.workspace import fresh_run_dir
@@ -126,6 +127,7 @@ def test_split_families_keep_links_between_blocks(spark, monkeypatch):
     from tests.llm.conftest import text
 
     monkeypatch.setattr(shingle_join, "BLOCK", 8)
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 8 * 117)
     words, rows = text(31, 120).split(), []
     for i in range(60):
         words[(i * 37) % 120] = f"changed{i}"
@@ -134,6 +136,23 @@ def test_split_families_keep_links_between_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0} and len(got) == 60
 
 
+def test_texts_are_copied_by_the_size_of_their_family_not_by_its_members(spark):
+    families = spark.range(2000).selectExpr("id as node", "0L as component", "100L as shingles")
+    assert blocks_of(families, shingle_join.BLOCK_SHINGLES, "shingles").count() == 2000
+    assert blocks_of(families, 50_000, "shingles").count() == 4 * 2000
+
+
+def test_blocks_are_compared_part_by_part(monkeypatch):
+    # Made-up sets: each shares 95 of 100 numbers with the next; every tenth set starts a new chain.
+    monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    sets = [np.arange(100, dtype=np.uint64) + np.uint64(1000 * (i // 10) + 5 * (i % 10)) for i in range(50)]
+    nodes, order = np.arange(50) * 3, np.random.default_rng(1).permutation(50)
+    links = links_between(nodes, sets, order, order, 85)
+    assert len(links) == 45 and {a // 30 == b // 30 for a, b in links} == {True}
+    assert len(links_between(nodes, sets, order[:25], order[25:], 85)) > 5
+    assert links_between(nodes, sets, np.arange(10), np.arange(10, 20), 85) == []
+
+
 def test_candidates_in_crowds_share_tokens_of_both_orders(spark):
     # Made-up sets: all 100 share the first order's token 7, but only neighbours share one of the second.
     rows = [(i, 10, [7], [i // 2]) for i in range(100)]
