@@ -95,7 +95,8 @@ def refresh_silver(spark: SparkSession, bronze_paths: Sequence[str], mapping: Da
     revision = (log.agg(F.max("revision")).first()[0] or 0) + 1
     rows = (known.where(touched).join(taken.select("event_id"), "event_id", "left_anti").select(*B.SILVER_COLUMNS)
             .unionByName(taken.select(*B.SILVER_COLUMNS)).withColumn("revision", F.lit(revision)))
-    (rows.write.format(store.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Every task holds rows of most days, and would write a small file for each of them.
+    (rows.hint("rebalance", "ingestion_date").write.format(store.fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingestion_date", "revision").save(store.path("bookings")))
     entries = [(revision, d, None) for d in days] + [(revision, None, f) for f in files]
     spark.createDataFrame(entries, LOG).coalesce(1).write.format(store.fmt).mode("append").save(store.path("log"))

@@ -34,3 +34,11 @@ def spark() -> SparkSession:
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="slotledger-tests-"))
     yield session
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Shuffled rows stay spread over all tasks, as those of large tables do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -51,3 +51,12 @@ def test_a_new_day_leaves_other_days_as_they_are(spark, data_root):
         refresh_silver(spark, [f"{landing}/disposition=landed"], inputs.event_type_channels, store)
     written = storage.read_table(spark, store.path("log")).where("file IS NULL").groupBy("revision").count().orderBy("revision").collect()
     assert written[0]["count"] > 30 and written[1]["count"] <= 3
+
+
+def test_a_day_gets_one_file_however_many_tasks_hold_its_bookings(spark, data_root, many_tasks):
+    inputs, landing = Inputs(spark, f"{data_root}/sf0.001"), fresh_run_dir(spark, "landing")
+    store = SilverStore(fresh_run_dir(spark, "silver"))
+    W.land_webhook_messages(inputs.webhook_messages, landing)
+    refresh_silver(spark, [f"{landing}/disposition=landed"], inputs.event_type_channels, store)
+    stored = storage.read_table(spark, store.path("bookings"))
+    assert len(stored.inputFiles()) == stored.select("ingestion_date").distinct().count() > 30
