@@ -52,6 +52,13 @@ def test_silver_spend_is_partitioned_by_ingestion_date(refreshed):
     assert all(n.startswith("ingestion_date=") for n in os.listdir(wh.path(W.SILVER_SPEND)) if not n.startswith(("_", ".")))
 
 
+def test_a_day_of_silver_spend_gets_one_file_however_many_tasks_hold_its_rows(spark, refreshed, many_tasks):
+    from slotledger.plans import views
+
+    stored = views.silver_spend(spark, refreshed[2].base_dir)
+    assert len(stored.inputFiles()) == stored.select("ingestion_date").distinct().count() > 1
+
+
 def test_register_twice_and_query_reports(spark, refreshed):
     wh, _, _, counts = refreshed
     first = {r.table_name: r.row_count for r in W.register_warehouse(spark, wh, "slotledger_test").collect()}
