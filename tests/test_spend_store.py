@@ -7,6 +7,7 @@ import json
 import pytest
 
 from slotledger.operators import spend_files as SF
+from slotledger.plans import views
 from slotledger.plans import warehouse as W
 from slotledger.sources import schemas
 from slotledger.sources.spend_store import SpendStore
@@ -71,6 +72,33 @@ def test_large_loads_are_stored_by_day_and_replace_files_like_small_ones(spark,
     assert _amounts(spark, empty) == []
 
 
+def test_a_large_load_needs_no_file_per_spend_file_before_it_is_merged(spark, tmp_path):
+    def records(*deliveries):
+        rows = [(i, name, json.dumps([{"date": "2026-04-01", "channel": "x", "spend": s} for s in amounts]), b.ts(at))
+                for i, (name, at, amounts) in enumerate(deliveries)]
+        return SF.stored_records(b.spend_files(spark, rows).coalesce(1))
+
+    store = SpendStore(f"{tmp_path}/spend")
+    store.write_large(records(*[(f"f{i}", "2026-04-01 08:00", [i]) for i in range(12)]))
+    assert _files(spark, store) == 1
+    # A small load after it replaces its rows, and a further large load replaces both.
+    store.write(records(("f1", "2026-04-01 09:00", [100]), ("f2", "2026-04-01 09:00", [])))
+    want = {f"f{i}": str(i) for i in range(12) if i != 2} | {"f1": "100"}
+    assert _amounts(spark, store) == sorted(("2026-04-01", f, s) for f, s in want.items())
+    store.write_large(records(("f1", "2026-04-01 10:00", [101]), ("f2", "2026-04-01 10:00", [102])))
+    want |= {"f1": "101", "f2": "102"}
+    assert _amounts(spark, store) == sorted(("2026-04-01", f, s) for f, s in want.items())
+    assert store.merge_days(spark) == 1 and store.merge_days(spark) == 0
+    assert _amounts(spark, store) == sorted(("2026-04-01", f, s) for f, s in want.items())
+
+
+@pytest.mark.parametrize("name", ["merge_spend_days"])
+def test_loads_of_all_past_files_make_no_folder_per_file(spark, data_root, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(views, "fresh_run_dir", lambda spark, label: str(tmp_path))
+    getattr(views, name)(spark, f"{data_root}/sf0.001")
+    assert list(tmp_path.rglob("ingestion_date=*")) and not list(tmp_path.rglob("source_file_name=*"))
+
+
 def test_a_merge_that_fails_changes_nothing(spark, tmp_path, monkeypatch):
     store = SpendStore(f"{tmp_path}/spend")
     _load(spark, store, ("f", "2026-04-01 08:00", [1]), ("g", "2026-04-01 08:00", [2]))
