@@ -92,7 +92,7 @@ def test_a_large_load_needs_no_file_per_spend_file_before_it_is_merged(spark, tm
     assert _amounts(spark, store) == sorted(("2026-04-01", f, s) for f, s in want.items())
 
 
-@pytest.mark.parametrize("name", ["merge_spend_days"])
+@pytest.mark.parametrize("name", ["merge_spend_days", "backfill_missed_spend"])
 def test_loads_of_all_past_files_make_no_folder_per_file(spark, data_root, tmp_path, monkeypatch, name):
     monkeypatch.setattr(views, "fresh_run_dir", lambda spark, label: str(tmp_path))
     getattr(views, name)(spark, f"{data_root}/sf0.001")
