@@ -39,6 +39,12 @@ def test_each_body_is_parsed_once(spark, data_root):
     assert plan.count("parseJson") == 1
 
 
+def test_parsed_bodies_are_read_in_place(spark, data_root):
+    """Taking the whole body out of the parsed text would build it a second time."""
+    plan = _plan(L.land_messages(Inputs(spark, f"{data_root}/sf0.001").webhook_messages))
+    assert "$[0].payload.uri, StringType" in plan and "$[0], VariantType" not in plan
+
+
 def test_event_filter_reaches_the_bronze_scan_and_map_is_broadcast(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/sf0.001")
     silver = M.silver_bookings(M.bronze_webhooks(inputs.landed_webhooks), inputs.event_type_channels)
