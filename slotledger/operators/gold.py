gold_reconciliation: build the bookings once and store them

Symptom: The query read both webhook tables and parsed every payload anew for silver and for three gold totals.
Evidence: Four stages each read the same 621,666 rows and shuffled the bookings again, with 0.12 GB of input: 784 CPU seconds a GB and 155 MB shuffled.
Fix: The deduplicated bookings are stored once, with the columns that gold needs, and all five totals are counted from that table.
Effect: at 1 GB of input CPU 1338 -> 602 s, shuffle 1.57 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 1.31 GB, longest task 27 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6413 -> 2262 s, shuffle 10.01 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 28.06 -> 8.43 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 202 -> 185 MB; with hot keys, at 1 GB of input CPU 1346 -> 635 s, shuffle 1.57 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 1.31 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 
 from slotledger.functions.money import as_amount, cents, ratio_cents, total
 
+#: The columns of silver bookings that gold tables are computed from.
+BOOKING_COLUMNS = [
+    "event_id", "invitee_email", "booking_created_at", "booking_date", "meeting_start_time", "meeting_date",
+    "meeting_hour", "meeting_day_of_week", "employee_id", "employee_name", "employee_email", "channel",
+]
+
 
 def daily_calls_by_source(bookings: DataFrame) -> DataFrame:
     """Per (booking_date, channel): bookings, distinct leads, distinct events, first/last creation.

@@ -558,8 +558,11 @@ def booking_landing_delay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Booking totals of silver and each gold table side by side."""
-    g = Tables(spark, base_dir).gold
+    """Booking totals of silver and each gold table side by side, from bookings built once and stored."""
+    t, path = Tables(spark, base_dir), f"{fresh_run_dir(spark, 'reconciled')}/bookings"
+    bookings = t.silver.select(*G.BOOKING_COLUMNS)
+    storage.overwrite_table(bookings, path)
+    g = M.Gold(storage.read_table(spark, path, schema=bookings.schema), t.silver_spend)
     return Q.gold_reconciliation(g.bookings, g.daily, g.slots, g.load, g.cpb)
 
 

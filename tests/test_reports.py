@@ -74,6 +74,35 @@ def test_empty_inputs(spark):
     assert tuple(gold_reconciliation(gold.bookings, gold.daily, gold.slots, gold.load, gold.cpb).first()) == (0,) * 5
 
 
+def _reconciled(spark, folder, deliveries, spend=()):
+    """Store made-up deliveries and spend files as input tables; returns their reconciliation."""
+    tables = {"webhook_messages": b.messages(spark, deliveries), "landed_webhooks": b.no_landed(spark),
+              "event_type_channels": b.mapping(spark), "spend_files": b.spend_files(spark, list(spend))}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return views.gold_reconciliation(spark, str(folder))
+
+
+def test_reconciliation_counts_odd_bookings_once_and_reads_webhooks_once(spark, tmp_path):
+    at, day = b.ts("2026-04-01 09:00"), "2026-04-01T08:00:00Z"
+    usual = ("m1", b.body(invitee="1", email="a@x.test", created=day, start=day, hosts=[("h", "h@x.test", "Host")]), at)
+    deliveries = [
+        usual, usual, ("m1", usual[1], b.ts("2026-04-02 09:00")),
+        ("m2", b.body(invitee="2", email=None, created="soon", start="", channel="youtube"), at),
+        ("m3", b.body(invitee="3", email="a@x.test", created=day, start=day, event_type="urn:unknown"), at),
+        ("m4", b.body("invitee.canceled", invitee="1", email="a@x.test", created=day, start=day), at),
+        ("m5", None, at), ("m6", "{bad", at), ("m7", "[]", at),
+    ]
+    spend = [(1, *b.spend_file("2026-04-01", [{"date": "2026-04-01", "channel": "tiktok_paid_ads", "spend": 5}]), at)]
+    result = _reconciled(spark, tmp_path, deliveries, spend)
+    assert tuple(result.first()) == (2,) * 5
+    assert "webhook_messages.parquet" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reconciliation_without_bookings(spark, tmp_path):
+    assert tuple(_reconciled(spark, tmp_path, []).first()) == (0,) * 5
+
+
 def test_top_channel_tie_goes_to_first_name(spark):
     cpb = spark.createDataFrame([
         (None, "youtube_paid_ads", 2, 1, 2, 0.0, 0.0),
