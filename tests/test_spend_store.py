@@ -9,7 +9,7 @@ import pytest
 from slotledger.operators import spend_files as SF
 from slotledger.plans import views
 from slotledger.plans import warehouse as W
-from slotledger.sources import schemas
+from slotledger.sources import schemas, storage
 from slotledger.sources.spend_store import SpendStore
 from tests import builders as b
 
@@ -23,7 +23,7 @@ def _load(spark, store, *deliveries):
 
 def _amounts(spark, store):
     rows = W.read_bronze_spend(spark, store.path).select("ingestion_date", "source_file_name", "spend").collect()
-    return sorted((str(r[0]), r[1], r[2]) for r in rows)
+    return sorted(((str(r[0]), r[1], r[2]) for r in rows), key=str)
 
 
 def _files(spark, store):
@@ -72,6 +72,26 @@ def test_large_loads_are_stored_by_day_and_replace_files_like_small_ones(spark,
     assert _amounts(spark, empty) == []
 
 
+def test_only_later_merges_compare_a_load_with_merged_days(spark, tmp_path, monkeypatch):
+    plans, write = [], storage.overwrite_partitioned
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(storage, "overwrite_partitioned", watched)
+    store, at = SpendStore(f"{tmp_path}/spend"), b.ts("2026-04-01 08:00")
+    # Made-up deliveries: one comes twice, one has no time, one has no name, one is empty and one is no JSON.
+    one = json.dumps([{"date": "2026-04-01", "channel": "x", "spend": 1}])
+    rows = [(1, "f", one, at), (1, "f", one, at), (2, "g", one, None), (3, None, one, at), (4, "h", "[]", at), (5, "i", "{", at)]
+    store.write_merged(SF.stored_records(b.spend_files(spark, rows)))
+    first = [("2026-04-01", "f", "1")] * 2 + [("2026-04-01", None, "1"), ("None", "g", "1")]
+    assert _amounts(spark, store) == sorted(first, key=str)
+    store.write_merged(SF.stored_records(b.spend_files(spark, [(6, "f", "[]", at), (7, "g", one.replace("1}", "2}"), None)])))
+    assert _amounts(spark, store) == sorted([("2026-04-01", None, "1"), ("None", "g", "2")], key=str)
+    assert plans[0].count("FileScan parquet") == 1 and ["Join" in plan for plan in plans] == [False, True]
+
+
 def test_a_large_load_needs_no_file_per_spend_file_before_it_is_merged(spark, tmp_path):
     def records(*deliveries):
         rows = [(i, name, json.dumps([{"date": "2026-04-01", "channel": "x", "spend": s} for s in amounts]), b.ts(at))
