@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -92,6 +93,26 @@ def test_only_later_merges_compare_a_load_with_merged_days(spark, tmp_path, monk
     assert plans[0].count("FileScan parquet") == 1 and ["Join" in plan for plan in plans] == [False, True]
 
 
+def test_merges_and_readers_leave_out_what_cannot_matter(spark, tmp_path, monkeypatch):
+    """Merged days that a load doesn't touch stay unread, and nothing is compared while no load follows a merge."""
+    plans, write = [], storage.overwrite_partitioned
+
+    def watched(df, *args):
+        write(df, *args)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(storage, "overwrite_partitioned", watched)
+    store = SpendStore(f"{tmp_path}/spend")
+    _load(spark, store, ("f", "2026-04-01 08:00", [1]), ("g", "2026-04-02 08:00", [2]))
+    assert store.merge_days(spark) == 2
+    assert "LeftAnti" not in store.read(spark)._jdf.queryExecution().executedPlan().toString()
+    _load(spark, store, ("g", "2026-04-02 09:00", [3]))
+    want = [("2026-04-01", "f", "1"), ("2026-04-02", "g", "3")]
+    assert _amounts(spark, store) == want
+    assert store.merge_days(spark) == 1 and _amounts(spark, store) == want
+    assert re.search(r"PartitionFilters: \[[^]]*unix_date", plans[-1])
+
+
 def test_a_large_load_needs_no_file_per_spend_file_before_it_is_merged(spark, tmp_path):
     def records(*deliveries):
         rows = [(i, name, json.dumps([{"date": "2026-04-01", "channel": "x", "spend": s} for s in amounts]), b.ts(at))
